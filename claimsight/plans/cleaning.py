@@ -313,22 +313,31 @@ def _final_rows(n: Column) -> Column:
     return F.concat(F.lit("Final: "), F.format_number(n, 0), F.lit(" rows"))
 
 
+def _one_row(df: DataFrame) -> Column:
+    """A one-row aggregate as a single scalar subquery holding all of its columns."""
+    return df.select(F.struct(*df.columns).alias("s")).scalar()
+
+
 def quality_log(run: Cleaning) -> DataFrame:
-    """The 13-row audit of one cleaning run, in a fixed order; zero counts are kept."""
-    p_raw = run.patients_raw.agg(_rows().alias("n"))
-    p_checks = run.patients_dedup.agg(
+    """The 13-row audit of one cleaning run, in a fixed order; zero counts are kept.
+
+    Counts come from five one-row aggregates (raw patients, deduplicated patients, raw and
+    deduplicated claims, kept claims, orphan billing), each a single scalar subquery.
+    """
+    p_raw = _one_row(run.patients_raw.agg(_rows().alias("n")))
+    p = _one_row(run.patients_dedup.agg(
         _rows().alias("dedup"),
         F.count_if(outside_range("age", AGE_MIN, AGE_MAX)).alias("bad_age"),
         F.count_if((F.col("bmi") < BMI_MIN) | (F.col("bmi") > BMI_MAX)).alias("bad_bmi"),
         F.count_if(F.col("bmi").isNull()).alias("null_bmi"),
         F.count_if(F.col("state").isNull()).alias("null_state"),
-    )
-    c_raw = run.claims_raw.agg(_rows().alias("n"))
-    c_dedup = run.claims_dedup.agg(_rows().alias("n"))
-    c_kept_n = run.claims_kept.agg(_rows().alias("n"))
-    moments = charge_moments(run.claims_kept).select(F.struct("mean", "std").alias("m")).scalar()
+    ))
+    c_raw = _one_row(run.claims_raw.agg(_rows().alias("n")))
+    c_dedup = _one_row(run.claims_dedup.agg(_rows().alias("n")))
+    moments = _one_row(charge_moments(run.claims_kept))
     p99 = charge_cap(run.claims_kept).select("p99").scalar()
-    c_checks = run.claims_kept.agg(
+    c = _one_row(run.claims_kept.agg(
+        _rows().alias("kept"),
         F.count_if(F.coalesce(strict_date("discharge_date") < strict_date("admission_date"),
                               F.lit(False))).alias("inverted"),
         F.count_if(zscore_flag("charge_amount", moments["mean"], moments["std"],
@@ -336,33 +345,29 @@ def quality_log(run: Cleaning) -> DataFrame:
         F.count_if(F.coalesce(F.col("reimbursed_amt")
                               > round_half_even(clip("charge_amount", hi=p99), 2),
                               F.lit(False))).alias("reimb_over"),
-    )
-    b_orphans = find_orphans(run.billing_raw, run.claims, "claim_id").agg(_rows().alias("n"))
-
-    def s(df: DataFrame, col: str) -> Column:
-        return df.select(col).scalar()
+    ))
+    b_orphans = _one_row(find_orphans(run.billing_raw, run.claims, "claim_id").agg(
+        _rows().alias("n")))
 
-    p_raw_n, p_dedup_n = s(p_raw, "n"), s(p_checks, "dedup")
-    c_raw_n, c_dedup_n, c_kept = s(c_raw, "n"), s(c_dedup, "n"), s(c_kept_n, "n")
     rows = [
-        (1, "patients", "Duplicate MRN", p_raw_n - p_dedup_n, F.lit("Keep first, drop rest")),
-        (2, "patients", f"Age outside [{AGE_MIN},{AGE_MAX}]", s(p_checks, "bad_age"),
+        (1, "patients", "Duplicate MRN", p_raw["n"] - p["dedup"], F.lit("Keep first, drop rest")),
+        (2, "patients", f"Age outside [{AGE_MIN},{AGE_MAX}]", p["bad_age"],
          F.lit("Set to NaN, impute with median")),
-        (3, "patients", f"BMI outside [{BMI_MIN},{BMI_MAX}]", s(p_checks, "bad_bmi"),
+        (3, "patients", f"BMI outside [{BMI_MIN},{BMI_MAX}]", p["bad_bmi"],
          F.lit("Cap to valid range")),
-        (4, "patients", "Null BMI", s(p_checks, "null_bmi"), F.lit("Impute with median")),
-        (5, "patients", "Null state", s(p_checks, "null_state"), F.lit("Fill with Unknown")),
-        (6, "patients", "Total removed (dedup)", p_raw_n - p_dedup_n, _final_rows(p_dedup_n)),
-        (7, "claims", "Duplicate claim_id", c_raw_n - c_dedup_n, F.lit("Keep first")),
-        (8, "claims", "No matching patient", c_dedup_n - c_kept, F.lit("Drop rows")),
-        (9, "claims", "Discharge before admission", s(c_checks, "inverted"),
-         F.lit("Swap dates")),
-        (10, "claims", f"Charge outliers z>{CHARGE_ZSCORE}", s(c_checks, "z_outliers"),
+        (4, "patients", "Null BMI", p["null_bmi"], F.lit("Impute with median")),
+        (5, "patients", "Null state", p["null_state"], F.lit("Fill with Unknown")),
+        (6, "patients", "Total removed (dedup)", p_raw["n"] - p["dedup"],
+         _final_rows(p["dedup"])),
+        (7, "claims", "Duplicate claim_id", c_raw["n"] - c_dedup["n"], F.lit("Keep first")),
+        (8, "claims", "No matching patient", c_dedup["n"] - c["kept"], F.lit("Drop rows")),
+        (9, "claims", "Discharge before admission", c["inverted"], F.lit("Swap dates")),
+        (10, "claims", f"Charge outliers z>{CHARGE_ZSCORE}", c["z_outliers"],
          F.lit("Cap to 99th percentile")),
-        (11, "claims", "Reimbursement > charge", s(c_checks, "reimb_over"),
+        (11, "claims", "Reimbursement > charge", c["reimb_over"],
          F.lit("Cap to charge amount")),
-        (12, "claims", "Total removed", c_raw_n - c_kept, _final_rows(c_kept)),
-        (13, "billing", "No matching claim", s(b_orphans, "n"), F.lit("Drop rows")),
+        (12, "claims", "Total removed", c_raw["n"] - c["kept"], _final_rows(c["kept"])),
+        (13, "billing", "No matching claim", b_orphans["n"], F.lit("Drop rows")),
     ]
     spark = run.patients_raw.sparkSession
     steps = spark.range(1).select(F.explode(F.array(*[

@@ -10,10 +10,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pyspark.sql import functions as F
+
+from claimsight.operators import defects
 from claimsight.plans import cleaning as C
-from claimsight.plans import jobs, reports
+from claimsight.plans import jobs, reports, stress
 from claimsight.sources.tables import read_raw
 
+SEED = 42
+
 
 def _master(spark: SparkSession, root: str) -> DataFrame:
     return C.cleaning_for(spark, root).master
@@ -215,3 +220,64 @@ def approx_charge_quantiles_by_cpt(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_median_payment_delay_by_payer(spark: SparkSession, root: str) -> DataFrame:
     return reports.approx_median_payment_delay_by_payer(_master(spark, root))
+
+
+# ---------------------------------------------------------------- defect injection and sampling
+
+def inject_nulls(spark: SparkSession, root: str) -> DataFrame:
+    """Blank 4% of raw claim diagnoses at random."""
+    raw = read_raw(spark, root, "claims")
+    return defects.inject_nulls(raw, "icd10_primary", 0.04, "load_seq", SEED).select(
+        "load_seq", "icd10_primary", "nulled")
+
+
+def inject_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Append exact copies of 80 distinct raw claim records."""
+    raw = read_raw(spark, root, "claims")
+    return defects.inject_duplicates(raw, 80, "load_seq", SEED).select(
+        "load_seq", "claim_id", "charge_amount", "is_copy")
+
+
+def inject_outliers(spark: SparkSession, root: str) -> DataFrame:
+    """Multiply 30 raw charges by 8."""
+    raw = read_raw(spark, root, "claims")
+    return defects.inject_outliers(raw, "charge_amount", 30, 8.0, "load_seq", SEED).select(
+        "load_seq", "charge_amount", "outlier")
+
+
+def inject_sentinels(spark: SparkSession, root: str) -> DataFrame:
+    """Overwrite 10 raw patient ages with sentinel codes."""
+    raw = read_raw(spark, root, "patients")
+    return defects.inject_sentinels(raw, "age", 10, [-1, 0, 150, 999], "load_seq",
+                                    SEED).select("load_seq", "age", "sentinel")
+
+
+def inject_date_inversions(spark: SparkSession, root: str) -> DataFrame:
+    """Move 15 raw discharge dates 1 to 5 days before admission."""
+    raw = read_raw(spark, root, "claims")
+    return defects.inject_date_inversions(raw, "admission_date", "discharge_date", 15,
+                                          "load_seq", SEED).select(
+        "load_seq", "admission_date", "discharge_date", "inverted")
+
+
+def shuffle_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Seeded permutation of the raw patient records."""
+    raw = read_raw(spark, root, "patients")
+    return defects.shuffle_rows(raw.select("load_seq"), "load_seq", SEED).select(
+        F.col("position").cast("long"), "load_seq")
+
+
+def weighted_patient_sample(spark: SparkSession, root: str) -> DataFrame:
+    """One draw of a clean patient per raw claim record, chronic patients weighted 4x."""
+    patients = C.cleaning_for(spark, root).patients
+    chronic = (F.coalesce(F.col("has_diabetes") == 1, F.lit(False))
+               | F.coalesce(F.col("has_hypertension") == 1, F.lit(False)))
+    n = read_raw(spark, root, "claims").count()
+    return defects.sample_weighted(patients, "patient_id",
+                                   F.when(chronic, F.lit(4)).otherwise(F.lit(1)), n, SEED)
+
+
+def defect_injection_roundtrip(spark: SparkSession, root: str) -> DataFrame:
+    """Plant known defects in clean claims, clean again and compare with the audit."""
+    run = C.cleaning_for(spark, root)
+    return stress.defect_roundtrip(run.claims, run.patients, seed=SEED)

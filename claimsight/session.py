@@ -7,6 +7,7 @@ skewed join partitions at run time, on top of the explicit hot-key handling in t
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -54,10 +55,14 @@ def checkpoint_dir(spark: SparkSession) -> str:
         "(or call SparkContext.setCheckpointDir) before running this job.")
 
 
-def materialize(df):
-    """Cut a long lineage by writing the rows to the shared checkpoint folder.
+def materialize(df, name: str = "stage"):
+    """Cut a long lineage by writing the rows as a Parquet table in the shared checkpoint
+    folder and reading them back.
 
-    Reliable checkpoints survive executor loss, unlike cached or local checkpoints.
+    The written table survives executor loss (unlike cached or local checkpoints), is
+    computed once (an RDD checkpoint recomputes its input unless it is also cached), and
+    later scans of it prune columns and push filters down like any Parquet source.
     """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = f"{checkpoint_dir(df.sparkSession).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
