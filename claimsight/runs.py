@@ -9,13 +9,13 @@ raw tables once.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-
 from pyspark.sql import functions as F
 
 from claimsight.operators import defects
 from claimsight.plans import cleaning as C
-from claimsight.plans import jobs, reports, stress
-from claimsight.sources.tables import read_raw
+from claimsight.plans import evaluation, features, jobs, models, reports, stress
+from claimsight.sources.tables import read_raw, table_path
+from claimsight.streaming import landing
 
 SEED = 42
 
@@ -281,3 +281,136 @@ def defect_injection_roundtrip(spark: SparkSession, root: str) -> DataFrame:
     """Plant known defects in clean claims, clean again and compare with the audit."""
     run = C.cleaning_for(spark, root)
     return stress.defect_roundtrip(run.claims, run.patients, seed=SEED)
+
+
+# ---------------------------------------------------------------- readmission modelling
+
+def _models(spark: SparkSession, root: str) -> models.ModelRun:
+    return models.model_run_for(spark, root, _master(spark, root))
+
+
+def readmission_features(spark: SparkSession, root: str) -> DataFrame:
+    """Feature vectors and labels of the labelled master rows."""
+    return _models(spark, root).table.rows
+
+
+def stratified_split(spark: SparkSession, root: str) -> DataFrame:
+    return _models(spark, root).split.select("claim_id", "billing_row_id", "label", "is_test")
+
+
+def stratified_folds(spark: SparkSession, root: str) -> DataFrame:
+    return features.stratified_folds(_models(spark, root).table.rows, 5, SEED).select(
+        "claim_id", "billing_row_id", "label", "fold")
+
+
+def class_balance_weights(spark: SparkSession, root: str) -> DataFrame:
+    return features.balance_weights(_models(spark, root).table.rows)
+
+
+def feature_standardization_stats(spark: SparkSession, root: str) -> DataFrame:
+    t = _models(spark, root).table
+    return features.standardization_stats(t.rows, t.names).select(
+        F.col("index").cast("int"), "feature", "mean", "std", "scale")
+
+
+def _length_of_stay_score(spark: SparkSession, root: str) -> DataFrame:
+    return _master(spark, root).filter(F.col("readmit_30day").isNotNull()
+                                       & F.col("length_of_stay").isNotNull())
+
+
+def roc_auc_of_score(spark: SparkSession, root: str) -> DataFrame:
+    """Exact AUC of length of stay as a readmission score."""
+    return evaluation.roc_auc(_length_of_stay_score(spark, root), "length_of_stay",
+                              "readmit_30day")
+
+
+def roc_curve_points(spark: SparkSession, root: str) -> DataFrame:
+    """ROC points of length of stay as a readmission score, every tenth kept."""
+    return evaluation.roc_curve(_length_of_stay_score(spark, root), "length_of_stay",
+                                "readmit_30day", 10)
+
+
+def _stay_rule(spark: SparkSession, root: str):
+    rows = _master(spark, root).filter(F.col("readmit_30day").isNotNull())
+    pred = F.coalesce((F.col("length_of_stay") > 5).cast("int"), F.lit(0))
+    return rows, pred
+
+
+def classification_metrics_of_rule(spark: SparkSession, root: str) -> DataFrame:
+    """Metrics of the rule 'readmitted when the stay exceeds 5 days'."""
+    rows, pred = _stay_rule(spark, root)
+    return evaluation.classification_metrics(rows, pred, "readmit_30day").select(
+        *[F.col(c).cast("long") for c in ("tp", "fp", "fn", "tn")],
+        "precision", "recall", "f1", "accuracy")
+
+
+def confusion_matrix_of_rule(spark: SparkSession, root: str) -> DataFrame:
+    rows, pred = _stay_rule(spark, root)
+    return evaluation.confusion_matrix(rows, pred, "readmit_30day")
+
+
+def logistic_readmission_fit(spark: SparkSession, root: str) -> DataFrame:
+    return _models(spark, root).logistic_coefficients()
+
+
+def random_forest_readmission_fit(spark: SparkSession, root: str) -> DataFrame:
+    return _models(spark, root).metrics("Random Forest")
+
+
+def gradient_boosting_readmission_fit(spark: SparkSession, root: str) -> DataFrame:
+    return _models(spark, root).metrics("Gradient Boosting")
+
+
+def model_comparison(spark: SparkSession, root: str) -> DataFrame:
+    return _models(spark, root).comparison
+
+
+def readmission_scoring(spark: SparkSession, root: str) -> DataFrame:
+    return _models(spark, root).scoring()
+
+
+def cross_validated_auc(spark: SparkSession, root: str) -> DataFrame:
+    return _models(spark, root).cross_validation
+
+
+def feature_importance_top(spark: SparkSession, root: str) -> DataFrame:
+    return _models(spark, root).importance(15)
+
+
+def readmission_model_run(spark: SparkSession, root: str,
+                          out_root: str | None = None) -> DataFrame:
+    """The whole modelling job; writes model results and top features."""
+    out = out_root or jobs.default_output_dir(spark, root, "models")
+    return models.write_results(_models(spark, root), out)
+
+
+# ---------------------------------------------------------------- streaming landing
+
+def _stream_dirs(spark: SparkSession, root: str) -> tuple[str, str]:
+    out = jobs.default_output_dir(spark, root, "stream")
+    return out, f"{out}/_checkpoints"
+
+
+def claims_stream_dedup_sink(spark: SparkSession, root: str) -> DataFrame:
+    """Stream raw claims into a table that holds each claim's first-arriving record."""
+    out, ckpt = _stream_dirs(spark, root)
+    landed = landing.land_claims_first_arrival(spark, table_path(root, "claims"),
+                                               f"{out}/claims_landed", ckpt)
+    return landed.select("claim_id", "patient_id", "admission_date", "discharge_date",
+                         "charge_amount", "received_at", "load_seq")
+
+
+def claims_stream_monthly_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly counts and raw revenue of landed claims, maintained batch by batch."""
+    out, ckpt = _stream_dirs(spark, root)
+    landing.land_claims_first_arrival(spark, table_path(root, "claims"),
+                                      f"{out}/claims_landed", ckpt)
+    return landing.monthly_claim_totals(spark, f"{out}/claims_landed",
+                                        f"{out}/monthly_revenue", ckpt)
+
+
+def billing_stream_status_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Row counts and write-offs per billing status, maintained as billing records land."""
+    out, ckpt = _stream_dirs(spark, root)
+    return landing.billing_status_totals(spark, table_path(root, "billing"),
+                                         f"{out}/billing_status", ckpt)
