@@ -26,6 +26,7 @@ from claimsight.functions.hashing import hash_bucket
 DEFAULT_HASH_BITS = 12          # 4,096 buckets
 DEFAULT_VALUE_BUCKETS = 1024
 SKETCH_ACCURACY = 10000         # rank error of the sketch is at most n / 10,000
+SMALL_GROUP = 10000             # exact ranking of every value below this group size
 
 
 def _with_offsets(df: DataFrame, bucket: str, order: Sequence[Column], weight: Column,
@@ -103,9 +104,10 @@ def exact_quantile(df: DataFrame, value_col: str, q: float, groups: Sequence[str
     absent. One row per group: group columns, ``count_out`` and ``out``.
 
     A sketch pass bounds a band [lo, hi] around rank h (its rank error is at most
-    n / 10,000; the band adds a margin of several times that). Values below the band are
-    only counted, values inside it are counted per distinct value, and just that small
-    table is ranked. If the band ever missed the rank the query fails rather than answer
+    n / 10,000; the band adds a margin of 0.14% of n, at least 14 ranks once a group has
+    10,000 values). Values below the band are only counted, values inside it are counted
+    per distinct value, and just that small table is ranked. Smaller groups rank all of
+    their values. If the band ever missed the rank the query fails rather than answer
     wrongly.
     """
     if not 0.0 <= q <= 1.0:
@@ -130,7 +132,10 @@ def exact_quantile(df: DataFrame, value_col: str, q: float, groups: Sequence[str
         one = stats.select(F.struct("_n", "_lo", "_hi").alias("_s")).scalar()
         joined = vals.withColumn("_s", one).select(
             "*", "_s._n", "_s._lo", "_s._hi").drop("_s")
-    side = (F.when(F.col("_x") < F.col("_lo"), F.lit(0))
+    # Groups smaller than SMALL_GROUP rank all of their values: there the sketch margin
+    # can be narrower than the two neighbouring ranks that are needed.
+    side = (F.when(F.col("_n") < F.lit(SMALL_GROUP), F.lit(1))
+             .when(F.col("_x") < F.col("_lo"), F.lit(0))
              .when(F.col("_x") > F.col("_hi"), F.lit(2)).otherwise(F.lit(1)))
     banded = (joined.withColumn("_side", side)
                     .withColumn("_bx", F.when(F.col("_side") == 1, F.col("_x")))

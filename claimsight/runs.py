@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from claimsight.operators import defects
 from claimsight.plans import cleaning as C
-from claimsight.plans import evaluation, features, jobs, models, reports, stress
+from claimsight.plans import dashboard, evaluation, features, jobs, models, reports, stress
 from claimsight.sources.tables import read_raw, table_path
 from claimsight.streaming import landing
 
@@ -414,3 +414,10 @@ def billing_stream_status_totals(spark: SparkSession, root: str) -> DataFrame:
     out, ckpt = _stream_dirs(spark, root)
     return landing.billing_status_totals(spark, table_path(root, "billing"),
                                          f"{out}/billing_status", ckpt)
+
+
+# ---------------------------------------------------------------- dashboard data
+
+def dashboard_chart_series(spark: SparkSession, root: str) -> DataFrame:
+    """KPI cards and chart points of the claims dashboard, models included."""
+    return dashboard.chart_series(_master(spark, root), _models(spark, root).comparison)
