@@ -29,22 +29,27 @@ SKETCH_ACCURACY = 10000         # rank error of the sketch is at most n / 10,000
 SMALL_GROUP = 10000             # exact ranking of every value below this group size
 
 
-def _with_offsets(df: DataFrame, bucket: str, order: Sequence[Column], weight: Column,
-                  groups: Sequence[str], out: str) -> DataFrame:
-    """Inclusive running sum of ``weight`` in (groups, bucket, order) order, as ``out``."""
-    weighted = df.withColumn("_w", weight)
-    totals = weighted.groupBy(*groups, bucket).agg(F.sum("_w").alias("_bucket_total"))
+def _with_offsets(df: DataFrame, bucket: str, order: Sequence[Column],
+                  weights: dict[str, Column], groups: Sequence[str]) -> DataFrame:
+    """Inclusive running sums of several weights in (groups, bucket, order) order, in one
+    pass: ``weights`` maps each output column to its weight expression."""
+    names = list(weights)
+    tmp = {n: f"_w{i}" for i, n in enumerate(names)}
+    weighted = df.withColumns({tmp[n]: w for n, w in weights.items()})
+    totals = weighted.groupBy(*groups, bucket).agg(
+        *[F.sum(tmp[n]).alias(f"_t{i}") for i, n in enumerate(names)])
     before = Window.partitionBy(*groups).orderBy(bucket).rowsBetween(
         Window.unboundedPreceding, -1)
-    offsets = (totals.withColumn("_offset", F.coalesce(F.sum("_bucket_total").over(before),
-                                                       F.lit(0)))
-                     .drop("_bucket_total"))
+    offsets = totals.select(*groups, bucket, *[
+        F.coalesce(F.sum(f"_t{i}").over(before), F.lit(0)).alias(f"_o{i}")
+        for i in range(len(names))])
     # groups x buckets rows: small and bounded, so it is broadcast to every task.
     joined = weighted.join(F.broadcast(offsets), [*groups, bucket])
     inside = Window.partitionBy(*groups, bucket).orderBy(*order).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    return (joined.withColumn(out, F.col("_offset") + F.sum("_w").over(inside))
-                  .drop("_offset", "_w"))
+    out = joined.withColumns({n: F.col(f"_o{i}") + F.sum(tmp[n]).over(inside)
+                              for i, n in enumerate(names)})
+    return out.drop(*tmp.values(), *[f"_o{i}" for i in range(len(names))])
 
 
 def rank_by_hash(df: DataFrame, hash_col: str, tiebreak: Sequence[str],
@@ -57,7 +62,7 @@ def rank_by_hash(df: DataFrame, hash_col: str, tiebreak: Sequence[str],
     """
     bucketed = df.withColumn("_bucket", hash_bucket(hash_col, bits))
     order = [F.col(hash_col)] + [F.col(c).asc_nulls_last() for c in tiebreak]
-    ranked = _with_offsets(bucketed, "_bucket", order, F.lit(1).cast("long"), groups, out)
+    ranked = _with_offsets(bucketed, "_bucket", order, {out: F.lit(1).cast("long")}, groups)
     return ranked.drop("_bucket")
 
 
@@ -89,9 +94,8 @@ def prefix_by_value(df: DataFrame, value_col: str, weight_cols: Sequence[str],
     staged = staged.withColumn("_bucket", bucket_expr).drop("_vb", "_v")
     v = F.col(value_col)
     order = [v.desc() if descending else v.asc()] + [F.col(c) for c in tiebreak]
-    out = staged
-    for wc in weight_cols:
-        out = _with_offsets(out, "_bucket", order, F.col(wc).cast("long"), (), f"cum_{wc}")
+    out = _with_offsets(staged, "_bucket", order,
+                        {f"cum_{wc}": F.col(wc).cast("long") for wc in weight_cols}, ())
     return out.drop("_bucket")
 
 

@@ -261,8 +261,8 @@ class Cleaning:
 
     @cached_property
     def claims_kept(self) -> DataFrame:
-        return keep_referenced(self.claims_dedup, self.patients, "patient_id",
-                               split_hot=self._materialize)
+        return self._stage(keep_referenced(self.claims_dedup, self.patients, "patient_id",
+                                           split_hot=self._materialize))
 
     @cached_property
     def claims(self) -> DataFrame:

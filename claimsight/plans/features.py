@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimsight.functions.hashing import seeded_hash
+from claimsight.operators.encoding import category_levels, one_hot
 from claimsight.operators.ranking import exact_quantile, rank_by_hash
 
 NUMERIC_FEATURES = [
@@ -39,12 +40,6 @@ class FeatureTable:
     names: list[str]
 
 
-def category_levels(df: DataFrame, cols: list[str]) -> dict[str, list[str]]:
-    """Sorted distinct non-null values per column (one aggregate; bounded by cardinality)."""
-    row = df.agg(*[F.array_sort(F.collect_set(c)).alias(c) for c in cols]).first()
-    return {c: list(row[c] or []) for c in cols}
-
-
 def numeric_medians(df: DataFrame, cols: list[str]) -> dict[str, float | None]:
     """Exact median of every column (the mean of the two middle values when even)."""
     long = df.select(F.explode(F.array(*[
@@ -67,10 +62,9 @@ def build_features(master: DataFrame) -> FeatureTable:
             x = F.coalesce(x, F.lit(float(medians[c])))
         names.append(c)
         exprs.append(x)
-    for c in CATEGORICAL_FEATURES:
-        for v in levels[c][1:]:
-            names.append(f"{c}_{v}")
-            exprs.append(F.when(F.col(c) == F.lit(v), F.lit(1.0)).otherwise(F.lit(0.0)))
+    for name, indicator in one_hot(levels, drop_first=True):
+        names.append(name)
+        exprs.append(indicator)
     rows = labelled.select(*KEY, F.array(*exprs).alias("features"),
                            F.col(LABEL).cast("int").alias("label"))
     return FeatureTable(rows, names)
@@ -82,7 +76,7 @@ def class_counts(rows: DataFrame, label: str = "label") -> dict[int, int]:
         F.count(F.lit(1)).alias("n")).collect()}
 
 
-def test_allocation(counts: dict[int, int], test_share: float = 0.2) -> dict[int, int]:
+def holdout_allocation(counts: dict[int, int], test_share: float = 0.2) -> dict[int, int]:
     """Test rows per class: ceil(share * n) in total, split by largest remainder, ties to
     the smaller label. Exact integer arithmetic."""
     n = sum(counts.values())
@@ -106,7 +100,7 @@ def _class_table(rows: DataFrame, values: dict[int, int], name: str) -> DataFram
 def stratified_split(rows: DataFrame, test_share: float = 0.2, seed: int = 42) -> DataFrame:
     """Adds ``is_test``: exactly ceil(share * n) test rows, each class getting the floor or
     ceiling of its share. Rows are picked by seeded hash of the row key within class."""
-    alloc = test_allocation(class_counts(rows), test_share)
+    alloc = holdout_allocation(class_counts(rows), test_share)
     hashed = rows.withColumn("_h", seeded_hash(seed, "split", *KEY))
     ranked = rank_by_hash(hashed, "_h", KEY, groups=["label"], out="_r")
     # One row per class: a bounded broadcast.

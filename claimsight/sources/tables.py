@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from claimsight.sources.schemas import RAW_SCHEMAS
+from claimsight.sources.schemas import MASTER_COLUMNS, MASTER_SCHEMA, RAW_SCHEMAS
 
 
 def table_path(root: str, name: str) -> str:
@@ -51,6 +51,14 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None,
     return reader.csv(path)
 
 
+def read_master(spark: SparkSession, path: str) -> DataFrame:
+    """A written master table: Parquet with its own types, or header CSV with the dates
+    parsed as ``yyyy-MM-dd``."""
+    if path.rstrip("/").endswith(".csv"):
+        return read_csv(spark, path, MASTER_SCHEMA)
+    return read_parquet(spark, path).select(*MASTER_COLUMNS)
+
+
 def write_csv(df: DataFrame, path: str) -> None:
     """Overwrite a header CSV folder."""
     df.write.mode("overwrite").option("header", True).csv(path)
