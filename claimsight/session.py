@@ -18,6 +18,14 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
     # Broadcast is only requested explicitly for sides with a proven size bound.
     "spark.sql.autoBroadcastJoinThreshold": str(32 * 1024 * 1024),
+    # Start wide and let adaptive execution coalesce: a 100 TB scan of 256 MB splits gives
+    # about 400,000 map tasks, and reduce partitions settle near 128 MB each.
+    "spark.sql.files.maxPartitionBytes": str(256 * 1024 * 1024),
+    "spark.sql.shuffle.partitions": "8000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(128 * 1024 * 1024),
+    # Keyed streaming state (first arrival per claim) lives in RocksDB, off the JVM heap.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 

@@ -24,6 +24,16 @@ def table_path(root: str, name: str) -> str:
     return os.path.join(root, name)
 
 
+def landing_glob(root: str, name: str) -> str:
+    """Where a stream finds a table's landed files: the folder ``<root>/<name>`` when it
+    exists, else every ``<root>/<name>*.parquet`` file (the table file and any later
+    deliveries written next to it)."""
+    folder = os.path.join(root, name)
+    if os.path.isdir(folder):
+        return folder
+    return os.path.join(root, f"{name}*.parquet")
+
+
 def read_parquet(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     reader = spark.read
     if schema is not None:
