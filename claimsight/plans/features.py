@@ -65,7 +65,9 @@ def build_features(master: DataFrame) -> FeatureTable:
     for name, indicator in one_hot(levels, drop_first=True):
         names.append(name)
         exprs.append(indicator)
-    rows = labelled.select(*KEY, F.array(*exprs).alias("features"),
+    # The feature names travel with the column as metadata, in vector order.
+    rows = labelled.select(*KEY, F.array(*exprs).alias("features",
+                                                    metadata={"feature_names": names}),
                            F.col(LABEL).cast("int").alias("label"))
     return FeatureTable(rows, names)
 

@@ -433,3 +433,34 @@ REVENUE_REPORTS = {
     "revenue_kpis": revenue_kpis,
 }
 
+
+
+# ---------------------------------------------------------------- added breakdowns
+
+def denial_by_diagnosis(master: DataFrame) -> DataFrame:
+    """Denials per primary diagnosis: labelled and denied claims, denial percentage, and the
+    charges tied up in denied claims, largest denied charges first."""
+    src = _non_null(master, "icd10_primary")
+    denied = F.col("claim_denied") == 1
+    agg = src.groupBy("icd10_primary").agg(
+        F.count("claim_denied").alias("n_claims"),
+        F.coalesce(F.sum("claim_denied"), F.lit(0)).cast("long").alias("n_denied"),
+        _r(money_sum(F.when(denied, F.col("charge_amount"))), 2).alias("denied_charges"),
+        _r(money_sum("charge_amount"), 2).alias("total_charged"))
+    return (agg.withColumn("denial_rate_pct", _r(safe_ratio("n_denied", "n_claims") * 100, 2))
+               .orderBy(F.col("denied_charges").desc(), "icd10_primary"))
+
+
+def payer_insurance_mismatch(master: DataFrame) -> DataFrame:
+    """Claims billed to a payer other than the patient's insurance on file, per
+    (insurance, payer) pair: volume, charges, collections and collection percentage."""
+    src = _non_null(master, "insurance_type", "payer_type").filter(
+        F.col("insurance_type") != F.col("payer_type"))
+    charged_c = F.sum(F.rint(F.col("charge_amount") * 100).cast("long"))
+    collected_c = F.sum(F.rint(F.col("reimbursed_amt") * 100).cast("long"))
+    agg = src.groupBy("insurance_type", "payer_type").agg(
+        _rows().alias("n_claims"),
+        _r(money_sum("charge_amount"), 2).alias("total_charged"),
+        _r(money_sum("reimbursed_amt"), 2).alias("total_collected"),
+        _r(safe_ratio(collected_c, charged_c) * 100, 2).alias("collection_pct"))
+    return agg.orderBy(F.col("n_claims").desc(), "insurance_type", "payer_type")

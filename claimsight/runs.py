@@ -421,3 +421,13 @@ def billing_stream_status_totals(spark: SparkSession, root: str) -> DataFrame:
 def dashboard_chart_series(spark: SparkSession, root: str) -> DataFrame:
     """KPI cards and chart points of the claims dashboard, models included."""
     return dashboard.chart_series(_master(spark, root), _models(spark, root).comparison)
+
+
+# ---------------------------------------------------------------- added breakdowns
+
+def denial_by_diagnosis(spark: SparkSession, root: str) -> DataFrame:
+    return reports.denial_by_diagnosis(_master(spark, root))
+
+
+def payer_insurance_mismatch(spark: SparkSession, root: str) -> DataFrame:
+    return reports.payer_insurance_mismatch(_master(spark, root))
