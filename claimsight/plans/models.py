@@ -35,6 +35,7 @@ from claimsight.plans.features import (FeatureTable, balance_weights, build_feat
                                        class_counts, standardization_stats, standardize,
                                        stratified_folds, stratified_split)
 from claimsight.session import materialize
+from claimsight.sources.tables import write_records
 
 MODEL_NAMES = ["Logistic Regression", "Random Forest", "Gradient Boosting"]
 SEED = 42
@@ -119,7 +120,7 @@ FITTERS = {
 }
 
 
-def test_metrics(fitted: Fitted, test: DataFrame) -> DataFrame:
+def holdout_metrics(fitted: Fitted, test: DataFrame) -> DataFrame:
     """One row: model, auc_roc and the four counts with precision, recall, F1, accuracy."""
     scored = fitted.score(test)
     auc = ev.roc_auc(scored, "probability", "label").select("auc").scalar()
@@ -184,7 +185,7 @@ class ModelRun:
     def metrics(self, name: str) -> DataFrame:
         cache = self.__dict__.setdefault("_metrics", {})
         if name not in cache:
-            cache[name] = materialize(test_metrics(self.fit(name), self.test), "metrics")
+            cache[name] = materialize(holdout_metrics(self.fit(name), self.test), "metrics")
         return cache[name]
 
     @cached_property
@@ -275,7 +276,6 @@ def model_run_for(spark: SparkSession, root: str, master: DataFrame) -> ModelRun
 
 def write_results(run: ModelRun, out_root: str) -> DataFrame:
     """Write model results and the best model's top features as JSON record sets."""
-    from claimsight.sources.tables import write_records
     base = out_root.rstrip("/")
     results = run.results()
     write_records(results, f"{base}/model_results")
