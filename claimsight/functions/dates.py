@@ -51,3 +51,8 @@ def date_text(c) -> Column:
 def shift_days(c, n) -> Column:
     """Add n days (negative n subtracts)."""
     return F.date_add(_col(c), n if isinstance(n, Column) else F.lit(int(n)))
+
+
+def period_labels(c) -> dict[str, Column]:
+    """The month (yyyy-MM), quarter (yyyyQn) and day (yyyy-MM-dd) labels of a date."""
+    return {"month": month_label(c), "quarter": quarter_label(c), "day": date_text(c)}

@@ -51,3 +51,9 @@ def lift_pct(without_pct, with_pct) -> Column:
     """Relative lift 100 * (with - without) / max(without, 0.001)."""
     w0 = _col(without_pct)
     return F.lit(100.0) * (_col(with_pct) - w0) / F.greatest(w0, F.lit(0.001))
+
+
+def cast_value(c, dtype: str) -> Column:
+    """Cast: a float to an integer truncates toward zero, a boolean becomes 0/1, and any
+    value can become text."""
+    return _col(c).cast(dtype)

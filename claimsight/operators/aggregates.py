@@ -12,6 +12,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from claimsight.functions.dates import quarter_label
 from claimsight.functions.numeric import lift_pct, money_mean, money_sum
 
 
@@ -105,3 +106,19 @@ def flag_lift(df: DataFrame, flags: Sequence[str], outcome: str,
     b = F.coalesce(F.col("b"), F.lit(0.0)) * F.lit(100.0)
     return long.select(*by, "factor", a.alias("a"), b.alias("b"),
                        lift_pct(a, b).alias("lift"))
+
+
+def ratio_of_sums(num: str, den: str, scale: float = 100.0) -> Column:
+    """scale * sum(num) / sum(den) as one aggregate expression; null when the sum of den is
+    0 or null. A ratio of sums, not a mean of ratios."""
+    total_den = F.sum(den)
+    return F.when(total_den != 0, F.lit(scale) * F.sum(num) / total_den)
+
+
+def rollup_quarterly(df: DataFrame, date_col: str, metrics: Mapping[str, Column],
+                     label: str = "quarter") -> DataFrame:
+    """Aggregate per observed calendar quarter (labelled like 2023Q4); quarters without
+    rows are not added and null dates are left out."""
+    return (df.filter(F.col(date_col).isNotNull())
+              .groupBy(quarter_label(date_col).alias(label))
+              .agg(*[expr.alias(name) for name, expr in metrics.items()]))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from claimsight.functions.dates import strict_date
 from claimsight.functions.numeric import round_half_even, safe_ratio
 from claimsight.functions.text import strip_upper
+from claimsight.operators.ranking import exact_quantile
 
 
 def _col(c) -> Column:
@@ -158,3 +159,43 @@ def coerce_numeric(c, default: float = 0.0) -> Column:
     """Cast to double; text that is not a number, NaN and null become the default."""
     x = _col(c).cast("string").try_cast("double")
     return F.coalesce(F.nanvl(x, F.lit(None).cast("double")), F.lit(float(default)))
+
+
+dedup_keep_first = keep_first
+
+
+def impute_median(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Fill each column's nulls with its exact median (linear interpolation between the two
+    middle values). Each median is a one-row aggregate attached as a scalar subquery and is
+    computed without gathering the column's values in one task."""
+    fills = {c: F.coalesce(F.col(c), exact_quantile(df, c, 0.5).select("quantile").scalar())
+             for c in cols}
+    return df.withColumns(fills)
+
+
+def cap_at_quantile(df: DataFrame, col: str, q: float = 0.99,
+                    places: int | None = 2) -> DataFrame:
+    """Cap every value at the column's exact q-quantile, then round half-even to ``places``;
+    nulls stay null."""
+    bound = exact_quantile(df, col, q).select("quantile").scalar()
+    capped = clip(col, hi=bound)
+    return df.withColumn(col, round_half_even(capped, places) if places is not None else capped)
+
+
+def flag_zscore(df: DataFrame, col: str, threshold: float = 4.0,
+                name: str | None = None) -> DataFrame:
+    """Add a flag: |x - mean| / sample std > threshold (false for nulls or a zero std)."""
+    stats = df.agg(F.avg(col).alias("m"), F.stddev_samp(col).alias("s")).select(
+        F.struct("m", "s").alias("t")).scalar()
+    return df.withColumn(name or f"{col}_outlier",
+                         zscore_flag(col, stats["m"], stats["s"], threshold))
+
+
+def project(df: DataFrame, cols: Sequence[str] | None = None,
+            rename: Mapping[str, str] | None = None,
+            drop: Sequence[str] = ()) -> DataFrame:
+    """Select columns (all when None), rename some and drop others."""
+    out = df.select(*cols) if cols is not None else df
+    if rename:
+        out = out.withColumnsRenamed(dict(rename))
+    return out.drop(*drop) if drop else out

@@ -122,3 +122,25 @@ def test_flag_lift_with_an_empty_group(spark):
     r = flag_lift(df, ["flag"], "y").first()
     assert (r["a"], r["b"]) == (0.0, 10.0)
     assert abs(r["lift"] - 1_000_000.0) < 1e-6
+
+
+def test_impute_median_cap_at_quantile_and_zscore(spark):
+    from claimsight.operators.cleaning import cap_at_quantile, flag_zscore, impute_median
+    df = spark.createDataFrame([(52.0, 1.0), (55.0, 2.0), (None, 3.0), (None, 10.0)],
+                               "age double, x double")
+    assert [r[0] for r in impute_median(df, ["age"]).select("age").collect()] == [
+        52.0, 55.0, 53.5, 53.5]
+    assert [r[0] for r in cap_at_quantile(df, "x", 0.99).select("x").collect()] == [
+        1.0, 2.0, 3.0, 9.79]
+    flags = flag_zscore(df.select("x"), "x", 1.0).collect()
+    assert [r["x_outlier"] for r in flags] == [False, False, False, True]
+
+
+def test_rollup_quarterly_and_ratio_of_sums(spark):
+    from claimsight.operators.aggregates import ratio_of_sums, rollup_quarterly
+    d = dt.date
+    df = spark.createDataFrame([(d(2022, 1, 3), 10.0, 5.0), (d(2022, 2, 3), 10.0, 10.0),
+                                (d(2022, 7, 1), 0.0, 0.0), (None, 1.0, 1.0)],
+                               "day date, charged double, paid double")
+    out = rollup_quarterly(df, "day", {"pct": ratio_of_sums("paid", "charged")})
+    assert {r["quarter"]: r["pct"] for r in out.collect()} == {"2022Q1": 75.0, "2022Q3": None}

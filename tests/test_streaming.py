@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
@@ -98,3 +99,23 @@ def test_billing_status_totals(spark, scratch_dir):
     assert got == {"Paid": (2, 0.0, 1), "Written Off": (2, 12.35, 0)}
     batch = spark.read.parquet(src).groupBy("billing_status").agg(F.count(F.lit(1)))
     assert {r[0]: r[1] for r in batch.collect()} == {k: v[0] for k, v in got.items()}
+
+
+def test_registered_landing_picks_up_later_deliveries(spark, sf0001, scratch_dir):
+    table = pq.read_table(os.path.join(sf0001, "claims.parquet"))
+    seq = table.column("load_seq").to_numpy()
+    cut = np.median(seq)
+    first = table.filter(pa.array(seq <= cut))
+    later = table.filter(pa.array(seq > cut))
+    root = os.path.join(scratch_dir, "root")
+    os.makedirs(root)
+    pq.write_table(first, os.path.join(root, "claims.parquet"))
+    os.utime(os.path.join(root, "claims.parquet"), (1_000_000, 1_000_000))
+    from claimsight import runs
+    runs.claims_stream_dedup_sink(spark, root)
+    pq.write_table(later, os.path.join(root, "claims-late.parquet"))
+    os.utime(os.path.join(root, "claims-late.parquet"), (1_000_100, 1_000_100))
+    landed = runs.claims_stream_dedup_sink(spark, root)
+    everything = spark.read.parquet(os.path.join(sf0001, "claims.parquet"))
+    expected = keep_first(everything, ["claim_id"], ["load_seq"]).select(*landed.columns)
+    assert sorted(landed.collect()) == sorted(expected.collect())
