@@ -156,6 +156,9 @@ def standardize(rows: DataFrame, stats: DataFrame, p: int,
     """(x - mean) / scale per feature, with the statistics of another table (training)."""
     packed = stats.agg(F.sort_array(F.collect_list(F.struct("index", "mean", "scale")))
                        .alias("s")).select("s").scalar()
-    scaled = F.array(*[(F.col("features")[i] - packed[i]["mean"]) / packed[i]["scale"]
-                       for i in range(p)])
-    return rows.withColumn(out, scaled)
+    # One element-wise expression over the whole vector keeps the generated code small
+    # however many features there are.
+    staged = rows.withColumns({"_means": packed["mean"], "_scales": packed["scale"]})
+    centred = F.zip_with(F.col("features"), F.col("_means"), lambda x, m: x - m)
+    scaled = F.zip_with(centred, F.col("_scales"), lambda x, s: x / s)
+    return staged.withColumn(out, scaled).drop("_means", "_scales")
