@@ -239,13 +239,14 @@ class Cleaning:
         return cls(t["patients"], t["claims"], t["billing"], materialize_stages, output_dir)
 
     def _stage(self, df: DataFrame, output: str | None = None) -> DataFrame:
-        """Materialize a stage: as a written output table when the run has an output
-        folder and the stage is an output, else as a reliable checkpoint."""
+        """Materialize a stage. Output stages of a job with an output folder are written as
+        its tables; other stages that later steps reuse go to the checkpoint folder.
+        Deduplicated claims stay lazy: only the kept claims and audit counts read them."""
         if self._output_dir is not None and output is not None:
             path = f"{self._output_dir.rstrip('/')}/{output}"
             write_table(df, path)
             return read_parquet(df.sparkSession, path).select(*df.columns)
-        return materialize(df) if self._materialize else df
+        return materialize(df, output or "stage") if self._materialize else df
 
     @cached_property
     def patients_dedup(self) -> DataFrame:
@@ -257,10 +258,12 @@ class Cleaning:
 
     @cached_property
     def claims_dedup(self) -> DataFrame:
-        return self._stage(claims_dedup(self.claims_raw))
+        return claims_dedup(self.claims_raw)
 
     @cached_property
     def claims_kept(self) -> DataFrame:
+        """Deduplicated claims of clean patients, before any repair: the input of the claim
+        rules and of every claim audit count, so it is materialized once."""
         return self._stage(keep_referenced(self.claims_dedup, self.patients, "patient_id",
                                            split_hot=self._materialize))
 
