@@ -420,15 +420,19 @@ def date_inversion_repairs(kept: DataFrame) -> DataFrame:
 
 
 def unparseable_dates(patients_raw: DataFrame, claims_raw: DataFrame) -> DataFrame:
-    """Every non-null raw date text that is not a real ``yyyy-MM-dd`` day, with its row."""
-    def bad(df: DataFrame, table: str, col: str) -> DataFrame:
-        v = F.col(col)
-        return (df.select(F.lit(table).alias("source_table"), F.lit(col).alias("column"),
-                          "load_seq", v.alias("raw_value"))
-                  .filter(v.isNotNull() & strict_date(v).isNull()))
-    return (bad(patients_raw, "patients", "registration_date")
-            .unionByName(bad(claims_raw, "claims", "admission_date"))
-            .unionByName(bad(claims_raw, "claims", "discharge_date")))
+    """Every non-null raw date text that is not a real ``yyyy-MM-dd`` day, with its row.
+
+    Each table is scanned once; a claim's two date fields are unpivoted in the scan.
+    """
+    def fields(df: DataFrame, table: str, cols: list[str]) -> DataFrame:
+        pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("column"),
+                                             F.col(c).alias("raw_value")) for c in cols]))
+        return (df.select(F.lit(table).alias("source_table"), "load_seq", pairs.alias("f"))
+                  .select("source_table", "f.column", "load_seq", "f.raw_value"))
+    values = (fields(patients_raw, "patients", ["registration_date"])
+              .unionByName(fields(claims_raw, "claims", ["admission_date", "discharge_date"])))
+    v = F.col("raw_value")
+    return values.filter(v.isNotNull() & strict_date(v).isNull())
 
 
 def high_risk_cohort(patients_clean: DataFrame) -> DataFrame:

@@ -15,6 +15,8 @@ import math
 from dataclasses import dataclass
 from fractions import Fraction
 
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -136,19 +138,23 @@ def with_weights(rows: DataFrame, weight_col: str = "w") -> DataFrame:
 
 
 def standardization_stats(rows: DataFrame, names: list[str]) -> DataFrame:
-    """Mean, population std and scale (std, or 1 where std is 0) of every feature."""
-    p = len(names)
-    aggs = []
-    for i in range(p):
-        x = F.col("features")[i]
-        aggs += [F.avg(x).alias(f"m{i}"), F.stddev_pop(x).alias(f"s{i}")]
-    wide = rows.agg(*aggs)
-    long = wide.select(F.explode(F.array(*[
-        F.struct(F.lit(i).alias("index"), F.lit(names[i]).alias("feature"),
-                 F.col(f"m{i}").alias("mean"), F.col(f"s{i}").alias("std"))
-        for i in range(p)])).alias("r")).select("r.*")
-    return long.withColumn("scale", F.when(F.col("std") != 0, F.col("std"))
-                           .otherwise(F.lit(1.0)))
+    """Mean, population std and scale (std, or 1 where std is 0) of every feature.
+
+    One vector aggregate (MLlib's ``Summarizer``) over the feature column, however many
+    features there are; its sample variance is turned into the population variance.
+    """
+    summary = rows.select(Summarizer.metrics("mean", "variance", "count").summary(
+        array_to_vector("features")).alias("s")).select(
+        vector_to_array("s.mean").alias("mean"), vector_to_array("s.variance").alias("var"),
+        F.col("s.count").alias("n"))
+    n = F.col("n").cast("double")
+    pop_std = F.sqrt(F.greatest(F.col("r.var") * (n - 1) / n, F.lit(0.0)))
+    long = summary.select("n", F.posexplode(F.arrays_zip("mean", "var")).alias("index", "r"))
+    labels = F.array(*[F.lit(x) for x in names])
+    return long.select(F.col("index").cast("int"), F.element_at(labels, F.col("index") + 1)
+                       .alias("feature"), F.col("r.mean").alias("mean"),
+                       pop_std.alias("std")).withColumn(
+        "scale", F.when(F.col("std") != 0, F.col("std")).otherwise(F.lit(1.0)))
 
 
 def standardize(rows: DataFrame, stats: DataFrame, p: int,

@@ -102,3 +102,16 @@ def test_random_forest_learns_a_planted_signal(spark):
     assert imp[0][1] == "a"
     assert abs(sum(v for _, _, v in imp) - 1.0) < 1e-9
     assert all(imp[i][2] >= imp[i + 1][2] for i in range(len(imp) - 1))
+
+
+def test_standardization_stats_match_numpy(spark):
+    from claimsight.plans.features import standardization_stats
+    rows = _rows(spark, 300, 2)
+    stats = {r["index"]: r for r in standardization_stats(rows, ["a", "b", "flag", "const"])
+             .collect()}
+    x = np.array([r["features"] for r in rows.collect()])
+    for i in range(4):
+        assert abs(stats[i]["mean"] - x[:, i].mean()) < 1e-9
+        assert abs(stats[i]["std"] - x[:, i].std()) < 1e-9
+    assert stats[3]["std"] == 0.0 and stats[3]["scale"] == 1.0
+    assert stats[0]["feature"] == "a"
