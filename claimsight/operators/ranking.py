@@ -130,7 +130,13 @@ def exact_quantile(df: DataFrame, value_col: str, q: float, groups: Sequence[str
     if q + margin >= 1.0:
         stats = stats.withColumn("_hi", F.lit(float("inf")))
     if groups:
-        joined = vals.join(stats, groups)
+        # Null-safe on the group keys, so a null group gets its quantile like any other.
+        st = stats.select(*[F.col(g).alias(f"_g_{g}") for g in groups], "_n", "_lo", "_hi")
+        cond = None
+        for g in groups:
+            c = vals[g].eqNullSafe(st[f"_g_{g}"])
+            cond = c if cond is None else cond & c
+        joined = vals.join(st, cond).drop(*[f"_g_{g}" for g in groups])
     else:
         # One statistics row: attach it as a scalar subquery, evaluated once.
         one = stats.select(F.struct("_n", "_lo", "_hi").alias("_s")).scalar()

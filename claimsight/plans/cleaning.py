@@ -81,18 +81,19 @@ def patients_dedup(raw: DataFrame) -> DataFrame:
 def imputation_medians(dedup: DataFrame) -> DataFrame:
     """One row: the age and BMI medians the patient cleaning fills with, and fill counts.
 
-    Ages and clamped BMI have a bounded domain (at most 78 and a few hundred distinct
-    values), so Spark's exact ``median`` keeps a small buffer however large the table is.
+    Both medians are exact (the mean of the two middle values when the count is even) and
+    come from :func:`exact_quantile`, which never gathers a column's values in one task.
     """
-    age_ok = null_outside_range("age", AGE_MIN, AGE_MAX)
-    bmi_clamped = clip("bmi", BMI_MIN, BMI_MAX)
-    return dedup.agg(
-        F.median(age_ok).alias("age_median"),
+    ages = dedup.select(null_outside_range("age", AGE_MIN, AGE_MAX).alias("v"))
+    bmis = dedup.select(clip("bmi", BMI_MIN, BMI_MAX).alias("v"))
+    age_median = exact_quantile(ages, "v", 0.5).select("quantile").scalar()
+    bmi_median = exact_quantile(bmis, "v", 0.5).select("quantile").scalar()
+    counts = dedup.agg(
         F.count_if(outside_range("age", AGE_MIN, AGE_MAX)).alias("n_age_filled"),
-        F.median(bmi_clamped).alias("bmi_median"),
-        F.count_if(F.col("bmi").isNull()).alias("n_bmi_filled"),
-    ).select("age_median", F.col("age_median").cast("int").alias("age_fill"),
-             "n_age_filled", "bmi_median", "n_bmi_filled")
+        F.count_if(F.col("bmi").isNull()).alias("n_bmi_filled"))
+    return counts.select(age_median.cast("double").alias("age_median"),
+                         age_median.cast("int").alias("age_fill"), "n_age_filled",
+                         bmi_median.cast("double").alias("bmi_median"), "n_bmi_filled")
 
 
 def clean_patients_from_dedup(dedup: DataFrame) -> DataFrame:

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from claimsight.functions.dates import month_label, quarter_label
 from claimsight.functions.numeric import money_mean, money_sum, round_half_even, safe_ratio
 from claimsight.operators.aggregates import flag_lift
-from claimsight.operators.ranking import top_k
+from claimsight.operators.ranking import exact_quantile, top_k
 from claimsight.operators.timeseries import growth_pct, resample_monthly, rolling_mean
 
 RISK_FLAGS = ["has_diabetes", "has_hypertension", "is_smoker", "is_high_risk"]
@@ -314,15 +314,21 @@ def write_offs_by_status(master: DataFrame) -> DataFrame:
 def payment_delay_by_payer_status(master: DataFrame) -> DataFrame:
     """Payment delay count, mean, exact median and maximum per payer and billing status.
 
-    Delays are whole days, so the exact median's buffer holds at most a few hundred
-    distinct values per group.
+    The median comes from :func:`exact_quantile`, so no group's delays are gathered in
+    one task however many rows it holds.
     """
     src = _non_null(master, "payer_type", "payment_delay_days")
-    return src.groupBy("payer_type", "billing_status").agg(
+    stats = src.groupBy("payer_type", "billing_status").agg(
         _rows().alias("n"),
         _r(F.avg("payment_delay_days"), 2).alias("avg_delay"),
-        F.median("payment_delay_days").cast("double").alias("median_delay"),
         F.max("payment_delay_days").cast("int").alias("max_delay"))
+    med = exact_quantile(src, "payment_delay_days", 0.5, ["payer_type", "billing_status"],
+                         out="median_delay").select(
+        F.col("payer_type").alias("_p"), F.col("billing_status").alias("_s"), "median_delay")
+    out = stats.join(med, (stats["payer_type"] == med["_p"])
+                     & stats["billing_status"].eqNullSafe(med["_s"]))
+    return out.select("payer_type", "billing_status", "n", "avg_delay",
+                      F.col("median_delay").cast("double"), "max_delay")
 
 
 def patient_claim_rollup(master: DataFrame) -> DataFrame:

@@ -85,3 +85,9 @@ def test_top_k_ties_break_on_key(spark):
                                "k string, v double")
     got = [(r["rank"], r["k"]) for r in top_k(df, "v", 3, True, ["k"]).collect()]
     assert got == [(1, "a"), (2, "b"), (3, "c")]
+
+
+def test_exact_quantile_keeps_a_null_group(spark):
+    df = spark.createDataFrame([(None, 1.0), (None, 3.0), ("a", 5.0)], "g string, x double")
+    got = {r["g"]: r["quantile"] for r in exact_quantile(df, "x", 0.5, ["g"]).collect()}
+    assert got == {None: 2.0, "a": 5.0}
