@@ -81,16 +81,19 @@ def patients_dedup(raw: DataFrame) -> DataFrame:
 def imputation_medians(dedup: DataFrame) -> DataFrame:
     """One row: the age and BMI medians the patient cleaning fills with, and fill counts.
 
-    Both medians are exact (the mean of the two middle values when the count is even) and
-    come from :func:`exact_quantile`, which never gathers a column's values in one task.
+    Both medians are exact (the mean of the two middle values when the count is even). The
+    BMI median comes from :func:`exact_quantile`, which never gathers a column's values in
+    one task.
     """
-    ages = dedup.select(null_outside_range("age", AGE_MIN, AGE_MAX).alias("v"))
     bmis = dedup.select(clip("bmi", BMI_MIN, BMI_MAX).alias("v"))
-    age_median = exact_quantile(ages, "v", 0.5).select("quantile").scalar()
     bmi_median = exact_quantile(bmis, "v", 0.5).select("quantile").scalar()
+    # Valid ages are whole years in 18-95, so the exact median's buffer holds at most 78
+    # distinct values however many patients there are.
     counts = dedup.agg(
+        F.median(null_outside_range("age", AGE_MIN, AGE_MAX)).alias("_age_median"),
         F.count_if(outside_range("age", AGE_MIN, AGE_MAX)).alias("n_age_filled"),
         F.count_if(F.col("bmi").isNull()).alias("n_bmi_filled"))
+    age_median = F.col("_age_median")
     return counts.select(age_median.cast("double").alias("age_median"),
                          age_median.cast("int").alias("age_fill"), "n_age_filled",
                          bmi_median.cast("double").alias("bmi_median"), "n_bmi_filled")
