@@ -3,13 +3,15 @@
 A sort-merge join sends every row of a key to one task. When a key is hot (in claims, the
 placeholder patient for unidentified admissions carries about a tenth of all rows, and any
 key may carry far more), that task becomes the whole job. These joins find the hot keys
-with an exact, map-side-combined count, join the hot rows against a broadcast of the few
-matching dimension rows, and join only the remaining rows through the shuffle.
+with an exact, map-side-combined count (one small job whose result, at most ``max_hot``
+keys, is read back), join the hot rows against a broadcast of the few matching dimension
+rows, and join only the remaining rows through the shuffle. Without hot keys the join is a
+plain one.
 
 Without ``split_hot`` the joins are plain equi-joins and rely on adaptive execution, which
-splits oversized partitions of the streamed side at run time. The split doubles the fact
-side in the plan, so it suits inputs that are already materialized (the cleaning job
-checkpoints each stage).
+splits oversized partitions of the streamed side at run time. The split reads the fact
+side twice, so it suits inputs that are already materialized (the cleaning job
+checkpoints its stages).
 
 The hot set is provably small: a key is hot only if it holds more than ``1 / max_hot`` of
 the rows, so there are at most ``max_hot`` hot keys. The broadcast side is the dimension's
@@ -37,10 +39,16 @@ def _split_join(fact: DataFrame, dim: DataFrame, key: str, how: str,
                 max_hot: int, split_hot: bool) -> DataFrame:
     if not split_hot:
         return fact.join(dim, key, how)
-    hot = F.broadcast(hot_keys(fact, key, max_hot))
-    fact_hot = fact.join(hot, key, "left_semi")
-    fact_cold = fact.join(hot, key, "left_anti")
-    dim_hot = dim.join(hot, key, "left_semi")
+    # At most max_hot keys reach the driver; with none, the join stays a plain join.
+    hot = [r[0] for r in hot_keys(fact, key, max_hot).collect()]
+    if not hot:
+        return fact.join(dim, key, how)
+    is_hot = F.col(key).isin(hot)
+    fact_hot = fact.filter(is_hot)
+    fact_cold = fact.filter(~F.coalesce(is_hot, F.lit(False)))
+    # The dimension rows of the hot keys: the filter reaches the scan, and the result is
+    # at most max_hot rows when the dimension is unique per key.
+    dim_hot = dim.filter(is_hot)
     joined_hot = fact_hot.join(F.broadcast(dim_hot), key, how)
     joined_cold = fact_cold.join(dim, key, how)
     return joined_hot.unionByName(joined_cold)
