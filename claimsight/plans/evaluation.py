@@ -116,3 +116,21 @@ def roc_curve(df: DataFrame, score: str, label: str, stride: int = 10) -> DataFr
     tpr = F.when(tot["P"] > 0, F.col("tp") / tot["P"].cast("double"))
     return (curve.filter(F.col("position") % F.lit(int(stride)) == 0)
                  .select(F.col("position").cast("int"), fpr.alias("fpr"), tpr.alias("tpr")))
+
+
+def calibration_table(scored: DataFrame, probability: str, label: str,
+                      bins: int = 10) -> DataFrame:
+    """Reliability of predicted probabilities: rows per fixed-width probability bin, the
+    mean predicted probability and the observed positive rate (both in percent, 2 places).
+    Bin b covers [b / bins, (b + 1) / bins), the last bin including 1."""
+    p = F.col(probability)
+    b = F.least(F.floor(p * bins), F.lit(bins - 1)).cast("int")
+    agg = (scored.filter(p.isNotNull() & F.col(label).isNotNull())
+                 .groupBy(b.alias("bin"))
+                 .agg(F.count(F.lit(1)).alias("n"), F.avg(p).alias("_pred"),
+                      F.avg(F.col(label).cast("double")).alias("_obs")))
+    return agg.select(
+        "bin", (F.col("bin") / F.lit(float(bins))).alias("lower"),
+        ((F.col("bin") + 1) / F.lit(float(bins))).alias("upper"), "n",
+        round_half_even(F.col("_pred") * 100, 2).alias("mean_predicted_pct"),
+        round_half_even(F.col("_obs") * 100, 2).alias("observed_pct")).orderBy("bin")

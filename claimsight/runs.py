@@ -431,3 +431,11 @@ def denial_by_diagnosis(spark: SparkSession, root: str) -> DataFrame:
 
 def payer_insurance_mismatch(spark: SparkSession, root: str) -> DataFrame:
     return reports.payer_insurance_mismatch(_master(spark, root))
+
+
+def readmission_calibration(spark: SparkSession, root: str) -> DataFrame:
+    """Observed readmission rate per tenth of the best model's probability, on test rows."""
+    scored = _models(spark, root).scoring().filter("is_test")
+    labels = _models(spark, root).split.select("claim_id", "billing_row_id", "label")
+    return evaluation.calibration_table(scored.join(labels, ["claim_id", "billing_row_id"]),
+                                        "probability", "label", 10)

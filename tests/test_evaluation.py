@@ -60,3 +60,12 @@ def test_roc_curve_matches_brute_force(spark):
         want = [(i, round(f, 12), round(t, 12)) for i, f, t in _brute_roc(scores, labels)
                 if i % stride == 0]
         assert got == want
+
+
+def test_calibration_bins(spark):
+    from claimsight.plans.evaluation import calibration_table
+    rows = [(0.05, 0), (0.07, 1), (0.95, 1), (1.0, 1), (0.5, 0), (None, 1)]
+    df = spark.createDataFrame(rows, "p double, y int")
+    got = {r["bin"]: (r["n"], r["mean_predicted_pct"], r["observed_pct"])
+           for r in calibration_table(df, "p", "y").collect()}
+    assert got == {0: (2, 6.0, 50.0), 5: (1, 50.0, 0.0), 9: (2, 97.5, 100.0)}
