@@ -160,7 +160,9 @@ def exact_quantile(df: DataFrame, value_col: str, q: float, groups: Sequence[str
     ranked = ranked.withColumn("_before", F.col("_cum") - F.col("_c"))
     hit1 = (F.col("_before") < r1) & (r1 <= F.col("_cum"))
     hit2 = (F.col("_before") < r2) & (r2 <= F.col("_cum"))
-    picked = ranked.groupBy(*groups, "_n").agg(
+    # Grouped on the window's own partitioning (the group keys), so no further shuffle.
+    picked = ranked.groupBy(*groups).agg(
+        F.max("_n").alias("_n"),
         F.max(F.when(hit1, F.col("_bx"))).alias("_x1"),
         F.max(F.when(hit2, F.col("_bx"))).alias("_x2"),
         F.max(F.when(hit1 | hit2, F.col("_side"))).alias("_max_side"),
