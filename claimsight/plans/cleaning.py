@@ -27,7 +27,6 @@ from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from claimsight.functions.dates import strict_date
 from claimsight.functions.numeric import round_half_even
@@ -60,11 +59,6 @@ AGE_LABELS = ["18-30", "31-45", "46-60", "61-75", "76+"]
 
 GENDER_CODES = {"M": "M", "F": "F"}
 
-AUDIT_SCHEMA = StructType([
-    StructField("step", IntegerType(), False), StructField("table", StringType(), False),
-    StructField("check", StringType(), False), StructField("n_affected", LongType(), True),
-    StructField("action", StringType(), True),
-])
 
 
 def _rows() -> Column:
@@ -248,7 +242,8 @@ class Cleaning:
         Deduplicated claims stay lazy: only the kept claims and audit counts read them."""
         if self._output_dir is not None and output is not None:
             path = f"{self._output_dir.rstrip('/')}/{output}"
-            write_table(df, path)
+            # master is partitioned by admission year, so year-bounded reports prune files.
+            write_table(df, path, ["admission_year"] if output == "master" else None)
             return read_parquet(df.sparkSession, path).select(*df.columns)
         return materialize(df, output or "stage") if self._materialize else df
 
@@ -451,5 +446,5 @@ __all__ = [
     "Cleaning", "cleaning_for", "build_master", "charge_cap", "charge_zscore_outliers",
     "clean_billing", "clean_claims", "clean_patients", "cleaning_run_stats",
     "date_inversion_repairs", "high_risk_cohort", "imputation_medians", "quality_log",
-    "unparseable_dates", "AUDIT_SCHEMA",
+    "unparseable_dates",
 ]

@@ -131,12 +131,6 @@ def balance_weights(rows: DataFrame) -> DataFrame:
                          (tot["n"] / (tot["k"] * F.col("n_rows"))).cast("double").alias("weight"))
 
 
-def with_weights(rows: DataFrame, weight_col: str = "w") -> DataFrame:
-    """Attach the class-balancing weight of each row's label (a per-class broadcast)."""
-    w = balance_weights(rows).select("label", F.col("weight").alias(weight_col))
-    return rows.join(F.broadcast(w), "label")
-
-
 def standardization_stats(rows: DataFrame, names: list[str]) -> DataFrame:
     """Mean, population std and scale (std, or 1 where std is 0) of every feature.
 

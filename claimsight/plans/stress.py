@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from claimsight.functions.dates import date_text, strict_date
 from claimsight.operators import defects
@@ -19,10 +18,6 @@ from claimsight.plans.cleaning import claims_dedup, clean_claims_from_kept
 from claimsight.session import materialize
 from claimsight.sources.schemas import CLAIMS_RAW
 
-ROUNDTRIP_SCHEMA = StructType([
-    StructField("check", StringType(), False), StructField("injected", LongType(), False),
-    StructField("detected", LongType(), True), StructField("clean_rows", LongType(), True),
-])
 
 
 def as_raw_claims(claims_clean: DataFrame) -> DataFrame:
@@ -95,4 +90,4 @@ def defect_roundtrip(claims_clean: DataFrame, patients_clean: DataFrame,
     return found.withColumn("clean_rows", n_clean.cast("long"))
 
 
-__all__ = ["ROUNDTRIP_SCHEMA", "as_raw_claims", "defect_roundtrip", "plant_defects"]
+__all__ = ["as_raw_claims", "defect_roundtrip", "plant_defects"]
