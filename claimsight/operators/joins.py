@@ -35,12 +35,19 @@ def hot_keys(df: DataFrame, key: str, max_hot: int = DEFAULT_MAX_HOT) -> DataFra
                   .select(key))
 
 
+def hot_key_values(df: DataFrame, key: str, max_hot: int = DEFAULT_MAX_HOT) -> list:
+    """The hot keys themselves (at most ``max_hot`` values reach the driver)."""
+    return [r[0] for r in hot_keys(df, key, max_hot).collect()]
+
+
 def _split_join(fact: DataFrame, dim: DataFrame, key: str, how: str,
-                max_hot: int, split_hot: bool) -> DataFrame:
+                max_hot: int, split_hot: bool, hot: list | None = None) -> DataFrame:
+    """With ``hot`` given (for example keys found hot on a larger table the fact comes
+    from), no detection job runs; splitting off a key that is not hot is still exact."""
     if not split_hot:
         return fact.join(dim, key, how)
-    # At most max_hot keys reach the driver; with none, the join stays a plain join.
-    hot = [r[0] for r in hot_keys(fact, key, max_hot).collect()]
+    if hot is None:
+        hot = hot_key_values(fact, key, max_hot)
     if not hot:
         return fact.join(dim, key, how)
     is_hot = F.col(key).isin(hot)
@@ -55,29 +62,33 @@ def _split_join(fact: DataFrame, dim: DataFrame, key: str, how: str,
 
 
 def keep_referenced(child: DataFrame, parent: DataFrame, key: str,
-                    max_hot: int = DEFAULT_MAX_HOT, split_hot: bool = False) -> DataFrame:
+                    max_hot: int = DEFAULT_MAX_HOT, split_hot: bool = False,
+                hot: list | None = None) -> DataFrame:
     """Child rows whose key exists in the parent (semi join). Null keys never match."""
     parent_keys = parent.select(key).distinct()
-    return _split_join(child, parent_keys, key, "left_semi", max_hot, split_hot)
+    return _split_join(child, parent_keys, key, "left_semi", max_hot, split_hot, hot)
 
 
 def find_orphans(child: DataFrame, parent: DataFrame, key: str,
-                 max_hot: int = DEFAULT_MAX_HOT, split_hot: bool = False) -> DataFrame:
+                 max_hot: int = DEFAULT_MAX_HOT, split_hot: bool = False,
+             hot: list | None = None) -> DataFrame:
     """Child rows whose key is missing from the parent (anti join); the complement of
     :func:`keep_referenced`. A null key is always an orphan."""
     parent_keys = parent.select(key).distinct()
-    return _split_join(child, parent_keys, key, "left_anti", max_hot, split_hot)
+    return _split_join(child, parent_keys, key, "left_anti", max_hot, split_hot, hot)
 
 
 def enrich(fact: DataFrame, dim: DataFrame, key: str, cols: list[str],
-           max_hot: int = DEFAULT_MAX_HOT, split_hot: bool = False) -> DataFrame:
+           max_hot: int = DEFAULT_MAX_HOT, split_hot: bool = False,
+       hot: list | None = None) -> DataFrame:
     """Left join to dimension attributes. ``dim`` must already be unique per key, so the
     fact row count is unchanged."""
-    return _split_join(fact, dim.select(key, *cols), key, "left", max_hot, split_hot)
+    return _split_join(fact, dim.select(key, *cols), key, "left", max_hot, split_hot, hot)
 
 
 def attach_detail(fact: DataFrame, detail: DataFrame, key: str,
-                  max_hot: int = DEFAULT_MAX_HOT, split_hot: bool = False) -> DataFrame:
+                  max_hot: int = DEFAULT_MAX_HOT, split_hot: bool = False,
+              hot: list | None = None) -> DataFrame:
     """Left join to detail rows without deduplication: a fact row with k detail rows gives
     k rows, one with none gives a single row with null detail columns.
 
@@ -85,7 +96,7 @@ def attach_detail(fact: DataFrame, detail: DataFrame, key: str,
     the side that gets split; facts without detail are added through an anti join against
     the distinct detail keys, which collapse before the shuffle.
     """
-    matched = _split_join(detail, fact, key, "inner", max_hot, split_hot)
+    matched = _split_join(detail, fact, key, "inner", max_hot, split_hot, hot)
     detail_keys = detail.select(key).distinct()
     unmatched = fact.join(detail_keys, key, "left_anti")
     detail_cols = [c for c in detail.columns if c != key]

@@ -34,7 +34,8 @@ from claimsight.operators.cleaning import (
     bin_values, calendar_parts, cap_to_column, clip, duration_days, flag_any, gap_and_ratio,
     keep_first, normalize_category, null_outside_range, outside_range, swap_inverted,
     zscore_flag)
-from claimsight.operators.joins import attach_detail, enrich, find_orphans, keep_referenced
+from claimsight.operators.joins import (attach_detail, enrich, find_orphans, hot_key_values,
+                                        keep_referenced)
 from claimsight.operators.ranking import exact_quantile
 from claimsight.sources.schemas import (BILLING_CLEAN_COLUMNS, CLAIMS_CLEAN_COLUMNS,
                                         MASTER_COLUMNS, PATIENT_ATTRIBUTES,
@@ -183,9 +184,9 @@ def clean_claims(raw: DataFrame, patients_clean: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- billing
 
 def clean_billing(raw: DataFrame, claims_clean: DataFrame,
-                  split_hot: bool = False) -> DataFrame:
+                  split_hot: bool = False, hot: list | None = None) -> DataFrame:
     """Billing rows of surviving claims (never deduplicated), delays floored at 0."""
-    kept = keep_referenced(raw, claims_clean, "claim_id", split_hot=split_hot)
+    kept = keep_referenced(raw, claims_clean, "claim_id", split_hot=split_hot, hot=hot)
     return kept.withColumn("payment_delay_days",
                            clip("payment_delay_days", lo=0.0).cast("int")
                            ).select(*BILLING_CLEAN_COLUMNS)
@@ -199,13 +200,16 @@ def patients_by_id(patients_clean: DataFrame) -> DataFrame:
 
 
 def build_master(claims_clean: DataFrame, patients_clean: DataFrame,
-                 billing_clean: DataFrame, split_hot: bool = False) -> DataFrame:
+                 billing_clean: DataFrame, split_hot: bool = False,
+                 hot_patients: list | None = None, hot_claims: list | None = None
+                 ) -> DataFrame:
     """Clean claims, plus patient attributes, plus every billing row of the claim."""
     claims = claims_clean.drop("received_at", "load_seq")
     with_patient = enrich(claims, patients_by_id(patients_clean), "patient_id",
-                          PATIENT_ATTRIBUTES, split_hot=split_hot)
+                          PATIENT_ATTRIBUTES, split_hot=split_hot, hot=hot_patients)
     billing = billing_clean.withColumnRenamed("load_seq", "billing_row_id")
-    master = attach_detail(with_patient, billing, "claim_id", split_hot=split_hot)
+    master = attach_detail(with_patient, billing, "claim_id", split_hot=split_hot,
+                           hot=hot_claims)
     return master.select(*MASTER_COLUMNS)
 
 
@@ -259,12 +263,23 @@ class Cleaning:
     def claims_dedup(self) -> DataFrame:
         return claims_dedup(self.claims_raw)
 
+    @cached_property
+    def hot_patients(self) -> list:
+        """Patient ids carrying a large share of claims (at most a few hundred values)."""
+        return hot_key_values(self.claims_dedup, "patient_id") if self._materialize else []
+
+    @cached_property
+    def hot_claims(self) -> list:
+        """Claim ids carrying a large share of billing rows."""
+        return hot_key_values(self.billing_raw, "claim_id") if self._materialize else []
+
     @cached_property
     def claims_kept(self) -> DataFrame:
         """Deduplicated claims of clean patients, before any repair: the input of the claim
         rules and of every claim audit count, so it is materialized once."""
         return self._stage(keep_referenced(self.claims_dedup, self.patients, "patient_id",
-                                           split_hot=self._materialize))
+                                           split_hot=self._materialize,
+                                           hot=self.hot_patients))
 
     @cached_property
     def claims(self) -> DataFrame:
@@ -273,12 +288,15 @@ class Cleaning:
     @cached_property
     def billing(self) -> DataFrame:
         return self._stage(clean_billing(self.billing_raw, self.claims,
-                                         split_hot=self._materialize), "billing_clean")
+                                         split_hot=self._materialize, hot=self.hot_claims),
+                           "billing_clean")
 
     @cached_property
     def master(self) -> DataFrame:
         return self._stage(build_master(self.claims, self.patients, self.billing,
-                                        split_hot=self._materialize), "master")
+                                        split_hot=self._materialize,
+                                        hot_patients=self.hot_patients,
+                                        hot_claims=self.hot_claims), "master")
 
     # -- audit views
 
