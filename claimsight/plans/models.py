@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import json
 import math
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -147,9 +148,10 @@ def feature_importance(fitted: Fitted, names: list[str], k: int = 15) -> list[tu
 class ModelRun:
     """The modelling job over one master table: features, split, fits, selection."""
 
-    def __init__(self, master: DataFrame, seed: int = SEED):
+    def __init__(self, master: DataFrame, seed: int = SEED, parallelism: int = 5):
         self.master = master
         self.seed = seed
+        self.parallelism = parallelism
 
     @cached_property
     def table(self) -> FeatureTable:
@@ -191,7 +193,12 @@ class ModelRun:
     def comparison(self) -> DataFrame:
         """position, model, auc_roc, f1, recall, is_best (highest rounded AUC, ties to the
         earlier model)."""
-        rows = [r for name in MODEL_NAMES for r in self.metrics(name).collect()]
+        # The three models train concurrently; each fit is its own set of Spark jobs. The
+        # shared inputs are built first, once.
+        _ = (self.train, self.test, self.table)
+        with ThreadPoolExecutor(max_workers=min(self.parallelism, len(MODEL_NAMES))) as pool:
+            per_model = list(pool.map(lambda name: self.metrics(name).collect(), MODEL_NAMES))
+        rows = [r for model_rows in per_model for r in model_rows]
         best = None
         for pos, r in enumerate(rows, start=1):
             if r["auc_roc"] is not None and (best is None or r["auc_roc"] > best[1]):
@@ -227,22 +234,30 @@ class ModelRun:
 
     @cached_property
     def cross_validation(self) -> DataFrame:
-        """Five-fold AUC of the best model type refitted per fold on all labelled rows."""
+        """Five-fold AUC of the best model type refitted per fold on all labelled rows.
+
+        The folds are fitted concurrently from driver threads, as MLlib's cross-validator
+        does with ``parallelism``: each fit is its own set of Spark jobs sharing the cluster.
+        """
         folds = materialize(stratified_folds(self.table.rows, 5, self.seed), "folds").cache()
-        aucs = []
-        for f in range(1, 6):
+        best = self.best_name
+        names = self.table.names
+
+        def fold_auc(f: int) -> tuple[int, float | None]:
             train = folds.filter(F.col("fold") != f).drop("fold")
             hold = folds.filter(F.col("fold") == f).drop("fold")
-            fitted = FITTERS[self.best_name](train, self.table.names)
+            fitted = FITTERS[best](train, names)
             scored = fitted.score(hold)
-            auc = ev.roc_auc(scored, "probability", "label").first()["auc"]
-            aucs.append((f, auc))
+            return f, ev.roc_auc(scored, "probability", "label").first()["auc"]
+
+        with ThreadPoolExecutor(max_workers=self.parallelism) as pool:
+            aucs = sorted(pool.map(fold_auc, range(1, 6)))
         folds.unpersist()
         vals = [a for _, a in aucs if a is not None]
         mean = sum(vals) / len(vals) if vals else None
         std = math.sqrt(sum((a - mean) ** 2 for a in vals) / len(vals)) if vals else None
         r4 = (lambda x: None if x is None else float(round(x, 4)))
-        data = [(self.best_name, f, r4(a), r4(mean), r4(std)) for f, a in aucs]
+        data = [(best, f, r4(a), r4(mean), r4(std)) for f, a in aucs]
         return self.master.sparkSession.createDataFrame(
             data, "model string, fold int, auc double, cv_auc_mean double, cv_auc_std double")
 
