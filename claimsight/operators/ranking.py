@@ -207,3 +207,9 @@ def arg_max(df: DataFrame, by: str, tiebreak: Sequence[str] = ()) -> DataFrame:
 def every_nth(df: DataFrame, position_col: str, n: int = 10, start: int = 0) -> DataFrame:
     """Rows whose position (counted from ``start``) is a multiple of n."""
     return df.filter(((F.col(position_col) - F.lit(start)) % F.lit(int(n))) == 0)
+
+
+def rank_rows(df: DataFrame, by: str, k: int, descending: bool = True,
+              tiebreak: Sequence[str] = ()) -> DataFrame:
+    """The top k rows numbered from 1 in ``rank`` (see :func:`top_k`)."""
+    return top_k(df, by, k, descending, tiebreak, rank_col="rank")

@@ -100,3 +100,15 @@ def read_records(spark: SparkSession, path: str, schema: StructType | None = Non
     if schema is not None:
         reader = reader.schema(schema)
     return reader.json(path)
+
+
+def write_reports(reports: dict[str, DataFrame], path: str) -> None:
+    """Write several named record sets under one folder, one JSON record set each."""
+    for name, df in reports.items():
+        write_records(df, f"{path.rstrip('/')}/{name}")
+
+
+def read_report(spark: SparkSession, path: str, name: str,
+                schema: StructType | None = None) -> DataFrame:
+    """Load one named record set written by :func:`write_reports`."""
+    return read_records(spark, f"{path.rstrip('/')}/{name}", schema)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import functions as F
 
@@ -144,3 +145,24 @@ def test_rollup_quarterly_and_ratio_of_sums(spark):
                                "day date, charged double, paid double")
     out = rollup_quarterly(df, "day", {"pct": ratio_of_sums("paid", "charged")})
     assert {r["quarter"]: r["pct"] for r in out.collect()} == {"2022Q1": 75.0, "2022Q3": None}
+
+
+def test_report_round_trip_keeps_nulls(spark, scratch_dir):
+    from claimsight.sources.tables import read_report, write_reports
+    df = spark.createDataFrame([("a", None, float("nan")), ("b", 1.5, 2.0)],
+                               "k string, x double, y double")
+    write_reports({"demo": df}, scratch_dir)
+    back = read_report(spark, scratch_dir, "demo", df.schema)
+    assert sorted(back.collect()) == [("a", None, None), ("b", 1.5, 2.0)]
+    text = "".join(open(os.path.join(scratch_dir, "demo", f)).read()
+                   for f in os.listdir(os.path.join(scratch_dir, "demo")) if f.endswith(".json"))
+    assert '"x":null' in text and "NaN" not in text
+
+
+def test_csv_round_trip_keeps_codes_and_dates(spark, scratch_dir):
+    from claimsight.sources.tables import read_csv, write_csv
+    df = spark.createDataFrame([("00815", dt.date(2023, 1, 5)), ("0457T", None)],
+                               "cpt_code string, day date")
+    write_csv(df, os.path.join(scratch_dir, "t.csv"))
+    back = read_csv(spark, os.path.join(scratch_dir, "t.csv"), df.schema)
+    assert sorted(back.collect(), key=lambda r: r[0]) == sorted(df.collect(), key=lambda r: r[0])
