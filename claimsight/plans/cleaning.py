@@ -201,9 +201,16 @@ def patients_by_id(patients_clean: DataFrame) -> DataFrame:
 
 def build_master(claims_clean: DataFrame, patients_clean: DataFrame,
                  billing_clean: DataFrame, split_hot: bool = False,
-                 hot_patients: list | None = None, hot_claims: list | None = None
-                 ) -> DataFrame:
-    """Clean claims, plus patient attributes, plus every billing row of the claim."""
+                 hot_patients: list | None = None, hot_claims: list | None = None,
+                 dedupe_billing: bool = False) -> DataFrame:
+    """Clean claims, plus patient attributes, plus every billing row of the claim.
+
+    Billing is not deduplicated, so a claim whose record was copied before billing was
+    generated appears once per billing row and counts that many times in every total.
+    ``dedupe_billing=True`` keeps only each claim's first billing row instead.
+    """
+    if dedupe_billing:
+        billing_clean = keep_first(billing_clean, ["claim_id"], ["load_seq"])
     claims = claims_clean.drop("received_at", "load_seq")
     with_patient = enrich(claims, patients_by_id(patients_clean), "patient_id",
                           PATIENT_ATTRIBUTES, split_hot=split_hot, hot=hot_patients)

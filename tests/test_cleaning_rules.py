@@ -84,3 +84,11 @@ def test_claim_billing_master_rules_and_audit(spark):
     log = {r["step"]: r["n_affected"] for r in quality_log(run).collect()}
     assert log == {1: 2, 2: 2, 3: 2, 4: 1, 5: 1, 6: 2, 7: 1, 8: 1, 9: 1, 10: 0, 11: 1, 12: 2,
                    13: 1}
+
+
+def test_master_can_keep_one_billing_row_per_claim(spark):
+    from claimsight.plans.cleaning import build_master
+    run = Cleaning(_patients(spark), _claims(spark), _billing(spark), materialize_stages=False)
+    once = build_master(run.claims, run.patients, run.billing, dedupe_billing=True).collect()
+    assert sorted((r["claim_id"], r["billing_row_id"]) for r in once) == [("C1", 20),
+                                                                          ("C3", None)]
