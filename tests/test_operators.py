@@ -166,3 +166,25 @@ def test_csv_round_trip_keeps_codes_and_dates(spark, scratch_dir):
     write_csv(df, os.path.join(scratch_dir, "t.csv"))
     back = read_csv(spark, os.path.join(scratch_dir, "t.csv"), df.schema)
     assert sorted(back.collect(), key=lambda r: r[0]) == sorted(df.collect(), key=lambda r: r[0])
+
+
+def test_trend_formulas_on_monthly_and_quarterly_vectors(spark):
+    from claimsight.functions.numeric import round_half_even
+    from claimsight.operators.aggregates import ratio_of_sums
+    from claimsight.operators.timeseries import rolling_mean
+    months = spark.createDataFrame(
+        [(1, 595054.57), (2, 587246.59), (3, 574383.81), (4, 562965.81)], "t int, x double")
+    out = months.select(round_half_even(rolling_mean("x", ["t"], 3), 2).alias("roll"),
+                        round_half_even(growth_pct("x", ["t"]), 2).alias("mom")).collect()
+    assert [r["roll"] for r in out] == [595054.57, 591150.58, 585561.66, 574865.40]
+    assert [r["mom"] for r in out] == [None, -1.31, -2.19, -1.99]
+    quarters = spark.createDataFrame(
+        [(1, 1756684.97), (2, 1771728.14), (3, 1820313.29), (4, 1753136.39), (5, 1549030.55)],
+        "t int, c double")
+    yoy = quarters.select(round_half_even(growth_pct("c", ["t"], 4), 2)).collect()
+    assert [r[0] for r in yoy] == [None, None, None, None, -11.82]
+    totals = spark.createDataFrame([(2551442.99, 6959296.37, 27135317.42, 35211455.57)],
+                                   "gap double, charged double, collected double, total double")
+    r = totals.agg(round_half_even(ratio_of_sums("gap", "charged"), 1).alias("leak"),
+                   round_half_even(ratio_of_sums("collected", "total"), 2).alias("coll")).first()
+    assert (r["leak"], r["coll"]) == (36.7, 77.06)
