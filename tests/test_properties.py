@@ -43,3 +43,18 @@ def test_round_half_even_agrees_with_numpy(spark, values, places):
     df = spark.createDataFrame([(v,) for v in values], "x double")
     got = [r[0] for r in df.select(round_half_even("x", places)).collect()]
     assert got == [float(v) for v in np.round(np.array(values), places)]
+
+
+@settings(max_examples=4, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(st.tuples(st.sampled_from(["a", "b", "c"]),
+                          st.integers(min_value=-50, max_value=50).map(lambda v: v / 4)),
+                min_size=1, max_size=300),
+       st.sampled_from([0.0, 0.25, 0.5, 0.9, 0.99, 1.0]))
+def test_exact_quantile_agrees_with_numpy(spark, rows, q):
+    from claimsight.operators.ranking import exact_quantile
+    df = spark.createDataFrame(rows, "g string, x double")
+    got = {r["g"]: (r["n"], r["quantile"]) for r in exact_quantile(df, "x", q, ["g"]).collect()}
+    for g in {g for g, _ in rows}:
+        xs = np.array([x for gg, x in rows if gg == g])
+        assert got[g][0] == len(xs)
+        assert abs(got[g][1] - float(np.quantile(xs, q))) < 1e-9
