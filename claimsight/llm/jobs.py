@@ -6,15 +6,42 @@ Each function takes the session and the folder that holds ``documents.parquet``,
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from claimsight.llm import exact_dedup
+from claimsight.llm import exact_dedup, packing, piece_encoding, token_counts
 
 
 def _documents(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{root}/documents.parquet")
 
 
+def _tokenizer(file: str) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], file)
+
+
+def token_lengths(spark: SparkSession, root: str) -> DataFrame:
+    """Histogram of encoded document lengths with totals for every context limit."""
+    return token_counts.length_table(token_counts.encoded_lengths(
+        _documents(spark, root), _tokenizer("byte_bpe_50k.tiktoken")))
+
+
+def subword_pieces(spark: SparkSession, root: str) -> DataFrame:
+    """Piece ids of every document, and the digest of the text decoded from them."""
+    model = _tokenizer("piece_bpe_32k.model")
+    encoded = piece_encoding.encode(_documents(spark, root), model)
+    return piece_encoding.decode(encoded, model).select(
+        "doc_id", "piece_ids", F.size("piece_ids").alias("n_pieces"),
+        F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """All documents packed into training sequences of 4,096 tokens."""
+    return packing.pack(_documents(spark, root), _tokenizer("word_bpe_49k.json"))
+
+
 def exact_copies(spark: SparkSession, root: str) -> DataFrame:
     """Groups of equal texts; the row with the largest id stays."""
     return exact_dedup.find_copies(_documents(spark, root), keep="largest")
