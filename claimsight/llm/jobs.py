@@ -7,11 +7,14 @@ Each function takes the session and the folder that holds ``documents.parquet``,
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimsight.llm import exact_dedup, packing, piece_encoding, token_counts
+from claimsight.llm import (exact_dedup, license_scan, packing, piece_encoding, quality_rules,
+                            token_counts, warc)
+from claimsight.session import checkpoint_dir
 
 
 def _documents(spark: SparkSession, root: str) -> DataFrame:
@@ -42,6 +45,25 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     return packing.pack(_documents(spark, root), _tokenizer("word_bpe_49k.json"))
 
 
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Which documents pass the quality rules, with cutoffs learned per language."""
+    labels = spark.read.parquet(f"{root}/labels.parquet")
+    return quality_rules.judge(_documents(spark, root), labels).drop("stratum")
+
+
+def license_notices(spark: SparkSession, root: str) -> DataFrame:
+    """License phrases and notices in every document."""
+    return license_scan.scan(_documents(spark, root))
+
+
+def archived_pages(spark: SparkSession, root: str) -> DataFrame:
+    """All pages written to WARC archives in the checkpoint folder and read back."""
+    path = f"{checkpoint_dir(spark)}/archives-{uuid.uuid4().hex}"
+    warc.write_pages(spark.read.parquet(f"{root}/pages.parquet"), path)
+    return warc.read_pages(spark, path).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "intact")
+
+
 def exact_copies(spark: SparkSession, root: str) -> DataFrame:
     """Groups of equal texts; the row with the largest id stays."""
     return exact_dedup.find_copies(_documents(spark, root), keep="largest")
