@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimsight.llm import (exact_dedup, license_scan, packing, piece_encoding, quality_rules,
+from claimsight.llm import (exact_dedup, license_scan, ngram_join, packing, piece_encoding, quality_rules,
                             token_counts, warc)
 from claimsight.session import checkpoint_dir
 
@@ -64,6 +64,11 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "intact")
 
 
+def near_copies(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents linked by at least 85% common four-word shingles."""
+    return ngram_join.link_components(_documents(spark, root), n=4, percent=85)
+
+
 def exact_copies(spark: SparkSession, root: str) -> DataFrame:
     """Groups of equal texts; the row with the largest id stays."""
     return exact_dedup.find_copies(_documents(spark, root), keep="largest")
