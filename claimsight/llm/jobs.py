@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimsight.llm import (exact_dedup, license_scan, ngram_join, packing, piece_encoding, quality_rules,
-                            token_counts, warc)
+                            repeats, token_counts, warc)
 from claimsight.session import checkpoint_dir
 
 
@@ -69,6 +69,13 @@ def near_copies(spark: SparkSession, root: str) -> DataFrame:
     return ngram_join.link_components(_documents(spark, root), n=4, percent=85)
 
 
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of each document without any passage of 200 bytes that stands twice."""
+    kept = F.coalesce(F.sha2("kept_text", 256), F.col("text_sha256"))
+    return repeats.find_repeats(_documents(spark, root), keep="none").select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", kept.alias("kept_sha256"))
+
+
 def exact_copies(spark: SparkSession, root: str) -> DataFrame:
     """Groups of equal texts; the row with the largest id stays."""
     return exact_dedup.find_copies(_documents(spark, root), keep="largest")
