@@ -205,7 +205,7 @@ def _repeated_spans(pieces: DataFrame, length: int, keep_first: bool) -> DataFra
         "text_key", "start", (F.col("start") + length).alias("end")))
 
 
-def _edited(key: bytes, text: bytes, spans: list[dict]) -> tuple:
+def _edited(key: bytes, text: bytes, spans: list[dict], whole_characters: bool) -> tuple:
     kept, at, removed, count = [], 0, 0, 0
     for span in sorted(spans, key=lambda s: s["start"]):
         if not count or span["start"] > at:
@@ -214,17 +214,19 @@ def _edited(key: bytes, text: bytes, spans: list[dict]) -> tuple:
             at = span["start"]
         removed += max(0, span["end"] - at)
         at = max(at, span["end"])
-    return key, removed, count, b"".join([*kept, text[at:]])
+    left = b"".join([*kept, text[at:]])
+    return key, removed, count, left.decode("utf-8", "ignore").encode() if whole_characters else left
 
 
 def find_repeats(docs: DataFrame, length: int = 200, keep: str = "first",
-                 frequent: int = FREQUENT) -> DataFrame:
+                 whole_characters: bool = False, frequent: int = FREQUENT) -> DataFrame:
     """One row per input row: ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` (removed
     stretches), ``text_sha256`` and ``kept_text``, the UTF-8 bytes that stay, which is null
     where the whole text stays.
 
     With ``keep`` "first", the passage at the smallest id and position stays; with "none",
-    all its places go. Lengths are judged on the input, and overlapping matches count.
+    all its places go. ``whole_characters`` also drops what is left of characters that the
+    edge of a passage cuts. Lengths are judged on the input, and overlapping matches count.
     Null texts are empty. Rows that share id and text share the outcome; null ids come
     first. Other columns are ignored.
     """
@@ -258,7 +260,7 @@ def find_repeats(docs: DataFrame, length: int = 200, keep: str = "first",
             for key, first_id, text, hits in rows(batches) for h in hits), PIECES)
 
     def edit(batches):
-        yield from to_batches((_edited(*row) for row in rows(batches)), EDITED, 256)
+        yield from to_batches((_edited(*row, whole_characters) for row in rows(batches)), EDITED, 256)
     pieces = touched.mapInArrow(cut, "text_key binary, first_id long, run_key long, start long, "
                                 "windows long, frequent boolean, bytes binary")
     spans = _repeated_spans(pieces, length, keep_first).groupBy("text_key").agg(
@@ -276,3 +278,19 @@ def find_repeats(docs: DataFrame, length: int = 200, keep: str = "first",
         gone(F.col("n_bytes"), F.coalesce("n_removed", F.lit(0))).alias("n_removed"),
         gone(F.lit(1), F.coalesce("n_spans", F.lit(0))).cast("long").alias("n_spans"),
         gone(F.lit("").cast("binary"), F.col("kept_text")).alias("kept_text"))
+
+
+def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
+    """The input's rows and columns, each text without passages that stand earlier.
+
+    Characters cut by the edge of a passage go too. Rows that share an id and differ in
+    text are told apart by their texts.
+    """
+    edited = find_repeats(docs, length, "first", whole_characters=True).filter("n_removed > 0").groupBy(
+        "doc_id", "text_sha256").agg(F.first("kept_text").alias("kept_text"))
+    same = F.col("d.doc_id").eqNullSafe(F.col("e.doc_id")) & (
+        F.sha2(F.coalesce("d.text", F.lit("")), 256) == F.col("e.text_sha256"))
+    text = F.when(F.col("e.text_sha256").isNull(), F.col("d.text")).otherwise(
+        F.col("e.kept_text").cast("string")).alias("text")
+    return docs.alias("d").join(edited.alias("e"), same, "left").select(
+        *(text if c == "text" else F.col(f"d.`{c}`") for c in docs.columns))
