@@ -124,18 +124,58 @@ def suffix_ranks(data: np.ndarray, depth: int) -> np.ndarray:
     return ranks
 
 
+def window_hashes(data: np.ndarray, length: int) -> np.ndarray:
+    """A 64-bit hash of the ``length`` bytes from each position."""
+    hashes, known = _loads(data, "<u8"), 8
+    for factor in numbers(64, seed=7) | np.uint64(1):
+        if known == length:
+            return hashes
+        step = min(known, length - known)
+        hashes = hashes[:-step] * factor + hashes[step:]
+        hashes ^= hashes >> np.uint64(29)
+        known += step
+
+
+def _twice(values: np.ndarray) -> np.ndarray:
+    """Marks the values that occur more than once."""
+    ordered = np.sort(values)
+    repeated = np.unique(ordered[1:][ordered[1:] == ordered[:-1]])
+    if not len(repeated):
+        return np.zeros(len(values), bool)
+    return repeated[np.minimum(np.searchsorted(repeated, values), len(repeated) - 1)] == values
+
+
 def matches(pieces: list[bytes], windows: list[int], length: int) -> tuple[np.ndarray, ...]:
-    """For all windows of all pieces in a row: whether one before, and one after, is equal."""
-    starts = np.cumsum([0, *map(len, pieces[:-1])])
+    """For all windows of all pieces in a row: whether one before, and one after, is equal.
+
+    Hashes first narrow the pieces to stretches whose windows may repeat. The suffixes of
+    the distinct stretches are then sorted, and each window takes its suffix's rank.
+    """
+    data = b"".join(pieces)
     counts = np.array(windows)
     firsts = np.cumsum(counts) - counts
-    suffixes = np.repeat(starts - firsts, counts) + np.arange(counts.sum())
-    ranks = suffix_ranks(np.frombuffer(b"".join(pieces), np.uint8), length)[suffixes]
+    places = np.repeat(np.cumsum([0, *map(len, pieces[:-1])]) - firsts, counts) + np.arange(counts.sum())
+    earlier, later = np.zeros(len(places), bool), np.zeros(len(places), bool)
+    candidates = np.flatnonzero(_twice(window_hashes(np.frombuffer(data, np.uint8), length)[places]))
+    if not len(candidates):
+        return earlier, later
+    at = places[candidates]
+    new = np.flatnonzero(np.diff(at, prepend=-2) != 1)
+    sizes = np.diff(new, append=len(at))
+    stretches: dict[bytes, int] = {}
+    end, begins = 0, []
+    for start, size in zip(at[new].tolist(), sizes.tolist(), strict=True):
+        stretch = data[start:start + size + length - 1]
+        if (known := stretches.get(stretch)) is None:
+            known = stretches[stretch] = end
+            end += len(stretch)
+        begins.append(known)
+    suffixes = np.repeat(np.array(begins) - new, sizes) + np.arange(len(at))
+    ranks = suffix_ranks(np.frombuffer(b"".join(stretches), np.uint8), length)[suffixes]
     order = np.argsort(ranks, kind="stable")
     same = ranks[order[1:]] == ranks[order[:-1]]
-    earlier, later = np.zeros(len(order), bool), np.zeros(len(order), bool)
-    earlier[order[1:]] = same
-    later[order[:-1]] = same
+    earlier[candidates[order[1:]]] = same
+    later[candidates[order[:-1]]] = same
     return earlier, later
 
 
@@ -180,7 +220,8 @@ def _window_rows(records, length: int):
                 yield h, w, first_id, key, i
 
 
-def _repeated_spans(pieces: DataFrame, length: int, keep_first: bool) -> DataFrame:
+def _repeated_spans(pieces: DataFrame, any_frequent: bool, length: int,
+                    keep_first: bool) -> DataFrame:
     def sort_suffixes(batches):
         yield from to_batches(_spans(rows(batches), length, keep_first), SPANS)
 
@@ -190,10 +231,9 @@ def _repeated_spans(pieces: DataFrame, length: int, keep_first: bool) -> DataFra
     sorted_spans = pieces.filter("not frequent").repartition("run_key").sortWithinPartitions(
         "run_key", "first_id", "text_key", "start").mapInArrow(
         sort_suffixes, "text_key binary, start long, end long")
-    frequent = pieces.filter("frequent")
-    if frequent.isEmpty():
+    if not any_frequent:
         return sorted_spans
-    windows = materialize(frequent.mapInArrow(
+    windows = materialize(pieces.filter("frequent").mapInArrow(
         single_windows, "high long, low long, first_id long, text_key binary, start long"), "windows")
     place = F.struct("first_id", "text_key", "start")
     equal = windows.groupBy("high", "low").agg(
@@ -263,7 +303,8 @@ def find_repeats(docs: DataFrame, length: int = 200, keep: str = "first",
         yield from to_batches((_edited(*row, whole_characters) for row in rows(batches)), EDITED, 256)
     pieces = touched.mapInArrow(cut, "text_key binary, first_id long, run_key long, start long, "
                                 "windows long, frequent boolean, bytes binary")
-    spans = _repeated_spans(pieces, length, keep_first).groupBy("text_key").agg(
+    any_frequent = not touched.filter(F.exists("hits", lambda h: h.frequent)).isEmpty()
+    spans = _repeated_spans(pieces, any_frequent, length, keep_first).groupBy("text_key").agg(
         F.collect_list(F.struct("start", "end")).alias("spans"))
     edited = touched.select("text_key", "text").join(spans, "text_key").mapInArrow(
         edit, "text_key binary, n_removed long, n_spans long, kept_text binary")
