@@ -10,9 +10,10 @@ goes through the tokenizers library itself; the ids are the same either way.
 from __future__ import annotations
 
 import json
+import re
 import unicodedata
+from array import array
 
-import numpy as np
 import regex
 import tiktoken
 from tokenizers import Tokenizer
@@ -21,7 +22,9 @@ from claimsight.llm.batches import WordCache
 
 WORD_END = "</w>"
 PARTS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
-LATIN = regex.compile(r"[!-~¡-ɏ]+")
+FIND_PARTS = regex.compile(PARTS).findall
+ASCII = re.compile(rb"[!-~]+")
+LATIN = re.compile(r"[!-~¡-ɏ]+")
 
 
 def byte_symbols() -> dict[str, int]:
@@ -32,7 +35,7 @@ def byte_symbols() -> dict[str, int]:
 
 
 class WordEncoder:
-    """Texts to ids, as little-endian unsigned 32-bit integers.
+    """Texts to ids, as unsigned 32-bit integers in the machine's (little-endian) order.
 
     ``tokenizer_json`` is the content of a tokenizers file.
     """
@@ -42,7 +45,7 @@ class WordEncoder:
         spec = json.loads(tokenizer_json)
         self.special = [t["content"].encode().lower() for t in spec["added_tokens"]]
         self.merger = self._merger(spec)
-        self.cache = WordCache(self._word)
+        self.cache = WordCache(self._word, limit=1_000_000)
 
     @staticmethod
     def _merger(spec: dict) -> tiktoken.Encoding | None:
@@ -64,17 +67,22 @@ class WordEncoder:
                                  special_tokens={})
 
     def _word(self, word: bytes) -> bytes:
-        text = word.decode("utf-8", "replace")
-        if self.merger and LATIN.fullmatch(text) and unicodedata.is_normalized("NFC", text):
+        if self.merger is None:
+            return self._exact(word.decode("utf-8", "replace"))
+        if ASCII.fullmatch(word):  # in lower case already
+            text = word.decode()
+            parts = [text] if text.isalpha() else FIND_PARTS(text)
+        else:
+            text = word.decode("utf-8", "replace")
             lower = text.lower()
-            if LATIN.fullmatch(lower):
-                ids = self.merger.encode_ordinary("\0".join(regex.findall(PARTS, lower)) + "\0")
-                return np.asarray(ids, "<u4").tobytes()
-        return self._exact(text)
+            if not (LATIN.fullmatch(text) and LATIN.fullmatch(lower)
+                    and unicodedata.is_normalized("NFC", text)):
+                return self._exact(text)
+            parts = [lower] if lower.isalpha() else FIND_PARTS(lower)
+        return array("I", self.merger.encode_ordinary("\0".join(parts) + "\0")).tobytes()
 
     def _exact(self, text: str) -> bytes:
-        return np.asarray(self.tokenizer.encode(text, add_special_tokens=False).ids,
-                          "<u4").tobytes()
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
     def encode(self, text: bytes) -> bytes:
         lower = text.lower()
