@@ -12,8 +12,11 @@ independently and remembered by the worker.
 
 from __future__ import annotations
 
+import heapq
 import math
 import re
+from array import array
+from collections.abc import Iterable
 from functools import lru_cache
 from pathlib import Path
 
@@ -62,38 +65,42 @@ class PieceEncoder:
             self.texts[i] = bytes([byte])
         whole = any(" " in p.lstrip(" ") or ("\n" in p and p != "\n") for p in pieces.values())
         self.words = re.compile(rb".+" if whole else rb" *[^ \n]+|\n| +", re.DOTALL)
-        self.cache = WordCache(self._word)
+        self.cache = WordCache(self._word, limit=1_000_000)
 
     def _word(self, word: bytes) -> bytes:
         text = word.decode("utf-8", "replace")
         best = [0.0] + [-math.inf] * len(text)
         last: list[tuple[int, int]] = [(0, 0)] * (len(text) + 1)  # where it starts, its id
-        matches = self.automaton.iter(text)
-        match = next(matches, None)
-        for end, character in enumerate(text):
-            if character not in self.characters:
-                best[end + 1] = best[end] + self.unknown_score
-                last[end + 1] = (end, -1)
-            while match and match[0] == end:
-                length, score, piece = match[1]
-                start = end + 1 - length
-                if best[start] + score > best[end + 1]:
-                    best[end + 1] = best[start] + score
-                    last[end + 1] = (start, piece)
-                match = next(matches, None)
+        unknown = []
+        if not self.characters.issuperset(text):
+            unknown = [i for i, c in enumerate(text) if c not in self.characters]
+        for end, (length, score, piece) in self._matches(text, unknown):
+            start = end + 1 - length
+            total = best[start] + score
+            if total > best[end + 1]:
+                best[end + 1] = total
+                last[end + 1] = (start, piece)
         found: list[int] = []
         at = len(text)
         while at:
             start, piece = last[at]
             found += [piece] if piece >= 0 else self._spelled(text[start:at])
             at = start
-        return np.asarray(found[::-1], "<i4").tobytes()
+        return array("i", found[::-1]).tobytes()
+
+    def _matches(self, text: str, unknown: list[int]) -> Iterable[tuple]:
+        """The automaton's reports with those characters added that no piece spells."""
+        found = self.automaton.iter(text)
+        if not unknown:
+            return found
+        return heapq.merge(((i, (1, self.unknown_score, -1)) for i in unknown), found,
+                           key=lambda match: match[0])
 
     def _spelled(self, character: str) -> list[int]:
         return [self.bytes_ids.get(b, self.unknown_id) for b in reversed(character.encode())]
 
     def encode(self, text: bytes) -> bytes:
-        """Piece ids as little-endian 32-bit integers; a space is put before the text."""
+        """Piece ids as 32-bit integers in the machine's (little-endian) order; a space is put before the text."""
         return b"".join([self.cache[w] for w in self.words.findall(b" " + text)]) if text else b""
 
     def decode(self, ids: list[int]) -> bytes:
