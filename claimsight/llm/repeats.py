@@ -111,7 +111,7 @@ def suffix_ranks(data: np.ndarray, depth: int) -> np.ndarray:
 
     Ranks of 8 bytes are doubled up to the depth, with an overlap at the last step.
     """
-    padded = np.concatenate([data, np.zeros(8, np.uint8)])
+    padded = np.concatenate([data, np.zeros(7, np.uint8)])
     ranks = np.unique(_loads(padded, ">u8").astype(np.uint64), return_inverse=True)[1]
     known = 8
     while known < depth:
