@@ -23,7 +23,6 @@ def test_copies_ignore_ascii_case_only(spark):
     found = {r.doc_id: r for r in exact_dedup.find_copies(docs, keep="largest").collect()}
     assert {i: r.keep_id for i, r in found.items()} == {1: 2, 2: 2, 3: 3, 4: 5, 5: 5}
     assert found[1].text_sha256 == hashlib.sha256("abc É".encode()).hexdigest()
-    assert [i for i, r in found.items() if r.kept] == [2, 3, 5] or {
     assert {i for i, r in found.items() if r.kept} == {2, 3, 5}
 
 
