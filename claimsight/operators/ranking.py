@@ -26,7 +26,6 @@ from claimsight.functions.hashing import hash_bucket
 DEFAULT_HASH_BITS = 12          # 4,096 buckets
 DEFAULT_VALUE_BUCKETS = 1024
 SKETCH_ACCURACY = 10000         # rank error of the sketch is at most n / 10,000
-SMALL_GROUP = 10000             # exact ranking of every value below this group size
 
 
 def _with_offsets(df: DataFrame, bucket: str, order: Sequence[Column],
@@ -82,7 +81,7 @@ def prefix_by_value(df: DataFrame, value_col: str, weight_cols: Sequence[str],
     Bucket edges come from one approximate-quantile pass; only the edges (at most
     ``buckets`` numbers) reach the driver. The value column must be non-null.
     """
-    edges = _value_edges(df, value_col, buckets)
+    edges = _value_edges(df, value_col, buckets) or [0.0]
     splits = [float("-inf")] + edges + [float("inf")]
     bucketizer = Bucketizer(splits=splits, inputCol="_v", outputCol="_vb",
                             handleInvalid="keep")
@@ -105,13 +104,13 @@ def exact_quantile(df: DataFrame, value_col: str, q: float, groups: Sequence[str
 
     With n non-null values sorted ascending and h = q (n - 1), the result is
     x[floor h] + (h - floor h)(x[floor h + 1] - x[floor h]). Groups with no values are
-    absent. One row per group: group columns, ``count_out`` and ``out``.
+    absent; without group columns there is always one row, null when there are no values.
+    One row per group: group columns, ``count_out`` and ``out``.
 
     A sketch pass bounds a band [lo, hi] around rank h (its rank error is at most
-    n / 10,000; the band adds a margin of 0.14% of n, at least 14 ranks once a group has
-    10,000 values). Values below the band are only counted, values inside it are counted
-    per distinct value, and just that small table is ranked. Smaller groups rank all of
-    their values. If the band ever missed the rank the query fails rather than answer
+    n / 10,000; the band adds a margin of 0.14% of n). Values inside the band are counted
+    per distinct value, and just that small table is ranked. Of the values on either side
+    only their number and the one nearest to the band are kept. If the band ever missed the rank the query fails rather than answer
     wrongly.
     """
     if not 0.0 <= q <= 1.0:
@@ -142,15 +141,13 @@ def exact_quantile(df: DataFrame, value_col: str, q: float, groups: Sequence[str
         one = stats.select(F.struct("_n", "_lo", "_hi").alias("_s")).scalar()
         joined = vals.withColumn("_s", one).select(
             "*", "_s._n", "_s._lo", "_s._hi").drop("_s")
-    # Groups smaller than SMALL_GROUP rank all of their values: there the sketch margin
-    # can be narrower than the two neighbouring ranks that are needed.
-    side = (F.when(F.col("_n") < F.lit(SMALL_GROUP), F.lit(1))
-             .when(F.col("_x") < F.col("_lo"), F.lit(0))
+    side = (F.when(F.col("_x") < F.col("_lo"), F.lit(0))
              .when(F.col("_x") > F.col("_hi"), F.lit(2)).otherwise(F.lit(1)))
     banded = (joined.withColumn("_side", side)
                     .withColumn("_bx", F.when(F.col("_side") == 1, F.col("_x")))
                     .groupBy(*groups, "_n", "_side", "_bx")
-                    .agg(F.count(F.lit(1)).alias("_c")))
+                    .agg(F.count(F.lit(1)).alias("_c"), F.min("_x").alias("_least"),
+                         F.max("_x").alias("_most")))
     w = Window.partitionBy(*groups).orderBy("_side", "_bx").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     ranked = banded.withColumn("_cum", F.sum("_c").over(w))
@@ -160,19 +157,22 @@ def exact_quantile(df: DataFrame, value_col: str, q: float, groups: Sequence[str
     ranked = ranked.withColumn("_before", F.col("_cum") - F.col("_c"))
     hit1 = (F.col("_before") < r1) & (r1 <= F.col("_cum"))
     hit2 = (F.col("_before") < r2) & (r2 <= F.col("_cum"))
+    # Beside the band, only the neighbour next to it has a known value.
+    def value_at(rank: Column) -> Column:
+        return (F.when(F.col("_side") == 1, F.col("_bx"))
+                 .when((F.col("_side") == 0) & (rank == F.col("_cum")), F.col("_most"))
+                 .when((F.col("_side") == 2) & (rank == F.col("_before") + 1), F.col("_least")))
     # Grouped on the window's own partitioning (the group keys), so no further shuffle.
     picked = ranked.groupBy(*groups).agg(
         F.max("_n").alias("_n"),
-        F.max(F.when(hit1, F.col("_bx"))).alias("_x1"),
-        F.max(F.when(hit2, F.col("_bx"))).alias("_x2"),
-        F.max(F.when(hit1 | hit2, F.col("_side"))).alias("_max_side"),
-        F.min(F.when(hit1 | hit2, F.col("_side"))).alias("_min_side"),
+        F.max(F.when(hit1, value_at(r1))).alias("_x1"),
+        F.max(F.when(hit2, value_at(r2))).alias("_x2"),
     )
     frac = h - F.floor(h)
     value = F.col("_x1") + frac * (F.col("_x2") - F.col("_x1"))
-    checked = F.when((F.col("_min_side") == 1) & (F.col("_max_side") == 1), value).otherwise(
+    checked = F.when(F.col("_n").isNull() | value.isNotNull(), value).otherwise(
         F.raise_error(F.lit("exact_quantile: rank fell outside the sketch band")))
-    return picked.select(*groups, F.col("_n").alias(count_out), checked.alias(out))
+    return picked.select(*groups, F.coalesce("_n", F.lit(0)).alias(count_out), checked.alias(out))
 
 
 def sort_by(df: DataFrame, col: str, descending: bool = True,

@@ -15,7 +15,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from claimsight.plans import reports
 from claimsight.plans.cleaning import Cleaning
-from claimsight.session import checkpoint_dir
+from claimsight.session import lasting_dir
 from claimsight.sources.tables import read_parquet, read_records, write_records, write_table
 
 COUNTS_SCHEMA = StructType([StructField("output", StringType(), False),
@@ -25,9 +25,10 @@ REPORT_COUNTS_SCHEMA = StructType([StructField("report", StringType(), False),
 
 
 def default_output_dir(spark: SparkSession, raw_root: str, job: str) -> str:
-    """A folder for a job's outputs under the session's shared checkpoint folder."""
+    """A folder for a job's outputs under the shared checkpoint folder, the same in every
+    application that works on the same raw tables."""
     tag = hashlib.sha1(raw_root.encode()).hexdigest()[:12]
-    return f"{checkpoint_dir(spark).rstrip('/')}/claimsight-{job}-{tag}"
+    return f"{lasting_dir(spark).rstrip('/')}/claimsight-{job}-{tag}"
 
 
 def _counts(spark: SparkSession, pairs: list[tuple[str, DataFrame]], schema) -> DataFrame:

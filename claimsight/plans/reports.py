@@ -124,10 +124,10 @@ def kpi_snapshot(master: DataFrame) -> DataFrame:
 
 
 def top_departments_by_readmit(master: DataFrame, k: int = 3) -> DataFrame:
-    """The k departments with the highest unrounded readmission rate."""
+    """The k departments with the highest unrounded readmission rate; those without one last."""
     agg = _non_null(master, "department").groupBy("department").agg(
         F.avg("readmit_30day").alias("_rate"), F.count("readmit_30day").alias("n_claims"))
-    best = top_k(agg.filter(F.col("_rate").isNotNull()), "_rate", k, True, ["department"])
+    best = top_k(agg, "_rate", k, True, ["department"])
     return best.select(F.col("rank").cast("int"), "department",
                        _r(F.col("_rate") * 100, 2).alias("readmit_rate"), "n_claims")
 
@@ -198,9 +198,8 @@ def denial_by_payer(master: DataFrame) -> DataFrame:
 
 
 def top_departments_by_denial(master: DataFrame, k: int = 3) -> DataFrame:
-    """The k departments with the highest unrounded denial rate."""
-    rates = _denial_by(master, "department").filter(F.col("denial_rate").isNotNull())
-    best = top_k(rates, "denial_rate", k, True, ["department"])
+    """The k departments with the highest unrounded denial rate; those without one last."""
+    best = top_k(_denial_by(master, "department"), "denial_rate", k, True, ["department"])
     return best.select(F.col("rank").cast("int"), "department", "denial_rate_pct")
 
 

@@ -62,8 +62,12 @@ def date_inversion_repairs(spark: SparkSession, root: str) -> DataFrame:
     return C.date_inversion_repairs(C.cleaning_for(spark, root).claims_kept)
 
 
-def unparseable_dates(spark: SparkSession, root: str) -> DataFrame:
-    return C.unparseable_dates(read_raw(spark, root, "patients"), read_raw(spark, root, "claims"))
+def unparseable_dates(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Write the raw date texts that are no real days to a quarantine table, and return it."""
+    out = out_root or jobs.default_output_dir(spark, root, "quarantine")
+    invalid = C.unparseable_dates(read_raw(spark, root, "patients"), read_raw(spark, root, "claims"))
+    invalid.write.mode("overwrite").parquet(f"{out}/unparseable_dates")
+    return spark.read.schema(invalid.schema).parquet(f"{out}/unparseable_dates")
 
 
 def median_imputation_values(spark: SparkSession, root: str) -> DataFrame:
@@ -386,34 +390,41 @@ def readmission_model_run(spark: SparkSession, root: str,
 
 # ---------------------------------------------------------------- streaming landing
 
-def _stream_dirs(spark: SparkSession, root: str) -> tuple[str, str]:
-    out = jobs.default_output_dir(spark, root, "stream")
+FILES_PER_BATCH = 1000
+
+
+def _stream_dirs(spark: SparkSession, root: str, out_root: str | None) -> tuple[str, str]:
+    """Where a stream's tables and its progress are kept, so that a restart continues."""
+    out = out_root or jobs.default_output_dir(spark, root, "stream")
     return out, f"{out}/_checkpoints"
 
 
-def claims_stream_dedup_sink(spark: SparkSession, root: str) -> DataFrame:
+def claims_stream_dedup_sink(spark: SparkSession, root: str,
+                             out_root: str | None = None) -> DataFrame:
     """Stream raw claims into a table that holds each claim's first-arriving record."""
-    out, ckpt = _stream_dirs(spark, root)
+    out, ckpt = _stream_dirs(spark, root, out_root)
     landed = landing.land_claims_first_arrival(spark, landing_glob(root, "claims"),
-                                               f"{out}/claims_landed", ckpt)
+                                               f"{out}/claims_landed", ckpt, FILES_PER_BATCH)
     return landed.select("claim_id", "patient_id", "admission_date", "discharge_date",
                          "charge_amount", "received_at", "load_seq")
 
 
-def claims_stream_monthly_revenue(spark: SparkSession, root: str) -> DataFrame:
+def claims_stream_monthly_revenue(spark: SparkSession, root: str,
+                                  out_root: str | None = None) -> DataFrame:
     """Monthly counts and raw revenue of landed claims, maintained batch by batch."""
-    out, ckpt = _stream_dirs(spark, root)
+    out, ckpt = _stream_dirs(spark, root, out_root)
     landing.land_claims_first_arrival(spark, landing_glob(root, "claims"),
-                                      f"{out}/claims_landed", ckpt)
+                                      f"{out}/claims_landed", ckpt, FILES_PER_BATCH)
     return landing.monthly_claim_totals(spark, f"{out}/claims_landed",
-                                        f"{out}/monthly_revenue", ckpt)
+                                        f"{out}/monthly_revenue", ckpt, FILES_PER_BATCH)
 
 
-def billing_stream_status_totals(spark: SparkSession, root: str) -> DataFrame:
+def billing_stream_status_totals(spark: SparkSession, root: str,
+                                 out_root: str | None = None) -> DataFrame:
     """Row counts and write-offs per billing status, maintained as billing records land."""
-    out, ckpt = _stream_dirs(spark, root)
+    out, ckpt = _stream_dirs(spark, root, out_root)
     return landing.billing_status_totals(spark, landing_glob(root, "billing"),
-                                         f"{out}/billing_status", ckpt)
+                                         f"{out}/billing_status", ckpt, FILES_PER_BATCH)
 
 
 # ---------------------------------------------------------------- dashboard data

@@ -63,6 +63,15 @@ def checkpoint_dir(spark: SparkSession) -> str:
         "(or call SparkContext.setCheckpointDir) before running this job.")
 
 
+def lasting_dir(spark: SparkSession) -> str:
+    """The shared folder for results that later applications continue from.
+
+    Spark keeps the checkpoints of each application in a subfolder of its own; this is the
+    folder above them, which ``spark.checkpoint.dir`` names.
+    """
+    return spark.conf.get("spark.checkpoint.dir", None) or checkpoint_dir(spark)
+
+
 def materialize(df, name: str = "stage"):
     """Cut a long lineage by writing the rows as a Parquet table in the shared checkpoint
     folder and reading them back.

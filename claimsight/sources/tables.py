@@ -15,13 +15,18 @@ from pyspark.sql.types import StructType
 from claimsight.sources.schemas import MASTER_COLUMNS, MASTER_SCHEMA, RAW_SCHEMAS
 
 
+def path_exists(path: str) -> bool:
+    """Whether a path exists in the store it names, which Spark's own file systems reach."""
+    spark = SparkSession.active()
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
+
+
 def table_path(root: str, name: str) -> str:
     """Location of a table under a folder: ``<root>/<name>.parquet`` when that exists,
     else ``<root>/<name>`` (a folder of part files)."""
     single = os.path.join(root, f"{name}.parquet")
-    if root.startswith(("file:", "hdfs:", "s3a:", "gs:", "abfss:")) or os.path.exists(single):
-        return single
-    return os.path.join(root, name)
+    return single if path_exists(single) else os.path.join(root, name)
 
 
 def landing_glob(root: str, name: str) -> str:
@@ -29,7 +34,7 @@ def landing_glob(root: str, name: str) -> str:
     exists, else every ``<root>/<name>*.parquet`` file (the table file and any later
     deliveries written next to it)."""
     folder = os.path.join(root, name)
-    if os.path.isdir(folder):
+    if path_exists(folder):
         return folder
     return os.path.join(root, f"{name}*.parquet")
 

@@ -119,3 +119,17 @@ def test_registered_landing_picks_up_later_deliveries(spark, sf0001, scratch_dir
     everything = spark.read.parquet(os.path.join(sf0001, "claims.parquet"))
     expected = keep_first(everything, ["claim_id"], ["load_seq"]).select(*landed.columns)
     assert sorted(landed.collect()) == sorted(expected.collect())
+
+
+def test_landing_resumes_after_a_lost_commit(spark, scratch_dir):
+    """A batch that ran but was not recorded runs again and lands nothing twice."""
+    src, sink, ckpt = (os.path.join(scratch_dir, d) for d in ("src", "sink", "ck"))
+    os.makedirs(src)
+    _write(src, "claims-0.parquet", BATCHES[0])
+    landing.land_claims_first_arrival(spark, src, sink, ckpt)
+    commits = os.path.join(ckpt, "first-arrival-batches", "commits")
+    for name in os.listdir(commits):
+        os.remove(os.path.join(commits, name))
+    _write(src, "claims-1.parquet", BATCHES[1])
+    landed = landing.land_claims_first_arrival(spark, src, sink, ckpt)
+    assert sorted(r["load_seq"] for r in landed.collect()) == [1, 3, 4]
