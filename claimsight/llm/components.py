@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimsight.session import materialize
+from claimsight.llm.scratch import Save
 
 
 def _star(edges: DataFrame, larger: bool) -> DataFrame:
@@ -23,22 +23,22 @@ def _star(edges: DataFrame, larger: bool) -> DataFrame:
     return moved.filter("high <> low").distinct()
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, save: Save) -> DataFrame:
     """``node`` and ``component``, its smallest reachable node, for every node with an edge.
 
     ``edges`` has two long columns; direction, repeats and loops don't matter. Alternating
     large and small stars shrink every component to a star around its smallest node in a
-    number of steps that grows with the logarithm of its size. Each step is a table in the
-    checkpoint folder, so a lost executor repeats one step at most.
+    number of steps that grows with the logarithm of its size. ``save`` keeps each step as a
+    table, so a lost executor repeats one step at most.
     """
     a, b = (F.col(c) for c in edges.columns)
-    links = materialize(edges.select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low"))
+    links = save(edges.select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low"))
                         .filter("high <> low").distinct(), "links")
     summary = lambda df: df.agg(F.count(F.lit(1)), F.sum(F.xxhash64("high", "low").cast(
         "decimal(38,0)"))).first()
     before, now = None, summary(links)
     while now != before:
-        links = materialize(_star(_star(links, larger=True), larger=False), "links")
+        links = save(_star(_star(links, larger=True), larger=False), "links")
         before, now = now, summary(links)
     return links.select(F.col("high").alias("node"), F.col("low").alias("component")).unionByName(
         links.select(F.col("low").alias("node"), F.col("low").alias("component")).distinct())

@@ -13,6 +13,7 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from claimsight.llm.scratch import Save, scratch_tables
 from claimsight.session import materialize
 
 
@@ -39,9 +40,14 @@ def find_copies(docs: DataFrame, keep: str = "smallest", hash_of=content_hash) -
     Other columns are ignored. An empty table gives an empty result.
     """
     choose = {"smallest": F.min, "largest": F.max}[keep]
+    with scratch_tables(docs.sparkSession) as save:
+        return materialize(_copies(docs, choose, hash_of, save), "text-copies")
+
+
+def _copies(docs: DataFrame, choose, hash_of, save: Save) -> DataFrame:
     texts = docs.select("doc_id", normalized_text(F.col("text")).alias("norm"))
     hashed = texts.withColumn("key", hash_of(F.col("norm")))
-    slim = materialize(hashed.select("doc_id", "key", F.sha2("norm", 256).alias("text_sha256")),
+    slim = save(hashed.select("doc_id", "key", F.sha2("norm", 256).alias("text_sha256")),
                        "text-hashes")
     size, keep_id = F.count(F.lit(1)).alias("group_size"), choose("doc_id").alias("keep_id")
     groups = slim.groupBy("key").agg(size, keep_id)
@@ -49,7 +55,7 @@ def find_copies(docs: DataFrame, keep: str = "smallest", hash_of=content_hash) -
     repeated = groups.filter("group_size > 1").select("key")
     by_bytes = hashed.join(repeated, "key", "left_semi").groupBy("key", "norm").agg(size, keep_id)
     several = by_bytes.groupBy("key").agg(F.count(F.lit(1)).alias("texts")).filter("texts > 1")
-    collided = materialize(several.select("key"), "hash-collisions")
+    collided = save(several.select("key"), "hash-collisions")
 
     columns = ["doc_id", "keep_id", "group_size",
                F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256"]

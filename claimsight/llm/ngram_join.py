@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from claimsight.llm.batches import id_and_text, rows, to_batches
 from claimsight.llm.components import connected_components
+from claimsight.llm.scratch import Save, scratch_tables
 from claimsight.llm.word_hashes import Words, in_parts, mix
 from claimsight.session import materialize
 
@@ -115,12 +116,12 @@ def _overlap(a: str, b: str, percent: int) -> Column:
     return F.expr(f"({percent} * ({a} + {b}) + {99 + percent}) div {100 + percent}")
 
 
-def _verified(pairs: DataFrame, docs: DataFrame, n: int, percent: int) -> DataFrame:
+def _verified(pairs: DataFrame, docs: DataFrame, n: int, percent: int, save: Save) -> DataFrame:
     """The pairs of ids in ``x`` and ``y`` whose full sets link."""
-    pairs = materialize(pairs.select("x", "y").distinct(), "candidates")
+    pairs = save(pairs.select("x", "y").distinct(), "candidates")
     ids = pairs.select(F.explode(F.array("x", "y")).alias("doc_id")).distinct()
     arrow = pa.schema([("id", pa.int64()), ("shingles", pa.list_(pa.int64()))])
-    sets = materialize(_shingles(docs.join(ids, "doc_id", "left_semi"), n,
+    sets = save(_shingles(docs.join(ids, "doc_id", "left_semi"), n,
                                  lambda i, s: (i, s.view(np.int64)),
                                  "id long, shingles array<long>", arrow), "shingle-sets")
     of = lambda side: sets.select(F.col("id").alias(side), F.col("shingles").alias(f"{side}_set"))
@@ -129,7 +130,7 @@ def _verified(pairs: DataFrame, docs: DataFrame, n: int, percent: int) -> DataFr
         100 * shared >= percent * (F.size("x_set") + F.size("y_set") - shared)).select("x", "y")
 
 
-def _blocks(nodes: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
+def _blocks(nodes: DataFrame, percent: int, save: Save) -> tuple[DataFrame, DataFrame]:
     """Prefix entries that two nodes or more share, as each pair's larger and smaller set.
 
     Both have a row per shingle and class of sizes. The smaller set stands in its own
@@ -139,7 +140,7 @@ def _blocks(nodes: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
     entries = nodes.select("node", F.posexplode("prefix").alias("position", "shingle"))
     shared = entries.groupBy("shingle").agg(
         F.min("node").alias("least"), F.max("node").alias("most")).filter("least <> most")
-    held = materialize(entries.join(shared.select("shingle"), "shingle", "left_semi").join(
+    held = save(entries.join(shared.select("shingle"), "shingle", "left_semi").join(
         nodes.select("node", "size", "demand"), "node"), "shared-entries")
     class_of = lambda size: F.floor(F.log(size) / F.lit(np.log(CLASS_STEP))).cast("long")
     room = lambda partner: (F.col("size") - _overlap("size", partner, percent)
@@ -167,28 +168,32 @@ def link_components(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
     a row without an id, whose component is null. Rows that share an id count as one
     document with several texts. Other columns are ignored.
     """
-    texts = id_and_text(docs)
+    with scratch_tables(docs.sparkSession) as save:
+        return materialize(_components(id_and_text(docs), n, percent, save), "link-components")
+
+
+def _components(texts: DataFrame, n: int, percent: int, save: Save) -> DataFrame:
     counts = bucket_counts(texts, n)
     usual = float(np.median(counts))
-    signatures = materialize(_shingles(
+    signatures = save(_shingles(
         texts, n, lambda i, s: signature(i, s, counts, usual, percent),
         "doc_id long, size long, key_high long, key_low long, demand long, "
         "parity array<long>, prefix array<long>", SIGNATURE), "signatures")
     linkable = signatures.filter("size > 0 and doc_id is not null")
     key = ["key_high", "key_low"]
-    nodes = materialize(linkable.groupBy(*key).agg(
+    nodes = save(linkable.groupBy(*key).agg(
         F.min("doc_id").alias("node"), *(F.first(c).alias(c) for c in
                                          ("size", "demand", "parity", "prefix"))), "sets")
 
-    larger, smaller = _blocks(nodes, percent)
+    larger, smaller = _blocks(nodes, percent, save)
     block = ["shingle", "class"]
     front = smaller.groupBy(*block).agg(F.min_by("node", "position").alias("y"))
     near = larger.join(front, block).filter("node <> y").select(F.col("node").alias("x"), "y")
-    links = _verified(near, texts, n, percent)
-    links = materialize(links, "near-links")
-    groups = connected_components(links)
+    links = _verified(near, texts, n, percent, save)
+    links = save(links, "near-links")
+    groups = connected_components(links, save)
 
-    grouped = materialize(nodes.select("node", "parity").join(groups, "node", "left").select(
+    grouped = save(nodes.select("node", "parity").join(groups, "node", "left").select(
         "node", "parity", F.coalesce("component", "node").alias("group")), "grouped")
     larger, smaller = (side.join(grouped, "node") for side in (larger, smaller))
     mixed = larger.select(*block, "group").unionByName(smaller.select(*block, "group")).groupBy(
@@ -208,8 +213,8 @@ def link_components(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
         & (differ <= F.col("x_size") + F.col("y_size") - 2 * overlap))
     enough = candidates.groupBy(F.col("x_node").alias("x"), F.col("y_node").alias("y")).agg(
         F.count(F.lit(1)).alias("shared"), F.max(demand).alias("demand")).filter("shared >= demand")
-    further = _verified(enough, texts, n, percent)
-    components = connected_components(links.unionByName(further))
+    further = _verified(enough, texts, n, percent, save)
+    components = connected_components(links.unionByName(further), save)
 
     found = linkable.select("doc_id", "size", *key).join(nodes.select(*key, "node"), key).join(
         components, "node", "left").select(

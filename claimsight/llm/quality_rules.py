@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimsight.llm.batches import rows, to_batches
+from claimsight.llm.scratch import Save, scratch_tables
 from claimsight.llm.word_hashes import SPACES, Words, in_parts
 from claimsight.session import materialize
 
@@ -129,7 +130,7 @@ def choose_cutoff(good: np.ndarray, poor: np.ndarray, risk: float, level: float,
     return chosen
 
 
-def learn_cutoffs(measured: DataFrame, labels: DataFrame,
+def learn_cutoffs(measured: DataFrame, labels: DataFrame, save: Save,
                   false_rejection: float = 0.05, confidence: float = 0.95,
                   good_worth: float = 5.0) -> DataFrame:
     """One row per stratum with a cutoff for each rule; null where a rule rejects nothing.
@@ -143,7 +144,7 @@ def learn_cutoffs(measured: DataFrame, labels: DataFrame,
         "quality is not null")
     share = lambda name: F.least(F.ceil(F.coalesce(rule_value(name), F.lit(0.0)) * LEVELS),
                                  F.lit(LEVELS + 1)).cast("int")
-    counts = materialize(
+    counts = save(
         measured.filter(~base_failed()).join(held, "doc_id").select(
             "stratum", "quality",
             F.explode(F.array(*(F.struct(F.lit(r).alias("rule"), share(r).alias("level"))
@@ -173,8 +174,13 @@ def judge(docs: DataFrame, labels: DataFrame, stratum: str = "lang", **promise)
     each by its own text. Without labels only the base rules reject. Other columns of
     either table are ignored. ``promise`` is passed on to :func:`learn_cutoffs`.
     """
-    counted = materialize(measure(docs, stratum), "quality-counts")
-    cutoffs = materialize(learn_cutoffs(counted, labels, **promise), "quality-cutoffs")
+    with scratch_tables(docs.sparkSession) as save:
+        return materialize(_judged(measure(docs, stratum), labels, save, **promise), "judged")
+
+
+def _judged(measured: DataFrame, labels: DataFrame, save: Save, **promise) -> DataFrame:
+    counted = save(measured, "quality-counts")
+    cutoffs = save(learn_cutoffs(counted, labels, save, **promise), "quality-cutoffs")
     passes = F.lit(True)
     for rule in RULES:
         passes &= F.coalesce(rule_value(rule) <= F.col(rule), F.lit(True))

@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimsight.llm.batches import rows, to_batches
+from claimsight.llm.scratch import Save, scratch_tables
 from claimsight.llm.word_hashes import in_parts, mix, numbers
 from claimsight.session import materialize
 
@@ -220,8 +221,8 @@ def _window_rows(records, length: int):
                 yield h, w, first_id, key, i
 
 
-def _repeated_spans(pieces: DataFrame, any_frequent: bool, length: int,
-                    keep_first: bool) -> DataFrame:
+def _repeated_spans(pieces: DataFrame, any_frequent: bool, length: int, keep_first: bool,
+                    save: Save) -> DataFrame:
     def sort_suffixes(batches):
         yield from to_batches(_spans(rows(batches), length, keep_first), SPANS)
 
@@ -233,7 +234,7 @@ def _repeated_spans(pieces: DataFrame, any_frequent: bool, length: int,
         sort_suffixes, "text_key binary, start long, end long")
     if not any_frequent:
         return sorted_spans
-    windows = materialize(pieces.filter("frequent").mapInArrow(
+    windows = save(pieces.filter("frequent").mapInArrow(
         single_windows, "high long, low long, first_id long, text_key binary, start long"), "windows")
     place = F.struct("first_id", "text_key", "start")
     equal = windows.groupBy("high", "low").agg(
@@ -271,15 +272,22 @@ def find_repeats(docs: DataFrame, length: int = 200, keep: str = "first",
     first. Other columns are ignored.
     """
     keep_first = {"first": True, "none": False}[keep]
+    with scratch_tables(docs.sparkSession) as save:
+        return materialize(_repeats(docs, length, keep_first, whole_characters, frequent, save),
+                           "repeats")
+
+
+def _repeats(docs: DataFrame, length: int, keep_first: bool, whole_characters: bool,
+             frequent: int, save: Save) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"),
                        F.unhex(F.md5(text)).alias("text_key"))
-    slim = materialize(docs.select("doc_id", "text_key", F.octet_length("text").cast("long").alias(
+    slim = save(docs.select("doc_id", "text_key", F.octet_length("text").cast("long").alias(
         "n_bytes"), F.sha2("text", 256).alias("text_sha256")), "texts")
 
     def all_runs(batches):
         yield from to_batches(_text_runs(rows(batches), length), RUNS, 1024)
-    found = materialize(docs.select("text_key", F.col("text").cast("binary")).mapInArrow(
+    found = save(docs.select("text_key", F.col("text").cast("binary")).mapInArrow(
         all_runs, "text_key binary, runs array<struct<run_key:long, start:long, windows:long>>"), "runs")
     single = found.select("text_key", F.inline("runs"))
     # Copies of a text give equal places, so they don't make a key repeated.
@@ -290,7 +298,7 @@ def find_repeats(docs: DataFrame, length: int = 200, keep: str = "first",
     hits = single.join(repeated, "run_key").groupBy("text_key").agg(
         F.collect_set(F.struct("run_key", "start", "windows", "frequent")).alias("hits"))
     texts = docs.groupBy("text_key").agg(F.min("doc_id").alias("first_id"), F.first("text").alias("text"))
-    touched = materialize(texts.join(hits, "text_key").select(
+    touched = save(texts.join(hits, "text_key").select(
         "text_key", "first_id", F.col("text").cast("binary"), "hits"), "repeating-texts")
 
     def cut(batches):
@@ -304,7 +312,7 @@ def find_repeats(docs: DataFrame, length: int = 200, keep: str = "first",
     pieces = touched.mapInArrow(cut, "text_key binary, first_id long, run_key long, start long, "
                                 "windows long, frequent boolean, bytes binary")
     any_frequent = not touched.filter(F.exists("hits", lambda h: h.frequent)).isEmpty()
-    spans = _repeated_spans(pieces, any_frequent, length, keep_first).groupBy("text_key").agg(
+    spans = _repeated_spans(pieces, any_frequent, length, keep_first, save).groupBy("text_key").agg(
         F.collect_list(F.struct("start", "end")).alias("spans"))
     edited = touched.select("text_key", "text").join(spans, "text_key").mapInArrow(
         edit, "text_key binary, n_removed long, n_spans long, kept_text binary")

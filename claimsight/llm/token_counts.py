@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimsight.llm.batches import id_and_text, rows, to_batches
+from claimsight.session import materialize
 
 SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 LENGTHS = pa.schema([("doc_id", pa.int64()), ("n_tokens", pa.int64())])
@@ -55,7 +56,9 @@ def length_table(lengths: DataFrame, block: int = 1024) -> DataFrame:
     Lengths are summed in blocks: each block on its own, and the blocks' totals, one for
     every ``block`` tokens of the longest document, among themselves.
     """
-    histogram = lengths.groupBy("n_tokens").agg(F.count(F.lit(1)).alias("documents")).select(
+    counts = materialize(lengths.groupBy("n_tokens").agg(
+        F.count(F.lit(1)).alias("documents")), "length-histogram")
+    histogram = counts.select(
         "n_tokens", "documents", (F.col("n_tokens") * F.col("documents")).alias("tokens"),
         F.floor(F.col("n_tokens") / block).alias("block"))
     longer = Window.orderBy(F.desc("block")).rowsBetween(Window.unboundedPreceding, -1)

@@ -127,7 +127,8 @@ def write_pages(pages: DataFrame, path: str, segment_bytes: int = 1 << 20,
         "page_id", "url", refers.alias("refers_to"), "payload").mapInArrow(task, "record binary")
     # The text writer puts the separator, two line ends, after each record.
     (records.select(F.col("record").cast("string")).write.option("lineSep", RECORD_END)
-     .option("compression", "gzip").option("maxRecordsPerFile", records_per_file).text(path))
+     .option("compression", "gzip").option("zlib.compress.level", "BEST_SPEED")
+     .option("maxRecordsPerFile", records_per_file).text(path))
 
 
 def parse(archive: bytes) -> Iterator[tuple[dict[str, str], bytes]]:

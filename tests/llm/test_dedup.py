@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from claimsight.llm import exact_dedup, ngram_join, repeats
 from claimsight.llm.components import connected_components
+from claimsight.llm.scratch import scratch_tables
 
 
 def table(spark, texts):
@@ -72,7 +73,9 @@ def test_linked_groups(spark, seed, n, percent):
 
 def test_components_of_a_long_chain(spark):
     chain = spark.range(1, 60).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
-    rows = connected_components(chain.union(spark.createDataFrame([(99, 98)], chain.schema))).collect()
+    with scratch_tables(spark) as save:
+        rows = connected_components(chain.union(
+            spark.createDataFrame([(99, 98)], chain.schema)), save).collect()
     assert {r.node: r.component for r in rows} == {**{i: 1 for i in range(1, 61)}, 98: 98, 99: 98}
 
 
