@@ -119,7 +119,7 @@ def _overlap(a: str, b: str, percent: int) -> Column:
 def _verified(pairs: DataFrame, docs: DataFrame, n: int, percent: int, save: Save) -> DataFrame:
     """The pairs of ids in ``x`` and ``y`` whose full sets link."""
     pairs = save(pairs.select("x", "y").distinct(), "candidates")
-    ids = pairs.select(F.explode(F.array("x", "y")).alias("doc_id")).distinct()
+    ids = save(pairs.select(F.explode(F.array("x", "y")).alias("doc_id")).distinct(), "ids")
     arrow = pa.schema([("id", pa.int64()), ("shingles", pa.list_(pa.int64()))])
     sets = save(_shingles(docs.join(ids, "doc_id", "left_semi"), n,
                                  lambda i, s: (i, s.view(np.int64)),
@@ -155,6 +155,18 @@ def _blocks(nodes: DataFrame, percent: int, save: Save) -> tuple[DataFrame, Data
     return larger.drop("least_partner"), smaller
 
 
+def _may_link(percent: int) -> Column:
+    """Whether sizes and parity sketches leave room for the overlap that x and y need.
+
+    Sketches differ in one bit at most for each shingle that only one of the sets holds.
+    """
+    overlap = _overlap("x_size", "y_size", percent)
+    differ = sum((F.bit_count(F.get("x_parity", i).bitwiseXOR(F.get("y_parity", i)))
+                  for i in range(PARITY_WORDS)), F.lit(0))
+    return ((overlap <= F.least("x_size", "y_size"))
+            & (differ <= F.col("x_size") + F.col("y_size") - 2 * overlap))
+
+
 def _ordered(columns: list[str], side: str) -> list[Column]:
     return [F.col(c).alias(f"{side}_{c}") for c in columns]
 
@@ -188,7 +200,9 @@ def _components(texts: DataFrame, n: int, percent: int, save: Save) -> DataFrame
     larger, smaller = _blocks(nodes, percent, save)
     block = ["shingle", "class"]
     front = smaller.groupBy(*block).agg(F.min_by("node", "position").alias("y"))
-    near = larger.join(front, block).filter("node <> y").select(F.col("node").alias("x"), "y")
+    near = larger.join(front, block).filter("node <> y").select(F.col("node").alias("x"), "y").distinct()
+    sketch = lambda side: nodes.select(F.col("node").alias(side), *_ordered(["size", "parity"], side))
+    near = near.join(sketch("x"), "x").join(sketch("y"), "y").filter(_may_link(percent))
     links = _verified(near, texts, n, percent, save)
     links = save(links, "near-links")
     groups = connected_components(links, save)
@@ -202,15 +216,13 @@ def _components(texts: DataFrame, n: int, percent: int, save: Save) -> DataFrame
     x = larger.join(mixed, block, "left_semi").select(*block, *_ordered(fields, "x"))
     y = smaller.select(*block, *_ordered(fields, "y"))
     overlap, demand = _overlap("x_size", "y_size", percent), F.least("x_demand", "y_demand")
-    differ = sum((F.bit_count(F.get("x_parity", i).bitwiseXOR(F.get("y_parity", i)))
-                  for i in range(PARITY_WORDS)), F.lit(0))
     candidates = x.join(y, block).filter(
         (F.col("x_group") != F.col("y_group"))
         & ((F.col("x_size") > F.col("y_size"))
            | ((F.col("x_size") == F.col("y_size")) & (F.col("x_node") > F.col("y_node"))))
         & (F.col("x_position") <= F.col("x_size") - overlap + demand - 1)
         & (F.col("y_position") <= F.col("y_size") - overlap + demand - 1)
-        & (differ <= F.col("x_size") + F.col("y_size") - 2 * overlap))
+        & _may_link(percent))
     enough = candidates.groupBy(F.col("x_node").alias("x"), F.col("y_node").alias("y")).agg(
         F.count(F.lit(1)).alias("shared"), F.max(demand).alias("demand")).filter("shared >= demand")
     further = _verified(enough, texts, n, percent, save)
