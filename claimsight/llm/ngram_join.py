@@ -39,6 +39,8 @@ SIGNATURE = pa.schema([
     ("doc_id", pa.int64()), ("size", pa.int64()), ("key_high", pa.int64()), ("key_low", pa.int64()),
     ("demand", pa.int64()), ("parity", pa.list_(pa.int64())), ("prefix", pa.list_(pa.int64()))])
 
+LINK = pa.schema([("x", pa.int64()), ("y", pa.int64())])
+
 
 def shingle_sets(texts: list[bytes], n: int) -> list[np.ndarray]:
     """The distinct n-gram hashes of each text, sorted; a shorter text is one n-gram."""
@@ -117,17 +119,27 @@ def _overlap(a: str, b: str, percent: int) -> Column:
 
 
 def _verified(pairs: DataFrame, docs: DataFrame, n: int, percent: int, save: Save) -> DataFrame:
-    """The pairs of ids in ``x`` and ``y`` whose full sets link."""
+    """The pairs of ids in ``x`` and ``y`` whose full sets link.
+
+    Texts travel to their partners, not sets: a set takes several times its text's bytes.
+    """
     pairs = save(pairs.select("x", "y").distinct(), "candidates")
     ids = save(pairs.select(F.explode(F.array("x", "y")).alias("doc_id")).distinct(), "ids")
-    arrow = pa.schema([("id", pa.int64()), ("shingles", pa.list_(pa.int64()))])
-    sets = save(_shingles(docs.join(ids, "doc_id", "left_semi"), n,
-                                 lambda i, s: (i, s.view(np.int64)),
-                                 "id long, shingles array<long>", arrow), "shingle-sets")
-    of = lambda side: sets.select(F.col("id").alias(side), F.col("shingles").alias(f"{side}_set"))
-    shared = F.size(F.array_intersect("x_set", "y_set"))
-    return pairs.join(of("x"), "x").join(of("y"), "y").filter(
-        100 * shared >= percent * (F.size("x_set") + F.size("y_set") - shared)).select("x", "y")
+    texts = save(docs.join(ids, "doc_id", "left_semi"), "candidate-texts")
+    of = lambda side: texts.select(F.col("doc_id").alias(side), F.col("text").alias(f"{side}_text"))
+
+    def task(batches):
+        def linked():
+            for part in in_parts(rows(batches)):
+                xs, ys, x_texts, y_texts = zip(*part, strict=True)
+                sets = shingle_sets([*x_texts, *y_texts], n)
+                for x, y, a, b in zip(xs, ys, sets, sets[len(xs):], strict=False):
+                    shared = len(np.intersect1d(a, b, assume_unique=True))
+                    if 100 * shared >= percent * (len(a) + len(b) - shared):
+                        yield x, y
+        yield from to_batches(linked(), LINK)
+    return pairs.join(of("x"), "x").join(of("y"), "y").select(
+        "x", "y", "x_text", "y_text").mapInArrow(task, "x long, y long")
 
 
 def _blocks(nodes: DataFrame, percent: int, save: Save) -> tuple[DataFrame, DataFrame]:
@@ -138,8 +150,7 @@ def _blocks(nodes: DataFrame, percent: int, save: Save) -> tuple[DataFrame, Data
     entry is left out where its position rules out every partner in the class.
     """
     entries = nodes.select("node", F.posexplode("prefix").alias("position", "shingle"))
-    shared = entries.groupBy("shingle").agg(
-        F.min("node").alias("least"), F.max("node").alias("most")).filter("least <> most")
+    shared = entries.groupBy("shingle").count().filter("count > 1")
     held = save(entries.join(shared.select("shingle"), "shingle", "left_semi").join(
         nodes.select("node", "size", "demand"), "node"), "shared-entries")
     class_of = lambda size: F.floor(F.log(size) / F.lit(np.log(CLASS_STEP))).cast("long")
