@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from claimsight.functions.dates import quarter_label
 from claimsight.functions.numeric import lift_pct, money_mean, money_sum
+from claimsight.operators.ranking import exact_quantile
 
 
 def metric(kind: str, col: str) -> Column:
@@ -61,12 +62,15 @@ def rate_by(df: DataFrame, by: Sequence[str], flag: str) -> DataFrame:
                                   "n": ("count", flag)})
 
 
-def global_stats(df: DataFrame, col: str) -> DataFrame:
-    """Whole-table count, sum, mean, min, max and sample standard deviation."""
+def global_stats(df: DataFrame, col: str, q: float = 0.99) -> DataFrame:
+    """Whole-table count, sum, mean, min, max, sample standard deviation, exact median and
+    exact ``quantile`` at ``q``; all but the count are null when there are no values."""
     c = F.col(col)
     return df.agg(F.count(c).alias("count"), F.sum(c).alias("sum"), F.avg(c).alias("mean"),
                   F.min(c).alias("min"), F.max(c).alias("max"),
-                  F.stddev_samp(c).alias("std"))
+                  F.stddev_samp(c).alias("std")).withColumns({
+                      "median": exact_quantile(df, col, 0.5).select("quantile").scalar(),
+                      "quantile": exact_quantile(df, col, q).select("quantile").scalar()})
 
 
 def count_distinct(df: DataFrame, col: str) -> DataFrame:

@@ -8,9 +8,9 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, IntegralType, StructType
 
 from claimsight.sources.schemas import MASTER_COLUMNS, MASTER_SCHEMA, RAW_SCHEMAS
 
@@ -23,10 +23,12 @@ def path_exists(path: str) -> bool:
 
 
 def table_path(root: str, name: str) -> str:
-    """Location of a table under a folder: ``<root>/<name>.parquet`` when that exists,
-    else ``<root>/<name>`` (a folder of part files)."""
-    single = os.path.join(root, f"{name}.parquet")
-    return single if path_exists(single) else os.path.join(root, name)
+    """Location of a table under a folder: ``<root>/<name>.parquet`` when that exists, else
+    ``<root>/<name>.csv`` when that does, else ``<root>/<name>`` (a folder of part files)."""
+    for file in (f"{name}.parquet", f"{name}.csv"):
+        if path_exists(os.path.join(root, file)):
+            return os.path.join(root, file)
+    return os.path.join(root, name)
 
 
 def landing_glob(root: str, name: str) -> str:
@@ -48,7 +50,29 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType | None = Non
 
 def read_raw(spark: SparkSession, root: str, name: str) -> DataFrame:
     """One raw landing table (patients, claims or billing) with its declared schema."""
-    return read_parquet(spark, table_path(root, name), RAW_SCHEMAS[name])
+    path = table_path(root, name)
+    if path.endswith(".csv"):
+        return read_extract(spark, path, RAW_SCHEMAS[name])
+    return read_parquet(spark, path, RAW_SCHEMAS[name])
+
+
+def read_extract(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """A header CSV extract in the columns and types of ``schema``, matched by name.
+
+    Missing columns and values of another type are null; whole numbers may be written as
+    ``1.0``. Without a ``load_seq`` column, rows are numbered in the order of the file.
+    """
+    text = spark.read.option("header", True).csv(path)
+
+    def column(name: str, dtype: DataType) -> Column:
+        if name not in text.columns:
+            missing = F.monotonically_increasing_id() if name == "load_seq" else F.lit(None)
+            return missing.cast(dtype).alias(name)
+        value = F.col(name)
+        if isinstance(dtype, IntegralType):
+            value = F.coalesce(value.try_cast(dtype), value.try_cast("double").try_cast(dtype))
+        return value.try_cast(dtype).alias(name)
+    return text.select(*(column(f.name, f.dataType) for f in schema))
 
 
 def read_raw_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
@@ -75,8 +99,9 @@ def read_master(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Overwrite a header CSV folder."""
-    df.write.mode("overwrite").option("header", True).csv(path)
+    """Overwrite a header CSV folder. White space around values is kept."""
+    (df.write.mode("overwrite").option("header", True).option("ignoreLeadingWhiteSpace", False)
+     .option("ignoreTrailingWhiteSpace", False).csv(path))
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
