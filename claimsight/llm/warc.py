@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimsight.llm.batches import rows, to_batches
+from claimsight.llm.scratch import scratch_tables
 
 VERSION, LINE, RECORD_END = "WARC/1.1", "\r\n", "\r\n\r\n"
 PAGE_ID = "urn:page:"
@@ -112,23 +113,26 @@ def write_pages(pages: DataFrame, path: str, segment_bytes: int = 1 << 20,
     """
     html = F.coalesce("html", F.lit("")).cast("binary")
     held = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"),
-                        html.alias("payload")).withColumn("sha1", F.sha1("payload"))
+                        html.alias("payload")).withColumn("sha1", F.unhex(F.sha1("payload")))
     held = held.withColumn("page_id", F.coalesce(
         "page_id", F.raise_error(F.lit("a page has no page_id")).cast("long")))
-    first = held.filter(F.octet_length("payload") >= smallest_revisit).groupBy("sha1").agg(
-        F.min("page_id").alias("stored"))
+    repeated = held.filter(F.octet_length("payload") >= smallest_revisit).groupBy("sha1").agg(
+        F.min("page_id").alias("stored"), F.count(F.lit(1)).alias("pages")).filter("pages > 1")
     refers = F.when(F.col("stored") != F.col("page_id"), F.col("stored"))
     date = datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def task(batches):
         yield from to_batches((r for page in rows(batches)
                                for r in _page_records(*page, date, segment_bytes)), RECORD, 256)
-    records = held.join(first, "sha1", "left").select(
-        "page_id", "url", refers.alias("refers_to"), "payload").mapInArrow(task, "record binary")
-    # The text writer puts the separator, two line ends, after each record.
-    (records.select(F.col("record").cast("string")).write.option("lineSep", RECORD_END)
-     .option("compression", "gzip").option("zlib.compress.level", "BEST_SPEED")
-     .option("maxRecordsPerFile", records_per_file).text(path))
+    with scratch_tables(pages.sparkSession) as save:
+        # Written first, so that Spark knows its size: payloads only move if it is large.
+        first = save(repeated.select("sha1", "stored"), "repeated-payloads")
+        records = held.join(first, "sha1", "left").select(
+            "page_id", "url", refers.alias("refers_to"), "payload").mapInArrow(task, "record binary")
+        # The text writer puts the separator, two line ends, after each record.
+        (records.select(F.col("record").cast("string")).write.option("lineSep", RECORD_END)
+         .option("compression", "gzip").option("zlib.compress.level", "BEST_SPEED")
+         .option("maxRecordsPerFile", records_per_file).text(path))
 
 
 def parse(archive: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
