@@ -41,8 +41,11 @@ def subword_pieces(spark: SparkSession, root: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
-    """All documents packed into training sequences of 4,096 tokens."""
-    return packing.pack(_documents(spark, root), _tokenizer("word_bpe_49k.json"))
+    """All documents packed into training sequences of 4,096 tokens, with a checksum of each
+    piece's ids."""
+    return packing.pack(_documents(spark, root), _tokenizer("word_bpe_49k.json")).select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
+        "sequence_id", "offset")
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:

@@ -13,7 +13,6 @@ sequence needs padding. Each task packs its own partition, so nothing is shuffle
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -27,8 +26,9 @@ from pyspark.sql import DataFrame
 from claimsight.llm.batches import id_and_text, rows, to_batches
 from claimsight.llm.word_bpe import WordEncoder
 
-PIECES = pa.schema([(c, pa.int64()) for c in (
-    "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")])
+PIECES = pa.schema([
+    ("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()), ("ids", pa.binary()),
+    ("doc_tokens", pa.int64()), ("sequence_id", pa.int64()), ("offset", pa.int64())])
 ID_BYTES = 4
 
 
@@ -143,8 +143,9 @@ def pack(docs: DataFrame, tokenizer_path: str, size: int = 4096, end_id: int = 2
     """One row per piece of a document in a sequence.
 
     Columns: ``doc_id``; ``start``, the document's ids before the piece; ``length``;
-    ``ids_crc32`` of its ids as little-endian unsigned 32-bit integers; ``doc_tokens``, the
-    document's ids in all; ``sequence_id``; ``offset`` in the sequence.
+    ``ids``, its token ids as little-endian unsigned 32-bit integers; ``doc_tokens``, the
+    document's ids in all; ``sequence_id``; ``offset`` in the sequence. A sequence is the ids
+    of its pieces in the order of their offsets.
 
     Each document ends with ``end_id``, so null and empty texts are one id long. Rows that
     repeat an id are packed as documents of their own. Other columns are ignored.
@@ -167,8 +168,10 @@ def pack(docs: DataFrame, tokenizer_path: str, size: int = 4096, end_id: int = 2
             for number, window in enumerate(windows(), sequence_id):
                 offset = 0
                 for piece in window:
-                    yield (piece.doc_id, piece.start, len(piece), zlib.crc32(piece.ids),
-                           piece.doc_tokens, number, offset)
+                    yield (piece.doc_id, piece.start, len(piece), piece.ids, piece.doc_tokens,
+                           number, offset)
                     offset += len(piece)
-        yield from to_batches(records(), PIECES)
-    return id_and_text(docs).mapInArrow(task, ", ".join(f"{c} long" for c in PIECES.names))
+        yield from to_batches(records(), PIECES, 512)
+    return id_and_text(docs).mapInArrow(
+        task, "doc_id long, start long, length long, ids binary, doc_tokens long, "
+        "sequence_id long, offset long")
