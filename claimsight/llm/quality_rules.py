@@ -8,6 +8,11 @@ stop at the first that fails, at a level divided by the number of strata and rul
 the stated confidence all chosen cutoffs keep the promise together. Among the eligible ones
 the most useful is taken: the one that catches most poor documents, each good document lost
 counting as ``good_worth`` poor ones caught. A rule that no test supports rejects nothing.
+
+The fewer rules share the risk, the fewer labels a test needs. A stratum with too few good
+labels for all rules therefore spends the whole risk on the first ones. Their number follows
+from the number of good labels alone, not from what the rules would reject, so the promise
+holds as before.
 """
 
 from __future__ import annotations
@@ -31,7 +36,8 @@ MEASURED = pa.schema([("doc_id", pa.int64()), ("stratum", pa.string()),
                       *((c, pa.int64()) for c in COUNTS)])
 LEVELS = 200  # cutoffs are multiples of 1/200
 
-#: Each rule measures one count as a share of another; documents above the cutoff go.
+#: Each rule measures one count as a share of another; documents above the cutoff go. The
+#: rules that separate best stand first: they are used where labels don't suffice for all.
 RULES = {
     "symbols": ("n_symbols", "word_chars"),
     "marks": ("n_marks", "word_chars"),
@@ -115,6 +121,13 @@ def binomial_at_most(k: int, n: int, p: float) -> float:
     return min(1.0, math.exp(log_term + math.log(total)))
 
 
+def supported_rules(good: int, risk: float, level: float) -> int:
+    """How many rules can share ``risk`` and ``level`` so that ``good`` labels support a
+    cutoff of each, at least one that rejects none of them."""
+    return next((k for k in range(len(RULES), 0, -1)
+                 if binomial_at_most(0, good, risk / k) <= level / k), 0)
+
+
 def choose_cutoff(good: np.ndarray, poor: np.ndarray, risk: float, level: float,
                   good_worth: float) -> int | None:
     """The best eligible cutoff, as a number of levels; ``good`` and ``poor`` count the
@@ -153,14 +166,16 @@ def learn_cutoffs(measured: DataFrame, labels: DataFrame, save: Save,
             F.count_if(F.col("quality") > 0).alias("good"),
             F.count_if(F.col("quality") <= 0).alias("poor")), "label-counts")
     strata = max(1, counts.select("stratum").distinct().count())
-    level, risk = (1 - confidence) / (strata * len(RULES)), false_rejection / len(RULES)
+    level = (1 - confidence) / strata
 
     def choose(group: pd.DataFrame) -> pd.DataFrame:
-        found = {"stratum": group["stratum"].iloc[0]}
-        for rule in RULES:
+        found = {"stratum": group["stratum"].iloc[0], **dict.fromkeys(RULES)}
+        labelled = int(group["good"].sum()) // len(RULES)  # each counts once for every rule
+        used = supported_rules(labelled, false_rejection, level)
+        for rule in list(RULES)[:used]:
             own = group[group["rule"] == rule]
             good, poor = (np.bincount(own["level"], own[c], LEVELS + 2) for c in ("good", "poor"))
-            cutoff = choose_cutoff(good, poor, risk, level, good_worth)
+            cutoff = choose_cutoff(good, poor, false_rejection / used, level / used, good_worth)
             found[rule] = None if cutoff is None else cutoff / LEVELS
         return pd.DataFrame([found])
     return counts.groupBy("stratum").applyInPandas(

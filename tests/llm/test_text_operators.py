@@ -121,6 +121,18 @@ def test_cutoffs_keep_good_documents(spark):
     assert all(r.kept for r in few)  # too few labels support no cutoff
 
 
+def test_few_labels_go_to_the_first_rules(spark):
+    """Invented documents: too few good labels for all rules, enough for the first."""
+    text = lambda i: " ".join(f"word{i}x{j}{'$$$' if i % 5 == 0 and j % 2 else ''}" for j in range(40))
+    docs = spark.createDataFrame([(i, text(i), "en") for i in range(200)],
+                                 "doc_id long, text string, lang string")
+    labels = docs.selectExpr("doc_id", "cast(doc_id % 5 != 0 as int) as quality").filter("doc_id < 125")
+    judged = quality_rules.judge(docs, labels).collect()
+    assert {r.doc_id for r in judged if not r.kept} == set(range(0, 200, 5))
+    assert [quality_rules.supported_rules(n, 0.05, 0.05 / 4)
+            for n in (0, 85, 86, 200, 201, 326, 327)] == [0, 0, 1, 1, 2, 2, 3]
+
+
 def test_notices_with_edits(spark):
     texts = ["This is Released under the MIT Licence, ok", "Apache License; GNU General Public License!",
              "smith license", "cc by"]
