@@ -51,7 +51,8 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Which documents pass the quality rules, with cutoffs learned per language."""
     labels = spark.read.parquet(f"{root}/labels.parquet")
-    return quality_rules.judge(_documents(spark, root), labels).drop("stratum")
+    return quality_rules.judge(_documents(spark, root), labels).drop(
+        "stratum", "text_md5")
 
 
 def license_notices(spark: SparkSession, root: str) -> DataFrame:

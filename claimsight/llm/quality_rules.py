@@ -17,6 +17,7 @@ holds as before.
 
 from __future__ import annotations
 
+import hashlib
 import math
 
 import numpy as np
@@ -32,7 +33,7 @@ from claimsight.session import materialize
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_marks", "n_capitals", "n_dup_lines",
           "n_repeat_words"]
-MEASURED = pa.schema([("doc_id", pa.int64()), ("stratum", pa.string()),
+MEASURED = pa.schema([("doc_id", pa.int64()), ("stratum", pa.string()), ("text_md5", pa.binary()),
                       *((c, pa.int64()) for c in COUNTS)])
 LEVELS = 200  # cutoffs are multiples of 1/200
 
@@ -87,17 +88,19 @@ def _measure(part: list[tuple]) -> list[tuple]:
     counts["n_repeat_words"] = repeats[words.bounds[1:]] - repeats[words.bounds[:-1]]
     lines = [[line for line in text.split(b"\n") if line.strip()] for text in texts]
     counts["n_dup_lines"] = np.array([len(x) - len(set(x)) for x in lines])
-    return list(zip(ids, strata, *(counts[c].tolist() for c in COUNTS), strict=True))
+    digests = [hashlib.md5(text, usedforsecurity=False).digest() for text in texts]
+    return list(zip(ids, strata, digests, *(counts[c].tolist() for c in COUNTS), strict=True))
 
 
 def measure(docs: DataFrame, stratum: str = "lang") -> DataFrame:
-    """``doc_id``, ``stratum`` and what the rules count in each text; null texts are empty."""
+    """``doc_id``, ``stratum``, ``text_md5`` and what the rules count in each text; null texts
+    are empty."""
     def task(batches):
         yield from to_batches((row for part in in_parts(rows(batches)) for row in _measure(part)),
                               MEASURED)
     texts = docs.select(F.col("doc_id").cast("long"), F.col(stratum).cast("string").alias("stratum"),
                         F.coalesce("text", F.lit("")).cast("binary").alias("text"))
-    return texts.mapInArrow(task, "doc_id long, stratum string, "
+    return texts.mapInArrow(task, "doc_id long, stratum string, text_md5 binary, "
                             + ", ".join(f"{c} long" for c in COUNTS))
 
 
@@ -183,10 +186,11 @@ def learn_cutoffs(measured: DataFrame, labels: DataFrame, save: Save,
 
 
 def judge(docs: DataFrame, labels: DataFrame, stratum: str = "lang", **promise) -> DataFrame:
-    """One row per document: ``doc_id``, its counts, ``base_failed`` and ``kept``.
+    """One row per document: ``doc_id``, ``stratum``, ``text_md5``, its counts,
+    ``base_failed`` and ``kept``.
 
     A null stratum is a stratum of its own. Rows that repeat an id are judged one by one,
-    each by its own text. Without labels only the base rules reject. Other columns of
+    each by its own text; the first three columns tell them apart. Without labels only the base rules reject. Other columns of
     either table are ignored. ``promise`` is passed on to :func:`learn_cutoffs`.
     """
     with scratch_tables(docs.sparkSession) as save:
@@ -202,5 +206,5 @@ def _judged(measured: DataFrame, labels: DataFrame, save: Save, **promise) -> Da
     return (counted.alias("d").join(
         cutoffs.withColumnRenamed("stratum", "_stratum"),
         F.col("stratum").eqNullSafe(F.col("_stratum")), "left")
-        .select("doc_id", *COUNTS, base_failed().alias("base_failed"),
+        .select("doc_id", "stratum", "text_md5", *COUNTS, base_failed().alias("base_failed"),
                 (~base_failed() & passes).alias("kept")))

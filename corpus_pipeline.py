@@ -16,16 +16,14 @@ from claimsight.llm import exact_dedup, ngram_join, packing, quality_rules, repe
 from claimsight.session import materialize
 
 
-def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """The documents whose id is not among ``dropped``; rows that share an id go together."""
-    ids = dropped.select(F.col("doc_id").alias("_dropped_id")).distinct()
-    return docs.join(ids, docs.doc_id.eqNullSafe(F.col("_dropped_id")), "left_anti")
-
-
 def drop_poor(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that the quality rules reject."""
+    """Drop documents that the quality rules reject; others that share their id stay."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
-    return _without(docs, quality_rules.judge(docs, labels).filter("not kept"))
+    poor = quality_rules.judge(docs, labels).filter("not kept").select(
+        F.col("doc_id").alias("_id"), F.col("stratum").alias("_lang"), "text_md5").distinct()
+    digest = exact_dedup.content_hash(F.coalesce(docs.text, F.lit("")))
+    return docs.join(poor, docs.doc_id.eqNullSafe(F.col("_id")) & (digest == F.col("text_md5"))
+                     & docs.lang.eqNullSafe(F.col("_lang")), "left_anti")
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,8 +33,15 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group linked by 80% common five-word shingles."""
-    groups = ngram_join.link_components(docs, n=5, percent=80)
-    return _without(docs, groups.filter("doc_id <> component_id"))
+    rows = docs.withColumn("_row", F.col("doc_id"))
+    if not docs.groupBy("doc_id").count().filter("count > 1").isEmpty():
+        # Numbers in the order of the ids tell apart the rows that share one.
+        rows = materialize(docs.sort(F.asc_nulls_last("doc_id"), F.md5("text")).withColumn(
+            "_row", F.monotonically_increasing_id()), "numbered-documents")
+    groups = ngram_join.link_components(
+        rows.select(F.col("_row").alias("doc_id"), "text"), n=5, percent=80)
+    near = groups.filter("doc_id <> component_id").select(F.col("doc_id").alias("_row"))
+    return rows.join(near, "_row", "left_anti").select(*docs.columns)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -26,3 +26,17 @@ def test_packed_sequences_hold_the_tokens_of_every_document(spark, scratch_dir):
     docs.write.parquet(f"{scratch_dir}/documents.parquet")
     sums = {(r.doc_id, r.start): r.ids_crc32 for r in jobs.packed_sequences(spark, scratch_dir).collect()}
     assert sums == {(p.doc_id, p.start): zlib.crc32(p.ids) for p in pieces}
+
+
+def test_rows_that_share_an_id_are_dropped_one_by_one(spark, scratch_dir):
+    words = lambda name, n=60: " ".join(f"{name}{i}" for i in range(n))
+    rows = [(None, words("a")), (None, "too short"), (1, words("b")), (1, "short too"), (1, None),
+            (2, words("c")), (3, words("c", 59)), (3, words("d")), (None, words("b", 59))]
+    docs = spark.createDataFrame([(i, t, None) for i, t in rows], "doc_id long, text string, lang string")
+    docs.selectExpr("doc_id", "1 as quality").write.parquet(f"{scratch_dir}/labels.parquet")
+    good = corpus_pipeline.drop_poor(spark, docs, scratch_dir)
+    assert sorted(r.text for r in good.collect()) == sorted(t for _, t in rows if t and len(t) > 20)
+    left = corpus_pipeline.drop_near_copies(spark, good, scratch_dir)
+    assert left.columns == docs.columns
+    assert {(r.doc_id, r.text) for r in left.collect()} == {
+        (None, words("a")), (1, words("b")), (2, words("c")), (3, words("d"))}
