@@ -49,10 +49,15 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType | None = Non
 
 
 def read_raw(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """One raw landing table (patients, claims or billing) with its declared schema."""
+    """One raw landing table (patients, claims or billing) with its declared schema.
+
+    Later deliveries next to ``<name>.parquet`` belong to the table, as they do for streams.
+    """
     path = table_path(root, name)
     if path.endswith(".csv"):
         return read_extract(spark, path, RAW_SCHEMAS[name])
+    if path.endswith(".parquet"):
+        path = os.path.join(root, f"{name}*.parquet")
     return read_parquet(spark, path, RAW_SCHEMAS[name])
 
 

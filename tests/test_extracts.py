@@ -20,6 +20,14 @@ def test_an_extract_reads_like_the_parquet_table(spark, sf0001, scratch_dir, nam
     assert back.exceptAll(table).isEmpty() and table.exceptAll(back).isEmpty()
 
 
+def test_later_deliveries_belong_to_the_table(spark, sf0001, scratch_dir):
+    table = read_raw(spark, sf0001, "claims")
+    table.filter("load_seq % 3 > 0").write.parquet(os.path.join(scratch_dir, "claims.parquet"))
+    table.filter("load_seq % 3 = 0").write.parquet(os.path.join(scratch_dir, "claims-late.parquet"))
+    back = read_raw(spark, scratch_dir, "claims")
+    assert back.exceptAll(table).isEmpty() and table.exceptAll(back).isEmpty()
+
+
 def test_an_extract_without_landing_order_keeps_the_order_of_its_rows(spark, scratch_dir):
     # Rows made up for the test: columns in another order, whole numbers as decimals.
     with open(os.path.join(scratch_dir, "patients.csv"), "w") as file:
