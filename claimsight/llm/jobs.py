@@ -12,8 +12,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimsight.llm import (exact_dedup, license_scan, ngram_join, packing, piece_encoding, quality_rules,
-                            repeats, token_counts, warc)
+from claimsight.llm import (exact_dedup, license_scan, ngram_join, packing, periodic_runs,
+                            piece_encoding, quality_rules, repeats, token_counts, warc)
 from claimsight.session import checkpoint_dir
 
 
@@ -83,3 +83,15 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
 def exact_copies(spark: SparkSession, root: str) -> DataFrame:
     """Groups of equal texts; the row with the largest id stays."""
     return exact_dedup.find_copies(_documents(spark, root), keep="largest")
+
+
+def repeated_phrases(docs: DataFrame) -> DataFrame:
+    """Number, strongest case and digest of the periodic runs of each document, and the digest
+    of what is left once every run keeps its first period only."""
+    found = periodic_runs.find_runs(docs).withColumn("best", periodic_runs.strongest(F.col("runs")))
+    return found.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "best.start", "best.length",
+        "best.period", F.floor(1000 * F.col("best.length") / F.col("best.period")).alias(
+            "exponent_milli"),
+        F.sha2(periodic_runs.listing(F.col("runs")), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"))
