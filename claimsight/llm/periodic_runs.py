@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
-from itertools import count
+from itertools import chain, count
 
 import numpy as np
 import pyarrow as pa
@@ -141,7 +141,8 @@ def _collapse(words: list[bytes], runs: list[tuple[int, int, int]]) -> bytes:
 def _search(held: list[tuple[int, list[bytes]]]) -> Iterator[tuple]:
     numbers = defaultdict(count(1).__next__)
     sizes = np.array([len(words) for _, words in held])
-    all_words = np.fromiter((numbers[w] for _, words in held for w in words), np.int64, sizes.sum())
+    each = chain.from_iterable(words for _, words in held)
+    all_words = np.fromiter(map(numbers.__getitem__, each), np.int64, sizes.sum())
     starts = np.concatenate(([0], np.cumsum(sizes)))
     text = np.repeat(np.arange(len(held)), sizes)
     runs = defaultdict(list)

@@ -76,21 +76,23 @@ class SuffixTree:
         Descending, greater symbols come first, but the end mark still comes before all.
         """
         start, end, children, size = self._start, self._end, self._children, len(self.symbols)
-        order = (lambda s: -s if s else float("-inf")) if descending else None
         suffixes, parted, ahead = [], [], [(0, 0, 0)]
         while ahead:
             node, depth, fork = ahead.pop()
             below = children[node]
-            if below is None:
-                suffixes.append(size - depth)
-                parted.append(fork)
-                continue
-            first, *others = sorted(below, key=order)
-            for symbol in reversed(others):
-                child = below[symbol]
-                ahead.append((child, depth + end[child] - start[child], depth))
-            child = below[first]
-            ahead.append((child, depth + end[child] - start[child], fork))
+            while below is not None:
+                # The last child comes last, so it waits longest; the first one is next.
+                symbols = sorted(below, reverse=not descending)
+                if descending and not symbols[0]:
+                    symbols.append(symbols.pop(0))
+                node = below[symbols.pop()]
+                for symbol in symbols:
+                    child = below[symbol]
+                    ahead.append((child, depth + end[child] - start[child], depth))
+                depth += end[node] - start[node]
+                below = children[node]
+            suffixes.append(size - depth)
+            parted.append(fork)
         return suffixes, parted
 
     def ranks(self, descending: bool = False) -> np.ndarray:
