@@ -12,8 +12,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimsight.llm import (exact_dedup, license_scan, ngram_join, packing, periodic_runs,
-                            piece_encoding, quality_rules, repeats, token_counts, warc)
+from claimsight.llm import (exact_dedup, license_scan, merkle_manifest, ngram_join, packing,
+                            periodic_runs, piece_encoding, quality_rules, repeats, token_counts, warc)
 from claimsight.session import checkpoint_dir
 
 
@@ -95,3 +95,15 @@ def repeated_phrases(docs: DataFrame) -> DataFrame:
             "exponent_milli"),
         F.sha2(periodic_runs.listing(F.col("runs")), 256).alias("runs_sha256"),
         F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def checked_manifest(rows: DataFrame) -> DataFrame:
+    """Merkle proofs of ``rows`` (doc_id, lang, leaf), and whether the digest that was
+    ``received`` for each row leads to the same root."""
+    proven = merkle_manifest.prove(rows)
+    siblings = F.transform("siblings", lambda step: F.coalesce(step["digest"], F.lit("")))
+    found = proven.select("doc_id", "leaf", "subroot", "root",
+                          F.sha2(F.array_join(siblings, ""), 256).alias("proof_sha256"),
+                          merkle_manifest.fold(F.col("received"), F.col("siblings")).alias(
+                              "folded_root"))
+    return found.withColumn("verified", F.col("folded_root") == F.col("root"))
