@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimsight.llm import (exact_dedup, license_scan, merkle_manifest, ngram_join, packing,
-                            periodic_runs, piece_encoding, quality_rules, repeats, token_counts, warc)
+                            periodic_runs, piece_encoding, quality_rules, repeats, token_counts, vector_links,
+                            warc)
 from claimsight.session import checkpoint_dir
 
 
@@ -107,3 +108,8 @@ def checked_manifest(rows: DataFrame) -> DataFrame:
                           merkle_manifest.fold(F.col("received"), F.col("siblings")).alias(
                               "folded_root"))
     return found.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def near_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of embeddings of one label linked by a cosine of at least 0.98."""
+    return vector_links.link_vectors(spark.read.parquet(f"{root}/embeddings.parquet"))
