@@ -35,4 +35,4 @@ def seeded_uniform(seed: int, salt: str, *keys) -> Column:
 
 def hash_bucket(h, bits: int) -> Column:
     """Bucket 0 .. 2^bits - 1 of a signed hash, non-decreasing in the hash's signed order."""
-    return F.shiftrightunsigned(_unsigned_order(_col(h)), 64 - bits).cast("int")
+    return F.shiftrightunsigned(_unsigned_order(_col(h)), 64 - bits)

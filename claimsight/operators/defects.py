@@ -3,9 +3,8 @@
 Every random choice is a seeded hash of the row key (see
 :mod:`claimsight.functions.hashing`), so a rerun, another partitioning or another cluster
 picks the same rows and values. "Choose n rows" means: the n rows with the smallest
-(hash, key). For the small n these defects use, that is a take-ordered projection where
-each task keeps only its own n best rows; beyond ``_TAKE_LIMIT`` rows the choice switches
-to a distributed rank so that no single task ever holds the whole selection.
+(hash, key). Counting hashes by their leading bits finds the last of these rows, whatever n is;
+whether a row is chosen is then a plain comparison with it, without a join or a sort.
 """
 
 from __future__ import annotations
@@ -16,24 +15,37 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimsight.functions.dates import date_text, strict_date
-from claimsight.functions.hashing import seeded_hash, seeded_uniform
+from claimsight.functions.hashing import hash_bucket, seeded_hash, seeded_uniform
 from claimsight.operators.ranking import rank_by_hash
 
-_TAKE_LIMIT = 100_000
+_BITS = 12                              # hashes are counted in groups of 4,096
+_FEW = 10_000                           # so many rows are sorted to find the last one
 
 
-def choose_rows(df: DataFrame, key: str, n: int, seed: int, salt: str,
-                eligible: Column | None = None) -> DataFrame:
-    """The keys of n eligible rows picked by seeded hash (all of them if fewer), with
-    ``_pick`` numbering them from 1 in pick order."""
-    pool = df if eligible is None else df.filter(F.coalesce(eligible, F.lit(False)))
-    hashed = pool.select(key, seeded_hash(seed, salt, key).alias("_h"))
-    if n <= _TAKE_LIMIT:
-        best = hashed.orderBy("_h", key).limit(int(n))
-        ranked = rank_by_hash(best, "_h", [key], out="_pick", bits=1)
-    else:
-        ranked = rank_by_hash(hashed, "_h", [key], out="_pick").filter(F.col("_pick") <= n)
-    return ranked.select(key, "_pick", "_h")
+def chosen(df: DataFrame, key: str, n: int, seed: int, salt: str,
+           eligible: Column | None = None) -> Column:
+    """Whether a row is one of n eligible rows picked by seeded hash (of all, if they are fewer).
+
+    ``key`` must tell the rows apart. At most 4,096 counts reach the driver at a time.
+    """
+    wanted = F.lit(True) if eligible is None else F.coalesce(eligible, F.lit(False))
+    hashed = df.filter(wanted).select(key, seeded_hash(seed, salt, key).alias("_h"))
+    left, bits, size = int(n), 0, None
+    while bits + _BITS <= 64 and (size is None or size > _FEW):
+        bits += _BITS
+        counts = sorted(tuple(r) for r in hashed.groupBy(hash_bucket("_h", bits)).count().collect())
+        for bucket, size in counts:
+            if size >= left:
+                break
+            left -= size
+        else:
+            return wanted
+        hashed = hashed.filter(hash_bucket("_h", bits) == bucket)
+    last = hashed.orderBy("_h", key).limit(left).orderBy(F.desc("_h"), F.desc(key)).first()
+    if last is None:
+        return F.lit(False)
+    h = seeded_hash(seed, salt, key)
+    return wanted & ((h < last["_h"]) | ((h == last["_h"]) & (F.col(key) <= F.lit(last[key]))))
 
 
 def inject_nulls(df: DataFrame, col: str, rate: float, key: str, seed: int = 42,
@@ -47,8 +59,7 @@ def inject_nulls(df: DataFrame, col: str, rate: float, key: str, seed: int = 42,
 def inject_duplicates(df: DataFrame, n: int, key: str, seed: int = 42,
                       flag: str = "is_copy") -> DataFrame:
     """Every row once (flag false) plus an exact copy of n distinct rows (flag true)."""
-    picked = choose_rows(df, key, n, seed, "duplicates").select(key)
-    copies = df.join(F.broadcast(picked) if n <= _TAKE_LIMIT else picked, key, "left_semi")
+    copies = df.filter(chosen(df, key, n, seed, "duplicates"))
     return (df.withColumn(flag, F.lit(False))
               .unionByName(copies.withColumn(flag, F.lit(True))))
 
@@ -56,31 +67,25 @@ def inject_duplicates(df: DataFrame, n: int, key: str, seed: int = 42,
 def inject_outliers(df: DataFrame, col: str, n: int, multiplier: float, key: str,
                     seed: int = 42, flag: str = "outlier") -> DataFrame:
     """Multiply exactly n non-null values (or all, if fewer) by ``multiplier``."""
-    picked = choose_rows(df, key, n, seed, f"outliers:{col}", F.col(col).isNotNull())
-    marks = picked.select(key, F.lit(True).alias("_hit"))
-    joined = df.join(F.broadcast(marks) if n <= _TAKE_LIMIT else marks, key, "left")
-    hit = F.coalesce(F.col("_hit"), F.lit(False))
-    return joined.withColumns({
+    hit = chosen(df, key, n, seed, f"outliers:{col}", F.col(col).isNotNull())
+    return df.withColumns({
         col: F.when(hit, F.col(col) * F.lit(float(multiplier))).otherwise(F.col(col)),
         flag: hit,
-    }).drop("_hit")
+    })
 
 
 def inject_sentinels(df: DataFrame, col: str, n: int, values: Sequence, key: str,
                      seed: int = 42, flag: str = "sentinel") -> DataFrame:
     """Overwrite n distinct rows' values with a seeded pick from ``values``."""
-    picked = choose_rows(df, key, n, seed, f"sentinels:{col}")
+    hit = chosen(df, key, n, seed, f"sentinels:{col}")
     choices = F.array(*[F.lit(v) for v in values])
     idx = F.pmod(seeded_hash(seed, f"sentinel-value:{col}", key), F.lit(len(values)))
-    marks = picked.select(key, F.lit(True).alias("_hit"))
-    joined = df.join(F.broadcast(marks) if n <= _TAKE_LIMIT else marks, key, "left")
-    hit = F.coalesce(F.col("_hit"), F.lit(False))
     dtype = dict(df.dtypes)[col]
-    return joined.withColumns({
+    return df.withColumns({
         col: F.when(hit, F.element_at(choices, (idx + 1).cast("int")).cast(dtype))
               .otherwise(F.col(col)),
         flag: hit,
-    }).drop("_hit")
+    })
 
 
 def inject_date_inversions(df: DataFrame, start: str, end: str, n: int, key: str,
@@ -88,16 +93,13 @@ def inject_date_inversions(df: DataFrame, start: str, end: str, n: int, key: str
                            flag: str = "inverted") -> DataFrame:
     """On n rows whose ``start`` is valid ``yyyy-MM-dd`` text, set ``end`` to start minus
     1 to ``max_days`` days (as text)."""
-    picked = choose_rows(df, key, n, seed, "inversions", strict_date(start).isNotNull())
-    marks = picked.select(key, F.lit(True).alias("_hit"))
-    joined = df.join(F.broadcast(marks) if n <= _TAKE_LIMIT else marks, key, "left")
-    hit = F.coalesce(F.col("_hit"), F.lit(False))
+    hit = chosen(df, key, n, seed, "inversions", strict_date(start).isNotNull())
     days = (F.pmod(seeded_hash(seed, "inversion-days", key), F.lit(max_days)) + 1).cast("int")
     moved = date_text(F.date_sub(strict_date(start), days))
-    return joined.withColumns({
+    return df.withColumns({
         end: F.when(hit, moved).otherwise(F.col(end)),
         flag: hit,
-    }).drop("_hit")
+    })
 
 
 def shuffle_rows(df: DataFrame, key: str, seed: int = 42,

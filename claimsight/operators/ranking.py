@@ -3,11 +3,10 @@
 A window ordered over a whole table (or partitioned only by a two-valued label) runs in one
 task. The helpers here keep every step parallel:
 
-1. Give each row a bucket that is monotone in the sort order: the top bits of a uniform
-   hash, or a value range from a small set of approximate quantile edges.
-2. Total each bucket. That table has at most ``groups x buckets`` rows.
-3. Prefix-sum the bucket totals (a small window) and broadcast the offsets.
-4. Run the running sum inside each bucket only, and add the bucket's offset.
+1. Sort the rows over range partitions, whose number follows the size of the data.
+2. Total each partition: at most one row for each partition and group.
+3. Prefix-sum these totals (a small window) and broadcast the offsets.
+4. Run the running sum inside each partition only, and add the partition's offset.
 
 Exact quantiles use the approximate quantile sketch only to bound a narrow value band that
 must contain the wanted rank, then rank the band's distinct values exactly.
@@ -15,87 +14,126 @@ must contain the wanted rank, then rank the band's distinct values exactly.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimsight.functions.hashing import hash_bucket
+from claimsight.session import materialize
 
-DEFAULT_HASH_BITS = 12          # 4,096 buckets
-DEFAULT_VALUE_BUCKETS = 1024
 SKETCH_ACCURACY = 10000         # rank error of the sketch is at most n / 10,000
 
 
-def _with_offsets(df: DataFrame, bucket: str, order: Sequence[Column],
-                  weights: dict[str, Column], groups: Sequence[str]) -> DataFrame:
-    """Inclusive running sums of several weights in (groups, bucket, order) order, in one
-    pass: ``weights`` maps each output column to its weight expression."""
+def running_sums(df: DataFrame, order: Sequence[Column], weights: dict[str, Column],
+                 groups: Sequence[str] = ()) -> DataFrame:
+    """Inclusive running sums of several weights within each group, in one pass: ``weights``
+    maps each output column to its weight expression.
+
+    Group columns must be non-null and their groups few. Rows that share a place in the order
+    end up in one partition, so count them first where they may be many.
+    """
     names = list(weights)
     tmp = {n: f"_w{i}" for i, n in enumerate(names)}
     weighted = df.withColumns({tmp[n]: w for n, w in weights.items()})
-    totals = weighted.groupBy(*groups, bucket).agg(
+    # Written once: another evaluation could draw other borders between the partitions.
+    ranged = materialize(weighted.repartitionByRange(*groups, *order).withColumn(
+        "_part", F.spark_partition_id()), "ranged")
+    totals = ranged.groupBy(*groups, "_part").agg(
         *[F.sum(tmp[n]).alias(f"_t{i}") for i, n in enumerate(names)])
-    before = Window.partitionBy(*groups).orderBy(bucket).rowsBetween(
+    before = Window.partitionBy(*groups).orderBy("_part").rowsBetween(
         Window.unboundedPreceding, -1)
-    offsets = totals.select(*groups, bucket, *[
+    offsets = totals.select(*groups, "_part", *[
         F.coalesce(F.sum(f"_t{i}").over(before), F.lit(0)).alias(f"_o{i}")
         for i in range(len(names))])
-    # groups x buckets rows: small and bounded, so it is broadcast to every task.
-    joined = weighted.join(F.broadcast(offsets), [*groups, bucket])
-    inside = Window.partitionBy(*groups, bucket).orderBy(*order).rowsBetween(
+    # At most one row for each partition and group, so the broadcast is small.
+    joined = ranged.join(F.broadcast(offsets), [*groups, "_part"])
+    inside = Window.partitionBy(*groups, "_part").orderBy(*order).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     out = joined.withColumns({n: F.col(f"_o{i}") + F.sum(tmp[n]).over(inside)
                               for i, n in enumerate(names)})
-    return out.drop(*tmp.values(), *[f"_o{i}" for i in range(len(names))])
+    return out.drop("_part", *tmp.values(), *[f"_o{i}" for i in range(len(names))])
 
 
 def rank_by_hash(df: DataFrame, hash_col: str, tiebreak: Sequence[str],
-                 groups: Sequence[str] = (), out: str = "rank",
-                 bits: int = DEFAULT_HASH_BITS) -> DataFrame:
-    """1-based position of each row within its group in (hash, tiebreak) order.
-
-    The hash must be roughly uniform (see :func:`claimsight.functions.seeded_hash`), which
-    makes the buckets balanced. Group columns must be non-null and few.
-    """
-    bucketed = df.withColumn("_bucket", hash_bucket(hash_col, bits))
+                 groups: Sequence[str] = (), out: str = "rank") -> DataFrame:
+    """1-based position of each row within its group in (hash, tiebreak) order."""
     order = [F.col(hash_col)] + [F.col(c).asc_nulls_last() for c in tiebreak]
-    ranked = _with_offsets(bucketed, "_bucket", order, {out: F.lit(1).cast("long")}, groups)
-    return ranked.drop("_bucket")
+    return running_sums(df, order, {out: F.lit(1).cast("long")}, groups)
 
 
-def _value_edges(df: DataFrame, value_col: str, buckets: int) -> list[float]:
-    probs = [i / buckets for i in range(1, buckets)]
-    row = df.agg(F.percentile_approx(F.col(value_col).cast("double"), probs,
-                                     SKETCH_ACCURACY).alias("edges")).first()
-    edges = sorted({float(e) for e in (row["edges"] or []) if e is not None})
-    return edges
+def prefix_by_value(df: DataFrame, value_col: str, weight_cols: Sequence[str],
+                    descending: bool = False, groups: Sequence[str] = ()) -> DataFrame:
+    """Inclusive running sums of ``weight_cols`` in value order within each group, named
+    ``cum_<col>``. The value column must be non-null."""
+    v = F.col(value_col)
+    return running_sums(df, [v.desc() if descending else v.asc()],
+                        {f"cum_{wc}": F.col(wc).cast("long") for wc in weight_cols}, groups)
 
 
-def prefix_by_value(df: DataFrame, value_col: str, weight_cols: Sequence[str],
-                    descending: bool = False, tiebreak: Sequence[str] = (),
-                    buckets: int = DEFAULT_VALUE_BUCKETS) -> DataFrame:
-    """Inclusive running sums of ``weight_cols`` in value order, named ``cum_<col>``.
+def column_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float],
+                     band_rows: int = 1_000_000) -> dict[tuple[str, float], float | None]:
+    """Exact quantiles of many columns at once, by linear interpolation as in
+    :func:`exact_quantile`; null for a column without values. NaN counts as missing.
 
-    Bucket edges come from one approximate-quantile pass; only the edges (at most
-    ``buckets`` numbers) reach the driver. The value column must be non-null.
+    As long as a wanted rank lies among more than ``band_rows`` values, one sketch of all columns
+    narrows the range around it to a few thousandths. The values that are left are then counted
+    and ranked. Rows are never shuffled by column, and two numbers per quantile reach the driver.
     """
-    edges = _value_edges(df, value_col, buckets) or [0.0]
-    splits = [float("-inf")] + edges + [float("inf")]
-    bucketizer = Bucketizer(splits=splits, inputCol="_v", outputCol="_vb",
-                            handleInvalid="keep")
-    staged = bucketizer.transform(df.withColumn("_v", F.col(value_col).cast("double")))
-    n_buckets = len(splits)
-    bucket_expr = F.col("_vb").cast("int")
-    if descending:
-        bucket_expr = F.lit(n_buckets) - bucket_expr
-    staged = staged.withColumn("_bucket", bucket_expr).drop("_vb", "_v")
-    v = F.col(value_col)
-    order = [v.desc() if descending else v.asc()] + [F.col(c) for c in tiebreak]
-    out = _with_offsets(staged, "_bucket", order,
-                        {f"cum_{wc}": F.col(wc).cast("long") for wc in weight_cols}, ())
-    return out.drop("_bucket")
+    def value(c: str) -> Column:
+        x = F.col(c).cast("double")
+        return F.when(~F.isnan(x), x)
+
+    def total(exprs: list[Column]) -> list:
+        return list(df.agg(*[e.alias(f"_{i}") for i, e in enumerate(exprs)]).first())
+
+    wanted = [(c, q) for c in cols for q in probs]
+    n = dict(zip(cols, total([F.count(value(c)) for c in cols]), strict=True))
+    rank = {(c, q): math.floor(q * (n[c] - 1)) for c, q in wanted if n[c]}
+    band = {k: (float("-inf"), float("inf")) for k in rank}
+    below, inside = {k: 0 for k in rank}, {k: n[k[0]] for k in rank}
+
+    def within(k: tuple[str, float]) -> Column:
+        return value(k[0]).between(*[F.lit(x) for x in band[k]])
+
+    wide = [k for k in rank if inside[k] > band_rows]
+    while wide:
+        sketches = []
+        for k in wide:
+            share, margin = (rank[k] - below[k]) / inside[k], 0.001 + 4.0 / SKETCH_ACCURACY
+            sketches.append(F.percentile_approx(F.when(within(k), value(k[0])), [
+                max(share - margin, 0.0), min(share + margin, 1.0)], SKETCH_ACCURACY))
+        for k, (low, high) in zip(wide, total(sketches), strict=True):
+            band[k] = (low, high)
+        counts = total([F.count_if(value(k[0]) < band[k][0]) for k in wide]
+                       + [F.count_if(within(k)) for k in wide])
+        before = dict(inside)
+        below |= zip(wide, counts[:len(wide)], strict=True)
+        inside |= zip(wide, counts[len(wide):], strict=True)
+        # A range that hardly narrows holds few, frequent values: counting them is cheap.
+        wide = [k for k in wide if band_rows < inside[k] < 0.5 * before[k]]
+
+    if not rank:
+        return dict.fromkeys(wanted)
+    numbered = list(rank)
+    values = F.array(*[F.when(within(k), F.struct(F.lit(i).alias("i"), value(k[0]).alias("x")))
+                       for i, k in enumerate(numbered)])
+    counted = (df.select(F.explode(F.filter(values, lambda v: v.isNotNull())).alias("v"))
+               .groupBy("v.i", "v.x").agg(F.count(F.lit(1)).alias("c")))
+    upto = F.sum("c").over(Window.partitionBy("i").orderBy("x"))
+    first = F.element_at(F.lit([rank[k] - below[k] for k in numbered]), F.col("i") + 1)
+    ends = counted.withColumn("upto", upto).filter(
+        (F.col("upto") > first) & (F.col("upto") - F.col("c") <= first + 1))
+    near = {k: [] for k in numbered}
+    for row in ends.orderBy("i", "x").collect():
+        k = numbered[row["i"]]
+        near[k] += [row["x"]] * min(2, row["upto"] - max(rank[k] - below[k], row["upto"] - row["c"]))
+
+    def at(k: tuple[str, float]) -> float:
+        low, high = near[k][0], near[k][:2][-1]
+        part = k[1] * (n[k[0]] - 1) - rank[k]
+        return low + part * (high - low) if part else low
+    return {k: at(k) if k in rank else None for k in wanted}
 
 
 def exact_quantile(df: DataFrame, value_col: str, q: float, groups: Sequence[str] = (),

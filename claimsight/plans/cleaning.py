@@ -41,7 +41,7 @@ from claimsight.sources.schemas import (BILLING_CLEAN_COLUMNS, CLAIMS_CLEAN_COLU
                                         MASTER_COLUMNS, PATIENT_ATTRIBUTES,
                                         PATIENTS_CLEAN_COLUMNS)
 from claimsight.session import materialize
-from claimsight.sources.tables import read_parquet, read_raw_tables, write_table
+from claimsight.sources.tables import raw_version, read_parquet, read_raw_tables, write_table
 
 # Cleaning thresholds.
 AGE_MIN, AGE_MAX = 18, 95
@@ -305,6 +305,16 @@ class Cleaning:
                                         hot_patients=self.hot_patients,
                                         hot_claims=self.hot_claims), "master")
 
+    def claim_summary(self) -> DataFrame:
+        """One row per clean claim, with its patient's age and risk and its number of clean
+        billing rows."""
+        claims = enrich(self.claims.drop("received_at", "load_seq"), patients_by_id(self.patients),
+                        "patient_id", ["age", "is_high_risk"], split_hot=True,
+                        hot=self.hot_patients)
+        billed = self.billing.groupBy("claim_id").agg(_rows().alias("n_billing_rows"))
+        return claims.join(billed, "claim_id", "left").withColumn(
+            "n_billing_rows", F.coalesce("n_billing_rows", F.lit(0)))
+
     # -- audit views
 
     def orphan_claims(self) -> DataFrame:
@@ -322,18 +332,17 @@ class Cleaning:
         return cleaning_run_stats(self.patients, self.claims, self.master)
 
 
-_RUNS: dict[tuple[str, str], Cleaning] = {}
+_RUNS: dict[tuple[str, str], tuple[tuple, Cleaning]] = {}
 
 
 def cleaning_for(spark: SparkSession, root: str) -> Cleaning:
-    """The materialized cleaning run of the raw tables under ``root``, shared by every
-    report in this Spark application (landing tables are immutable once written)."""
-    key = (spark.sparkContext.applicationId, root)
-    run = _RUNS.get(key)
-    if run is None:
-        run = Cleaning.from_folder(spark, root)
-        _RUNS[key] = run
-    return run
+    """The materialized cleaning run of the raw tables under ``root``, shared by every report in
+    this Spark application until a raw table gets another delivery."""
+    key, version = (spark.sparkContext.applicationId, root), raw_version(root)
+    known = _RUNS.get(key)
+    if known is None or known[0] != version:
+        _RUNS[key] = known = (version, Cleaning.from_folder(spark, root))
+    return known[1]
 
 
 def _final_rows(n: Column) -> Column:

@@ -46,7 +46,18 @@ def run_cleaning(spark: SparkSession, raw_root: str, out_root: str) -> DataFrame
     """Read the three raw tables with declared schemas (dates as text), clean them with an
     audit, build master, and write patients_clean, claims_clean, billing_clean, master,
     quality_log and cleaning_run_stats under ``out_root``. Returns rows per output."""
+    return _write_cleaning(spark, Cleaning.from_folder(spark, raw_root, output_dir=out_root), out_root)
+
+
+def clean_extracts(spark: SparkSession, raw_root: str, out_root: str) -> DataFrame:
+    """:func:`run_cleaning` for raw tables delivered as CSV extracts or Parquet; returns the clean
+    claims with their patient's age and risk and their number of billing rows."""
     run = Cleaning.from_folder(spark, raw_root, output_dir=out_root)
+    _write_cleaning(spark, run, out_root)
+    return run.claim_summary()
+
+
+def _write_cleaning(spark: SparkSession, run: Cleaning, out_root: str) -> DataFrame:
     outputs = {
         "patients_clean": run.patients,
         "claims_clean": run.claims,

@@ -281,9 +281,10 @@ _RUNS: dict[tuple[str, str], ModelRun] = {}
 
 
 def model_run_for(spark: SparkSession, root: str, master: DataFrame) -> ModelRun:
-    """The modelling run over one folder's master table, shared within the application."""
+    """The modelling run over one folder's master table, shared within the application until
+    another master is given."""
     key = (spark.sparkContext.applicationId, root)
-    if key not in _RUNS:
+    if key not in _RUNS or _RUNS[key].master is not master:
         _RUNS[key] = ModelRun(master)
     return _RUNS[key]
 

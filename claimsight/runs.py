@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from claimsight.operators import defects
 from claimsight.plans import cleaning as C
 from claimsight.plans import dashboard, evaluation, features, jobs, models, reports, stress
-from claimsight.sources.tables import landing_glob, read_raw
+from claimsight.sources.tables import raw_files, read_raw
 from claimsight.streaming import landing
 
 SEED = 42
@@ -403,7 +403,7 @@ def claims_stream_dedup_sink(spark: SparkSession, root: str,
                              out_root: str | None = None) -> DataFrame:
     """Stream raw claims into a table that holds each claim's first-arriving record."""
     out, ckpt = _stream_dirs(spark, root, out_root)
-    landed = landing.land_claims_first_arrival(spark, landing_glob(root, "claims"),
+    landed = landing.land_claims_first_arrival(spark, raw_files(root, "claims"),
                                                f"{out}/claims_landed", ckpt, FILES_PER_BATCH)
     return landed.select("claim_id", "patient_id", "admission_date", "discharge_date",
                          "charge_amount", "received_at", "load_seq")
@@ -413,7 +413,7 @@ def claims_stream_monthly_revenue(spark: SparkSession, root: str,
                                   out_root: str | None = None) -> DataFrame:
     """Monthly counts and raw revenue of landed claims, maintained batch by batch."""
     out, ckpt = _stream_dirs(spark, root, out_root)
-    landing.land_claims_first_arrival(spark, landing_glob(root, "claims"),
+    landing.land_claims_first_arrival(spark, raw_files(root, "claims"),
                                       f"{out}/claims_landed", ckpt, FILES_PER_BATCH)
     return landing.monthly_claim_totals(spark, f"{out}/claims_landed",
                                         f"{out}/monthly_revenue", ckpt, FILES_PER_BATCH)
@@ -423,7 +423,7 @@ def billing_stream_status_totals(spark: SparkSession, root: str,
                                  out_root: str | None = None) -> DataFrame:
     """Row counts and write-offs per billing status, maintained as billing records land."""
     out, ckpt = _stream_dirs(spark, root, out_root)
-    return landing.billing_status_totals(spark, landing_glob(root, "billing"),
+    return landing.billing_status_totals(spark, raw_files(root, "billing"),
                                          f"{out}/billing_status", ckpt, FILES_PER_BATCH)
 
 

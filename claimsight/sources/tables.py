@@ -7,38 +7,50 @@ only the columns a plan needs (Parquet column pruning and filter pushdown still
 from __future__ import annotations
 
 import os
+from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegralType, StructType
 
+from claimsight.session import materialize
 from claimsight.sources.schemas import MASTER_COLUMNS, MASTER_SCHEMA, RAW_SCHEMAS
 
 
-def path_exists(path: str) -> bool:
-    """Whether a path exists in the store it names, which Spark's own file systems reach."""
+def _find(pattern: str) -> list:
+    """Status of every file or folder that a path or glob names, in whatever store it lies."""
     spark = SparkSession.active()
-    target = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
+    target = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = target.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(target)
+    return list(found or ())
+
+
+def path_exists(path: str) -> bool:
+    return bool(_find(path))
+
 
+def raw_files(root: str, name: str) -> str:
+    """Where the files of a raw table lie, as a path or glob for batch reads and streams.
 
-def table_path(root: str, name: str) -> str:
-    """Location of a table under a folder: ``<root>/<name>.parquet`` when that exists, else
-    ``<root>/<name>.csv`` when that does, else ``<root>/<name>`` (a folder of part files)."""
-    for file in (f"{name}.parquet", f"{name}.csv"):
-        if path_exists(os.path.join(root, file)):
-            return os.path.join(root, file)
+    The first that exists of ``<name>.parquet`` with any later deliveries named
+    ``<name>-*.parquet`` beside it; CSV extracts ``<name>.csv`` and ``<name>-*.csv``; and the
+    folder ``<name>`` of Parquet files. Other files, such as backups, are no part of the table.
+    """
+    for kind in ("parquet", "csv"):
+        files = os.path.join(root, f"{name}{{,-*}}.{kind}")
+        if path_exists(files):
+            return files
     return os.path.join(root, name)
 
 
-def landing_glob(root: str, name: str) -> str:
-    """Where a stream finds a table's landed files: the folder ``<root>/<name>`` when it
-    exists, else every ``<root>/<name>*.parquet`` file (the table file and any later
-    deliveries written next to it)."""
-    folder = os.path.join(root, name)
-    if path_exists(folder):
-        return folder
-    return os.path.join(root, f"{name}*.parquet")
+def raw_version(root: str, names: Iterable[str] = tuple(RAW_SCHEMAS)) -> tuple:
+    """Changes when a delivery of a raw table is added, replaced or removed."""
+    def state(status) -> tuple:
+        path = status.getPath()
+        spark = SparkSession.active()
+        held = path.getFileSystem(spark._jsc.hadoopConfiguration()).getContentSummary(path)
+        return (path.toString(), status.getModificationTime(), held.getFileCount(), held.getLength())
+    return tuple(state(found) for name in names for found in _find(raw_files(root, name)))
 
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
@@ -49,35 +61,65 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType | None = Non
 
 
 def read_raw(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """One raw landing table (patients, claims or billing) with its declared schema.
+    """One raw landing table (patients, claims or billing) with its declared schema."""
+    path = raw_files(root, name)
+    reader = read_extract if path.endswith(".csv") else read_parquet
+    return reader(spark, path, RAW_SCHEMAS[name])
 
-    Later deliveries next to ``<name>.parquet`` belong to the table, as they do for streams.
+
+def _csv_reader(spark: SparkSession):
+    """Standard quoting: text may hold commas, line breaks, backslashes and doubled quotes.
+
+    A file is read from its start to its end by one task, because a line break does not tell
+    where a record ends. Large extracts are therefore delivered as many files.
     """
-    path = table_path(root, name)
-    if path.endswith(".csv"):
-        return read_extract(spark, path, RAW_SCHEMAS[name])
-    if path.endswith(".parquet"):
-        path = os.path.join(root, f"{name}*.parquet")
-    return read_parquet(spark, path, RAW_SCHEMAS[name])
+    return spark.read.options(header=True, multiLine=True, quote='"', escape='"',
+                              enforceSchema=False)
+
+
+def _numbered_name(file: Column) -> Column:
+    """A file name that sorts by the numbers in it, so part 10 follows part 9."""
+    parts = F.regexp_extract_all(file, F.lit(r"(\d+|\D+)"))
+    return F.array_join(F.transform(parts, lambda p: F.when(
+        p.rlike(r"^\d"), F.lpad(p, 20, "0")).otherwise(p)), "")
 
 
 def read_extract(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """A header CSV extract in the columns and types of ``schema``, matched by name.
+    """Header CSV extracts in the columns and types of ``schema``, matched by name.
 
-    Missing columns and values of another type are null; whole numbers may be written as
-    ``1.0``. Without a ``load_seq`` column, rows are numbered in the order of the file.
+    Empty fields, missing columns and values of another type are null; whole numbers may be
+    written as ``1.0``. All files must have the same header. Without a ``load_seq`` column, rows
+    are numbered from 1 in the order of the files' names, then of their lines. The typed rows are
+    written to the checkpoint folder once, so that later steps don't parse the text again.
     """
-    text = spark.read.option("header", True).csv(path)
+    # Told the separator, the reader leaves line breaks in text as they are. In files whose lines
+    # end with a carriage return too, it belongs to the last field then.
+    text = _csv_reader(spark).option("lineSep", "\n").csv(path)
+    *_, last = text.columns
+    if last.endswith("\r"):
+        text = text.withColumn(last, F.regexp_replace(F.col(f"`{last}`"), "\r\\z", ""))
+    text = text.toDF(*[c.lstrip("\ufeff").rstrip("\r") for c in text.columns])
 
     def column(name: str, dtype: DataType) -> Column:
         if name not in text.columns:
-            missing = F.monotonically_increasing_id() if name == "load_seq" else F.lit(None)
-            return missing.cast(dtype).alias(name)
-        value = F.col(name)
+            return F.lit(None).cast(dtype).alias(name)
+        value = F.nullif(F.col(f"`{name}`"), F.lit(""))
         if isinstance(dtype, IntegralType):
             value = F.coalesce(value.try_cast(dtype), value.try_cast("double").try_cast(dtype))
         return value.try_cast(dtype).alias(name)
-    return text.select(*(column(f.name, f.dataType) for f in schema))
+    typed = text.select(*(column(f.name, f.dataType) for f in schema))
+    if "load_seq" not in schema.fieldNames() or "load_seq" in text.columns:
+        return materialize(typed, "extract")
+
+    lines = materialize(typed.select("*", F.input_file_name().alias("_file"),
+                                     F.monotonically_increasing_id().alias("_line")), "extract")
+    # One row per file, whose lines follow each other within a task.
+    files = lines.groupBy("_file").agg(F.min("_line").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    earlier = Window.orderBy(_numbered_name(F.col("_file"))).rowsBetween(Window.unboundedPreceding, -1)
+    before = F.coalesce(F.sum("_n").over(earlier), F.lit(0))
+    files = materialize(files.select("_file", (before - F.col("_first") + 1).alias("_shift")), "files")
+    return lines.join(files, "_file").withColumn(
+        "load_seq", F.col("_line") + F.col("_shift")).select(*schema.fieldNames())
 
 
 def read_raw_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
@@ -87,7 +129,7 @@ def read_raw_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 def read_csv(spark: SparkSession, path: str, schema: StructType | None = None,
              date_format: str = "yyyy-MM-dd") -> DataFrame:
     """Header CSV scan. An empty field is null. Without a schema, types are inferred."""
-    reader = spark.read.option("header", True).option("dateFormat", date_format)
+    reader = _csv_reader(spark).option("dateFormat", date_format)
     if schema is not None:
         reader = reader.schema(schema)
     else:
@@ -104,9 +146,11 @@ def read_master(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Overwrite a header CSV folder. White space around values is kept."""
-    (df.write.mode("overwrite").option("header", True).option("ignoreLeadingWhiteSpace", False)
-     .option("ignoreTrailingWhiteSpace", False).csv(path))
+    """Overwrite a header CSV folder, in the order of the rows. Quotes in text are doubled, as
+    other tools expect, and white space around values is kept."""
+    df.write.mode("overwrite").options(
+        header=True, quoteAll=True, escape='"', emptyValue="", ignoreLeadingWhiteSpace=False,
+        ignoreTrailingWhiteSpace=False).csv(path)
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:

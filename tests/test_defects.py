@@ -6,6 +6,8 @@ import math
 
 from pyspark.sql import functions as F
 
+from claimsight.functions.hashing import seeded_hash
+from claimsight.operators import defects
 from claimsight.operators.defects import (inject_date_inversions, inject_duplicates,
                                           inject_nulls, inject_outliers, inject_sentinels,
                                           sample_weighted, shuffle_rows)
@@ -79,3 +81,12 @@ def test_weighted_sample_share(spark):
     h, n = 100, 400
     p = 4 * h / (4 * h + n - h)
     assert abs(heavy - p) <= 4 * math.sqrt(p * (1 - p) / 20000)
+
+
+def test_any_number_of_rows_is_chosen_in_the_order_of_their_hashes(spark, monkeypatch):
+    monkeypatch.setattr(defects, "_FEW", 1)
+    df = _table(spark).select("load_seq").withColumn("h", seeded_hash(42, "t", "load_seq"))
+    ordered = [r.load_seq for r in df.orderBy("h", "load_seq").collect()]
+    for n in (0, 1, 700, 2999, 3000, 9000):
+        got = {r.load_seq for r in df.filter(defects.chosen(df, "load_seq", n, 42, "t")).collect()}
+        assert got == set(ordered[:n])

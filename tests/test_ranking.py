@@ -5,12 +5,13 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from claimsight.functions.hashing import seeded_hash
-from claimsight.operators.ranking import (exact_quantile, prefix_by_value, rank_by_hash,
-                                          top_k)
+from claimsight.operators.ranking import (column_quantiles, exact_quantile, prefix_by_value,
+                                          rank_by_hash, top_k)
 
 
 def _linear_quantile(values, q):
@@ -24,7 +25,7 @@ def _linear_quantile(values, q):
 def test_rank_by_hash_matches_a_global_row_number(spark):
     df = spark.range(5000).withColumn("g", (F.col("id") % 3).cast("int")).withColumn(
         "h", seeded_hash(7, "t", "id"))
-    ours = rank_by_hash(df, "h", ["id"], groups=["g"], out="r", bits=6)
+    ours = rank_by_hash(df, "h", ["id"], groups=["g"], out="r")
     brute = df.withColumn("r2", F.row_number().over(Window.partitionBy("g").orderBy("h", "id")))
     joined = ours.join(brute.select("id", "r2"), "id")
     assert joined.filter(F.col("r") != F.col("r2")).count() == 0
@@ -37,7 +38,7 @@ def test_prefix_by_value_many_buckets_and_ties(spark):
             for _ in range(2000)]
     df = spark.createDataFrame(rows, "v double, w long")
     grouped = df.groupBy("v").agg(F.sum("w").alias("w"))
-    ours = prefix_by_value(grouped, "v", ["w"], buckets=16).collect()
+    ours = prefix_by_value(grouped, "v", ["w"]).collect()
     local = {}
     for v, w in rows:
         local[v] = local.get(v, 0) + w
@@ -46,7 +47,7 @@ def test_prefix_by_value_many_buckets_and_ties(spark):
         running += local[v]
         expected[v] = running
     assert {r["v"]: r["cum_w"] for r in ours} == expected
-    desc = prefix_by_value(grouped, "v", ["w"], descending=True, buckets=16).collect()
+    desc = prefix_by_value(grouped, "v", ["w"], descending=True).collect()
     running, expected_desc = 0, {}
     for v in sorted(local, reverse=True):
         running += local[v]
@@ -91,3 +92,28 @@ def test_exact_quantile_keeps_a_null_group(spark):
     df = spark.createDataFrame([(None, 1.0), (None, 3.0), ("a", 5.0)], "g string, x double")
     got = {r["g"]: r["quantile"] for r in exact_quantile(df, "x", 0.5, ["g"]).collect()}
     assert got == {None: 2.0, "a": 5.0}
+
+
+@pytest.mark.parametrize("band_rows", [1_000_000, 300])
+def test_quantiles_of_many_columns(spark, band_rows):
+    rng = np.random.default_rng(4)
+    columns = {"flag": rng.integers(0, 2, 6000), "money": np.round(rng.lognormal(7, 1.2, 6000), 2),
+               "few": rng.choice([1, 2, 1000], 6000, p=[0.5, 0.49, 0.01]), "same": np.full(6000, 7)}
+    rows = [tuple(float(v[i]) for v in columns.values()) + (None, [1.0, 4.0, None][i % 3] if i < 5 else None)
+            for i in range(6000)]
+    df = spark.createDataFrame(rows + [(float("nan"), None, None, None, None, None)],
+                               "flag double, money double, few double, same double, none double, two double")
+    probs = [0.0, 0.5, 0.99, 1.0]
+    got = column_quantiles(df, df.columns, probs, band_rows)
+    for name, values in {**columns, "two": np.array([1.0, 4.0, 1.0, 4.0])}.items():
+        assert [got[name, q] for q in probs] == pytest.approx(list(np.quantile(values, probs)))
+    assert {got["none", q] for q in probs} == {None}
+
+
+def test_running_sums_within_groups(spark):
+    df = spark.range(4000).selectExpr("id % 3 as g", "cast(id * 7919 % 4001 as double) as v", "id % 5 as w")
+    got = {(r.g, r.v): r.cum_w for r in prefix_by_value(df, "v", ["w"], groups=["g"]).collect()}
+    sums = {}
+    for g, v, w in sorted(map(tuple, df.collect())):
+        sums[g] = sums.get(g, 0) + w
+        assert got[g, v] == sums[g]

@@ -133,3 +133,13 @@ def test_landing_resumes_after_a_lost_commit(spark, scratch_dir):
     _write(src, "claims-1.parquet", BATCHES[1])
     landed = landing.land_claims_first_arrival(spark, src, sink, ckpt)
     assert sorted(r["load_seq"] for r in landed.collect()) == [1, 3, 4]
+
+
+def test_landing_with_a_new_checkpoint_lands_what_is_missing(spark, scratch_dir):
+    src, sink = (os.path.join(scratch_dir, d) for d in ("src", "sink"))
+    os.makedirs(src)
+    _write(src, "claims-0.parquet", BATCHES[0])
+    landing.land_claims_first_arrival(spark, src, sink, os.path.join(scratch_dir, "ck-1"))
+    _write(src, "claims-1.parquet", BATCHES[1])
+    landed = landing.land_claims_first_arrival(spark, src, sink, os.path.join(scratch_dir, "ck-2"))
+    assert sorted(r["load_seq"] for r in landed.collect()) == [1, 3, 4]
