@@ -110,3 +110,21 @@ def attach_detail(fact: DataFrame, detail: DataFrame, key: str,
 def append_rows(a: DataFrame, b: DataFrame) -> DataFrame:
     """Union by column name that keeps duplicates."""
     return a.unionByName(b)
+
+
+def next_event(rows: DataFrame, at: str, events: DataFrame, event_at: str, key: str, days: int,
+               out: str) -> DataFrame:
+    """Adds the number of days from ``at`` to the key's first event 1 to ``days`` days later.
+
+    Time is cut into spans of ``days`` days. The events of a span are reduced to their distinct
+    dates, which the rows of that span and of the one before see: at most two spans of dates per
+    row. So no key's rows meet each other in pairs, and a key with very many rows is spread over
+    its spans. Null when there is no such event; null keys and dates have none.
+    """
+    day, span = F.unix_date(event_at), F.floor(F.unix_date(event_at) / days)
+    ahead = (events.filter(F.col(event_at).isNotNull())
+             .select(key, day.alias("_day"), F.explode(F.array(span - 1, span)).alias("_span"))
+             .groupBy(key, "_span").agg(F.collect_set("_day").alias("_days")))
+    seen = rows.withColumn("_span", F.floor(F.unix_date(at) / days)).join(ahead, [key, "_span"], "left")
+    first = F.array_min(F.filter("_days", lambda d: d > F.unix_date(at))) - F.unix_date(at)
+    return seen.withColumn(out, F.when(first <= days, first)).select(*rows.columns, out)

@@ -8,12 +8,15 @@ raw tables once.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimsight.operators import defects
 from claimsight.plans import cleaning as C
-from claimsight.plans import dashboard, evaluation, features, jobs, models, reports, stress
+from claimsight.plans import dashboard, data_checks, evaluation, features, jobs, models, reports, stress
+from claimsight.sources.schemas import RAW_SCHEMAS
 from claimsight.sources.tables import raw_files, read_raw
 from claimsight.streaming import landing
 
@@ -86,6 +89,21 @@ def cleaning_run_stats(spark: SparkSession, root: str) -> DataFrame:
     return C.cleaning_for(spark, root).run_stats()
 
 
+def raw_data_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Gaps, distinct values and distribution of every column of the raw tables."""
+    return reduce(DataFrame.unionByName, (data_checks.profile(read_raw(spark, root, name), name)
+                                          for name in RAW_SCHEMAS))
+
+
+def mrn_dedup_losses(spark: SparkSession, root: str) -> DataFrame:
+    run = C.cleaning_for(spark, root)
+    return data_checks.dedup_losses(run.patients_raw, run.patients_dedup, run.claims_dedup)
+
+
+def visit_based_readmissions(spark: SparkSession, root: str) -> DataFrame:
+    return data_checks.visit_readmissions(C.cleaning_for(spark, root).claims)
+
+
 # ---------------------------------------------------------------- jobs with outputs
 
 def claims_cleaning_run(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
