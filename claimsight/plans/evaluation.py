@@ -2,21 +2,24 @@
 
 Scores are first grouped by distinct value (a hot score collapses to one row per task
 before the shuffle); the ROC curve and the area under it are then prefix sums over the
-distinct scores, computed bucket by bucket (see :mod:`claimsight.operators.ranking`).
+distinct scores, computed partition by partition (see :mod:`claimsight.operators.ranking`).
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimsight.functions.numeric import round_half_even
 from claimsight.operators.ranking import prefix_by_value
+from claimsight.session import materialize
 
 
-def _pos_neg_by_score(df: DataFrame, score: str, label: str) -> DataFrame:
+def _pos_neg_by_score(df: DataFrame, score: str, label: str, groups: Sequence[str] = ()) -> DataFrame:
     return (df.filter(F.col(score).isNotNull() & F.col(label).isNotNull())
-              .groupBy(F.col(score).cast("double").alias("_s"))
+              .groupBy(*groups, F.col(score).cast("double").alias("_s"))
               .agg(F.count_if(F.col(label) == 1).alias("pos"),
                    F.count_if(F.col(label) == 0).alias("neg")))
 
@@ -80,42 +83,54 @@ def confusion_matrix(df: DataFrame, prediction: Column, label: str) -> DataFrame
                           F.col("r.n").cast("long").alias("n"))
 
 
-def roc_curve(df: DataFrame, score: str, label: str, stride: int = 10) -> DataFrame:
-    """ROC points (position, fpr, tpr) by descending score threshold.
+def roc_curve(df: DataFrame, score: str, label: str, stride: int = 10,
+              groups: Sequence[str] = ()) -> DataFrame:
+    """ROC points (``groups``, position, fpr, tpr) by descending score threshold.
 
     One point per distinct score holds the negatives (fp) and positives (tp) scoring at
     least that value. Interior points where neither count's second difference is non-zero
     lie on a straight run and are dropped; the first and last points stay; (0, 0) is
-    prepended. Points are numbered from 0 and every ``stride``-th is returned.
+    prepended. Points are numbered from 0 and every ``stride``-th is returned. A group (such as
+    a model) without rows of both classes has no curve; without groups, its rates are null.
 
     Neighbouring points are found by equi-joins on their index, not by an ordered window,
     so no step needs the whole curve in one task.
     """
-    by_score = _pos_neg_by_score(df, score, label).withColumn("_one", F.lit(1))
-    cum = prefix_by_value(by_score, "_s", ["pos", "neg", "_one"], descending=True)
-    pts = cum.select(F.col("cum__one").alias("i"), F.col("cum_pos").alias("tp"),
-                     F.col("cum_neg").alias("fp"))
-    totals = pts.agg(F.max("i").alias("m"), F.max("tp").alias("P"), F.max("fp").alias("N"))
-    tot = totals.select(F.struct("m", "P", "N").alias("t")).scalar()
-    prev = pts.select((F.col("i") + 1).alias("i"), F.col("tp").alias("tp_prev"),
+    groups = list(groups)
+    by_score = _pos_neg_by_score(df, score, label, groups).withColumn("_one", F.lit(1))
+    cum = prefix_by_value(by_score, "_s", ["pos", "neg", "_one"], descending=True, groups=groups)
+    pts = materialize(cum.select(*groups, F.col("cum__one").alias("i"), F.col("cum_pos").alias("tp"),
+                                 F.col("cum_neg").alias("fp")), "roc-points")
+    # One row per group, so the broadcast is small.
+    totals = F.broadcast(pts.groupBy(*groups).agg(
+        F.max("i").alias("m"), F.max("tp").alias("P"), F.max("fp").alias("N")))
+
+    def with_totals(points: DataFrame) -> DataFrame:
+        return points.join(totals, groups) if groups else points.crossJoin(totals)
+    prev = pts.select(*groups, (F.col("i") + 1).alias("i"), F.col("tp").alias("tp_prev"),
                       F.col("fp").alias("fp_prev"))
-    nxt = pts.select((F.col("i") - 1).alias("i"), F.col("tp").alias("tp_next"),
+    nxt = pts.select(*groups, (F.col("i") - 1).alias("i"), F.col("tp").alias("tp_next"),
                      F.col("fp").alias("fp_next"))
-    joined = pts.join(prev, "i", "left").join(nxt, "i", "left")
+    joined = with_totals(pts.join(prev, [*groups, "i"], "left").join(nxt, [*groups, "i"], "left"))
     bend = (((F.col("tp_next") - 2 * F.col("tp") + F.col("tp_prev")) != 0)
             | ((F.col("fp_next") - 2 * F.col("fp") + F.col("fp_prev")) != 0))
-    keep = (F.col("i") == 1) | (F.col("i") == tot["m"]) | F.coalesce(bend, F.lit(False))
-    kept = joined.filter(keep).select("i", "tp", "fp").withColumn("_one", F.lit(1))
-    numbered = prefix_by_value(kept, "i", ["_one"]).select(
-        F.col("cum__one").alias("position"), "tp", "fp")
-    origin = pts.sparkSession.range(1).select(F.lit(0).cast("long").alias("position"),
-                                              F.lit(0).cast("long").alias("tp"),
-                                              F.lit(0).cast("long").alias("fp"))
-    curve = numbered.unionByName(origin)
-    fpr = F.when(tot["N"] > 0, F.col("fp") / tot["N"].cast("double"))
-    tpr = F.when(tot["P"] > 0, F.col("tp") / tot["P"].cast("double"))
+    keep = (F.col("i") == 1) | (F.col("i") == F.col("m")) | F.coalesce(bend, F.lit(False))
+    kept = joined.filter(keep).select(*groups, "i", "tp", "fp", "P", "N").withColumn("_one", F.lit(1))
+    numbered = prefix_by_value(kept, "i", ["_one"], groups=groups).withColumnRenamed(
+        "cum__one", "position").select(*groups, "position", "tp", "fp", "P", "N")
+    zero = F.lit(0).cast("long")
+    if groups:
+        origin = with_totals(pts.select(*groups).distinct())
+    else:
+        origin = with_totals(pts.sparkSession.range(1))
+    curve = numbered.unionByName(origin.select(
+        *groups, zero.alias("position"), zero.alias("tp"), zero.alias("fp"), "P", "N"))
+    if groups:
+        curve = curve.filter("P > 0 and N > 0")
+    fpr = F.when(F.col("N") > 0, F.col("fp") / F.col("N").cast("double"))
+    tpr = F.when(F.col("P") > 0, F.col("tp") / F.col("P").cast("double"))
     return (curve.filter(F.col("position") % F.lit(int(stride)) == 0)
-                 .select(F.col("position").cast("int"), fpr.alias("fpr"), tpr.alias("tpr")))
+                 .select(*groups, F.col("position").cast("int"), fpr.alias("fpr"), tpr.alias("tpr")))
 
 
 def calibration_table(scored: DataFrame, probability: str, label: str,

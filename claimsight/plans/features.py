@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from claimsight.functions.hashing import seeded_hash
 from claimsight.operators.encoding import category_levels, one_hot
-from claimsight.operators.ranking import exact_quantile, rank_by_hash
+from claimsight.operators.ranking import column_quantiles, rank_by_hash
 
 NUMERIC_FEATURES = [
     "age", "bmi", "length_of_stay", "charge_amount", "reimbursed_amt", "revenue_gap",
@@ -42,36 +42,39 @@ class FeatureTable:
     names: list[str]
 
 
-def numeric_medians(df: DataFrame, cols: list[str]) -> dict[str, float | None]:
-    """Exact median of every column (the mean of the two middle values when even)."""
-    long = df.select(F.explode(F.array(*[
-        F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("value"))
-        for c in cols])).alias("r")).select("r.*")
-    med = exact_quantile(long, "value", 0.5, groups=["feature"], out="median")
-    found = {r["feature"]: r["median"] for r in med.collect()}
-    return {c: found.get(c) for c in cols}
+@dataclass
+class Encoder:
+    """What features need to know about a population: medians and category levels.
+
+    Learned from one table, it can be applied to another, such as later years: nulls take the
+    medians of the first table, and a category value that it did not have sets all indicators of
+    its column to 0.
+    """
+
+    medians: dict[str, float | None]
+    levels: dict[str, list[str]]
+
+    @classmethod
+    def learn(cls, labelled: DataFrame) -> Encoder:
+        medians = column_quantiles(labelled, NUMERIC_FEATURES, [0.5])
+        return cls({c: medians[c, 0.5] for c in NUMERIC_FEATURES},
+                   category_levels(labelled, CATEGORICAL_FEATURES))
+
+    def apply(self, labelled: DataFrame) -> FeatureTable:
+        columns = {}
+        for c in NUMERIC_FEATURES:
+            columns[c] = F.coalesce(F.col(c).cast("double"), F.lit(self.medians[c]).cast("double"))
+        columns |= one_hot(self.levels, drop_first=True)
+        # The feature names travel with the column as metadata, in vector order.
+        features = F.array(*columns.values()).alias("features", metadata={"feature_names": list(columns)})
+        return FeatureTable(labelled.select(*KEY, features, F.col(LABEL).cast("int").alias("label")),
+                            list(columns))
 
 
 def build_features(master: DataFrame) -> FeatureTable:
     """Feature vectors and labels for every master row with a label."""
     labelled = master.filter(F.col(LABEL).isNotNull())
-    levels = category_levels(labelled, CATEGORICAL_FEATURES)
-    medians = numeric_medians(labelled, NUMERIC_FEATURES)
-    names, exprs = [], []
-    for c in NUMERIC_FEATURES:
-        x = F.col(c).cast("double")
-        if medians[c] is not None:
-            x = F.coalesce(x, F.lit(float(medians[c])))
-        names.append(c)
-        exprs.append(x)
-    for name, indicator in one_hot(levels, drop_first=True):
-        names.append(name)
-        exprs.append(indicator)
-    # The feature names travel with the column as metadata, in vector order.
-    rows = labelled.select(*KEY, F.array(*exprs).alias("features",
-                                                    metadata={"feature_names": names}),
-                           F.col(LABEL).cast("int").alias("label"))
-    return FeatureTable(rows, names)
+    return Encoder.learn(labelled).apply(labelled)
 
 
 def class_counts(rows: DataFrame, label: str = "label") -> dict[int, int]:

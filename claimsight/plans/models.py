@@ -22,7 +22,7 @@ import json
 import math
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.ml.classification import (GBTClassifier, LogisticRegression,
                                        RandomForestClassifier)
@@ -31,8 +31,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimsight.functions.numeric import round_half_even
+from claimsight.operators.cleaning import keep_first
 from claimsight.plans import evaluation as ev
-from claimsight.plans.features import (FeatureTable, balance_weights, build_features,
+from claimsight.plans.features import (LABEL, Encoder, FeatureTable, balance_weights, build_features,
                                        class_counts, standardization_stats, standardize,
                                        stratified_folds, stratified_split)
 from claimsight.session import materialize
@@ -213,6 +214,14 @@ class ModelRun:
     def best_name(self) -> str:
         return self.comparison.filter("is_best").select("model").first()["model"]
 
+    @cached_property
+    def roc_curves(self) -> DataFrame:
+        """Every tenth ROC point of each model on the test rows."""
+        scored = [self.fit(name).score(self.test).select(
+            F.lit(name).alias("model"), "probability", "label") for name in MODEL_NAMES]
+        return materialize(ev.roc_curve(reduce(DataFrame.unionByName, scored), "probability", "label",
+                                        10, groups=["model"]), "roc-curves")
+
     def scoring(self) -> DataFrame:
         """Every labelled row scored by the best model trained on the training rows."""
         scored = self.fit(self.best_name).score(self.split)
@@ -277,6 +286,55 @@ class ModelRun:
                   "is_best boolean, cv_auc_mean double, cv_auc_std double")
 
 
+def backtest(master: DataFrame, parallelism: int = 5,
+             fitters: dict | None = None) -> DataFrame:
+    """Test the models on each admission year after training them on all earlier years.
+
+    One row per ``test_year`` and ``model``: training claims, test claims, readmitted test claims
+    and the AUC (4 places; null where either side lacks a class). Each claim counts once, however
+    many billing rows it has. Medians, category levels, scaling and class weights come from the
+    training claims alone.
+    """
+    fitters = fitters or FITTERS
+    dated = master.filter(F.col(LABEL).isNotNull() & F.col("admission_date").isNotNull())
+    claims = materialize(keep_first(dated, ["claim_id"], ["billing_row_id"]), "backtest-claims")
+    counts = {(r["admission_year"], r[LABEL]): r["n"] for r in claims.groupBy(
+        "admission_year", LABEL).agg(F.count(F.lit(1)).alias("n")).collect()}
+    years = sorted({year for year, _ in counts})
+
+    def size(chosen: list[int], label: int | None = None) -> int:
+        return sum(n for (year, y), n in counts.items() if year in chosen and label in (None, y))
+
+    def prepare(year: int) -> tuple[DataFrame, DataFrame, list[str]]:
+        before = claims.filter(F.col("admission_year") < year)
+        encoder = Encoder.learn(before)
+        train = encoder.apply(before)
+        test = encoder.apply(claims.filter(F.col("admission_year") == year))
+        return (materialize(train.rows, "backtest-train").cache(),
+                materialize(test.rows, "backtest-test"), train.names)
+
+    def measure(task: tuple[int, str]) -> tuple:
+        year, name = task
+        past = [y for y in years if y < year]
+        auc = None
+        if all(size(side, label) for side in (past, [year]) for label in (0, 1)):
+            train, test, names = tables[year]
+            scored = fitters[name](train, names).score(test)
+            auc = ev.roc_auc(scored, "probability", "label").select(
+                round_half_even("auc", 4)).first()[0]
+        return year, name, size(past), size([year]), size([year], 1), auc
+
+    tasks = [(year, name) for year in years[1:] for name in fitters]
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        tables = dict(zip(years[1:], pool.map(prepare, years[1:]), strict=True))
+        rows = list(pool.map(measure, tasks))
+    for train, _, _ in tables.values():
+        train.unpersist()
+    return master.sparkSession.createDataFrame(
+        rows, "test_year int, model string, n_train long, n_test long, n_positive long, "
+              "auc_roc double")
+
+
 _RUNS: dict[tuple[str, str], ModelRun] = {}
 
 
@@ -290,11 +348,12 @@ def model_run_for(spark: SparkSession, root: str, master: DataFrame) -> ModelRun
 
 
 def write_results(run: ModelRun, out_root: str) -> DataFrame:
-    """Write model results and the best model's top features as JSON record sets."""
+    """Write model results, their ROC curves and the best model's top features as JSON record sets."""
     base = out_root.rstrip("/")
     results = run.results()
     write_records(results, f"{base}/model_results")
     write_records(run.importance(), f"{base}/feature_importance")
+    write_records(run.roc_curves, f"{base}/roc_curves")
     (run.master.sparkSession.createDataFrame(
         [(json.dumps({"best_model": run.best_name, "features": run.table.names}),)],
         "summary string").coalesce(1).write.mode("overwrite").text(f"{base}/model_summary"))

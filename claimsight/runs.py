@@ -17,7 +17,7 @@ from claimsight.operators import defects
 from claimsight.plans import cleaning as C
 from claimsight.plans import dashboard, data_checks, evaluation, features, jobs, models, reports, stress
 from claimsight.sources.schemas import RAW_SCHEMAS
-from claimsight.sources.tables import raw_files, read_raw
+from claimsight.sources.tables import raw_files, read_raw, write_records, write_table
 from claimsight.streaming import landing
 
 SEED = 42
@@ -406,6 +406,23 @@ def readmission_model_run(spark: SparkSession, root: str,
     return models.write_results(_models(spark, root), out)
 
 
+def model_roc_curves(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """ROC curve of each readmission model on the test rows, saved beside the model results."""
+    out = out_root or jobs.default_output_dir(spark, root, "models")
+    curves = _models(spark, root).roc_curves
+    write_records(curves, f"{out}/roc_curves")
+    return curves
+
+
+def readmission_yearly_backtest(spark: SparkSession, root: str,
+                                out_root: str | None = None) -> DataFrame:
+    """Each year's claims tested on models trained on all earlier years, saved per year and model."""
+    out = out_root or jobs.default_output_dir(spark, root, "backtest")
+    results = models.backtest(_master(spark, root))
+    write_table(results, f"{out}/results", ["test_year", "model"])
+    return results
+
+
 # ---------------------------------------------------------------- streaming landing
 
 FILES_PER_BATCH = 1000

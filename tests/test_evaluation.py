@@ -62,6 +62,20 @@ def test_roc_curve_matches_brute_force(spark):
         assert got == want
 
 
+def test_roc_curves_of_several_models(spark):
+    rnd = random.Random(6)
+    rows = [(m, rnd.randint(0, 30 * k) / 8, int(rnd.random() < 0.4)) for k, m in enumerate("abc", 1)
+            for _ in range(300 * k)] + [("one class", 0.5, 1), ("one class", 0.7, 1)]
+    df = spark.createDataFrame(rows, "model string, s double, y int")
+    got = {}
+    for r in roc_curve(df, "s", "y", 1, groups=["model"]).collect():
+        got.setdefault(r["model"], []).append((r["position"], round(r["fpr"], 12), round(r["tpr"], 12)))
+    assert set(got) == set("abc")
+    for m in "abc":
+        want = _brute_roc(*zip(*[(s, y) for model, s, y in rows if model == m]))
+        assert sorted(got[m]) == [(i, round(f, 12), round(t, 12)) for i, f, t in want]
+
+
 def test_calibration_bins(spark):
     from claimsight.plans.evaluation import calibration_table
     rows = [(0.05, 0), (0.07, 1), (0.95, 1), (1.0, 1), (0.5, 0), (None, 1)]

@@ -10,7 +10,10 @@ from pyspark.sql import functions as F
 
 from claimsight.plans.features import (balance_weights, stratified_folds, stratified_split,
                                        holdout_allocation)
-from claimsight.plans.models import feature_importance, fit_logistic, fit_random_forest
+from claimsight.plans import models
+from claimsight.plans.features import CATEGORICAL_FEATURES, NUMERIC_FEATURES, Encoder
+from claimsight.plans.models import backtest, feature_importance, fit_logistic, fit_random_forest
+from claimsight.sources.tables import read_report
 
 
 def _rows(spark, n=600, seed=1):
@@ -115,3 +118,77 @@ def test_standardization_stats_match_numpy(spark):
         assert abs(stats[i]["std"] - x[:, i].std()) < 1e-9
     assert stats[3]["std"] == 0.0 and stats[3]["scale"] == 1.0
     assert stats[0]["feature"] == "a"
+
+
+def _planted_master(spark, n=3000):
+    """Claims of three years in which long stays lead to readmission; made up for the test."""
+    rnd = random.Random(3)
+    rows = []
+    for i in range(n):
+        year, stay = 2020 + i % 3, rnd.randint(0, 30)
+        payer = rnd.choice(["A", "B"] + ["C"] * (year == 2022))
+        rows.append((f"C{i}", i, stay, int(rnd.random() < stay / 40), year, payer))
+    made = spark.createDataFrame(rows, "claim_id string, billing_row_id long, length_of_stay int, "
+                                       "readmit_30day int, admission_year int, payer_type string")
+    made = made.withColumn("admission_date", F.make_date("admission_year", F.lit(5), F.lit(1)))
+    for c in [*NUMERIC_FEATURES, *CATEGORICAL_FEATURES]:
+        if c not in made.columns:
+            made = made.withColumn(c, F.lit(1.0) if c in NUMERIC_FEATURES else F.lit("x"))
+    return made
+
+
+def test_encoder_values_come_from_the_training_rows(spark):
+    master = _planted_master(spark, 300).withColumn(
+        "bmi", F.when(F.col("billing_row_id") % 4 > 0, F.col("billing_row_id").cast("double")))
+    train, test = master.filter("admission_year < 2022"), master.filter("admission_year = 2022")
+    encoder = Encoder.learn(train)
+    table = encoder.apply(test.withColumn("bmi", F.lit(None).cast("double")))
+    known = [r.bmi for r in train.collect() if r.bmi is not None]
+    at = {name: i for i, name in enumerate(table.names)}
+    assert "payer_type_B" in at and "payer_type_C" not in at
+    payers = {r.claim_id: r.payer_type for r in test.collect()}
+    for r in table.rows.collect():
+        assert r.features[at["bmi"]] == np.median(known)
+        assert r.features[at["payer_type_B"]] == (payers[r.claim_id] == "B")
+
+
+def test_backtest_trains_on_earlier_years_only(spark):
+    master = _planted_master(spark)
+    twice = master.unionByName(master.withColumn("billing_row_id", F.col("billing_row_id") + 10_000))
+    seen = []
+
+    def fit(train, names):
+        seen.append(train.count())
+        return fit_random_forest(train, num_trees=10, max_depth=4)
+    got = {r.test_year: r for r in backtest(twice, fitters={"forest": fit}).collect()}
+    assert {y: (r.n_train, r.n_test) for y, r in got.items()} == {2021: (1000, 1000), 2022: (2000, 1000)}
+    assert sorted(seen) == [1000, 2000]
+    labels = [r.readmit_30day for r in master.filter("admission_year = 2022").collect()]
+    assert got[2022].n_positive == sum(labels)
+    assert all(r.auc_roc > 0.65 for r in got.values())
+    one_class = backtest(master.withColumn("readmit_30day", F.lit(0)), fitters={"forest": fit})
+    assert {r.auc_roc for r in one_class.collect()} == {None}
+
+
+def test_the_modelling_job_on_a_planted_signal(spark, scratch_dir, monkeypatch):
+    """All three models, with fewer trees to save time."""
+    monkeypatch.setattr(models, "FITTERS", {
+        "Logistic Regression": fit_logistic,
+        "Random Forest": lambda train, names: fit_random_forest(train, num_trees=10, max_depth=4),
+        "Gradient Boosting": lambda train, names: models.fit_gradient_boosting(train, stages=5)})
+    run = models.ModelRun(_planted_master(spark))
+    results = {r.model: r for r in models.write_results(run, scratch_dir).collect()}
+    assert list(results) == models.MODEL_NAMES
+    tests = run.test.collect()
+    for name, r in results.items():
+        assert r.tp + r.fp + r.fn + r.tn == len(tests) == 600 and r.auc_roc > 0.65
+        scored = [(s.probability, s.label) for s in run.fit(name).score(run.test).collect()]
+        pairs = [(p > q) + (p == q) / 2 for p, y in scored if y for q, z in scored if not z]
+        assert abs(r.auc_roc - np.mean(pairs)) < 1e-4
+    best = max(results.values(), key=lambda r: r.auc_roc)
+    assert [r.model for r in results.values() if r.is_best] == [best.model]
+    folds = run.cross_validation.collect()
+    assert len(folds) == 5 and abs(np.mean([f.auc for f in folds]) - best.cv_auc_mean) < 1e-4
+    curves = read_report(spark, scratch_dir, "roc_curves").collect()
+    assert {c.model for c in curves} == set(models.MODEL_NAMES)
+    assert all(0 <= c.fpr <= 1 and 0 <= c.tpr <= 1 for c in curves)
