@@ -15,7 +15,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from claimsight.plans import reports
 from claimsight.plans.cleaning import Cleaning
-from claimsight.session import lasting_dir
+from claimsight.session import lasting_dir, materialize
 from claimsight.sources.tables import read_parquet, read_records, write_records, write_table
 
 COUNTS_SCHEMA = StructType([StructField("output", StringType(), False),
@@ -72,13 +72,15 @@ def _write_cleaning(spark: SparkSession, run: Cleaning, out_root: str) -> DataFr
     return _counts(spark, list(outputs.items()), COUNTS_SCHEMA)
 
 
-def _run_reports(spark: SparkSession, master: DataFrame, chosen: dict,
+def _run_reports(spark: SparkSession, master: DataFrame, chosen: dict, groupings: list[str],
                  out_root: str) -> DataFrame:
     base = out_root.rstrip("/")
+    # Written once, so that master is read once however many reports there are.
+    totals = materialize(reports.summary(master, groupings), "summary")
     written = []
     for name, report in chosen.items():
         path = f"{base}/{name}"
-        result = report(master)
+        result = report(totals)
         write_records(result, path)
         written.append((name, read_records(spark, path, result.schema)))
     return _counts(spark, written, REPORT_COUNTS_SCHEMA)
@@ -87,9 +89,9 @@ def _run_reports(spark: SparkSession, master: DataFrame, chosen: dict,
 def run_eda_reports(spark: SparkSession, master: DataFrame, out_root: str) -> DataFrame:
     """Write the five exploratory record sets (readmit_by_dept, revenue_by_payer,
     risk_factor_readmit, monthly_revenue, kpi_snapshot) as JSON; rows per record set."""
-    return _run_reports(spark, master, reports.EDA_REPORTS, out_root)
+    return _run_reports(spark, master, reports.EDA_REPORTS, reports.EDA_GROUPINGS, out_root)
 
 
 def run_revenue_reports(spark: SparkSession, master: DataFrame, out_root: str) -> DataFrame:
     """Write the eight revenue record sets as JSON; rows per record set."""
-    return _run_reports(spark, master, reports.REVENUE_REPORTS, out_root)
+    return _run_reports(spark, master, reports.REVENUE_REPORTS, reports.REVENUE_GROUPINGS, out_root)

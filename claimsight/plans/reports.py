@@ -13,15 +13,22 @@ Conventions shared by every report:
 Each report is one grouped aggregate (partial aggregation in every map task, so a hot
 group never moves more than one partial row per task) followed by work on the small
 aggregated result.
+
+The exploratory and revenue reports need only sums and counts per department, payer, procedure,
+month, risk flag or patient. They take master itself, or the :func:`summary` of it, from which a
+job derives all of its reports after reading master once.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimsight.functions.dates import month_label, quarter_label
-from claimsight.functions.numeric import money_mean, money_sum, round_half_even, safe_ratio
+from claimsight.functions.numeric import lift_pct, money_sum, round_half_even, safe_ratio
 from claimsight.operators.aggregates import flag_lift
 from claimsight.operators.ranking import exact_quantile, top_k
 from claimsight.operators.timeseries import growth_pct, resample_monthly, rolling_mean
@@ -44,29 +51,77 @@ def _non_null(df: DataFrame, *cols: str) -> DataFrame:
     return df.filter(cond)
 
 
+# ---------------------------------------------------------------- sums and counts of master
+
+EVERYTHING = "everything"
+MONTH = "month"
+MONEY = ["charge_amount", "reimbursed_amt", "revenue_gap", "write_off_amount"]
+NUMBERS = ["collection_rate", "claim_denied", "readmit_30day", "length_of_stay",
+           "payment_delay_days"]
+
+
+def summary(master: DataFrame, groupings: Sequence[str]) -> DataFrame:
+    """For each grouping (a column, ``MONTH`` of admission or ``EVERYTHING``), one row per value:
+    ``grouping, value, n_rows`` and the sum and count of every measure, money in whole cents.
+
+    All groupings come from one scan. Rows of several summaries can be added up.
+    """
+    def value(grouping: str) -> Column:
+        if grouping == EVERYTHING:
+            return F.lit(EVERYTHING)
+        source = F.trunc("admission_date", "month") if grouping == MONTH else F.col(grouping)
+        return source.cast("string")
+    if len(groupings) == 1:
+        keyed = master.select("*", F.lit(groupings[0]).alias("grouping"), value(groupings[0]).alias("value"))
+    else:
+        keyed = master.select("*", F.inline(F.array(*[
+            F.struct(F.lit(g).alias("grouping"), value(g).alias("value")) for g in groupings])))
+    totals = {c: F.sum(F.rint(F.col(c) * 100).cast("long")) for c in MONEY}
+    totals |= {c: F.sum(c) for c in NUMBERS}
+    return keyed.groupBy("grouping", "value").agg(
+        _rows().alias("n_rows"), *[total.alias(c) for c, total in totals.items()],
+        *[F.count(c).alias(f"n_{c}") for c in totals])
+
+
+def _totals(source: DataFrame, grouping: str) -> DataFrame:
+    """The summary rows of one grouping, its non-null values in a column named after it."""
+    rows = source if "grouping" in source.columns else summary(source, [grouping])
+    return rows.filter((F.col("grouping") == grouping) & F.col("value").isNotNull()).withColumnRenamed(
+        "value", grouping)
+
+
+def _money(c: str) -> Column:
+    return F.coalesce(F.col(c), F.lit(0)) / 100.0
+
+
+def _mean(c: str) -> Column:
+    return F.try_divide(F.col(c).cast("double"), F.col(f"n_{c}").cast("double")) / F.lit(
+        100.0 if c in MONEY else 1.0)
+
+
 # ---------------------------------------------------------------- exploratory reports
 
 def readmit_by_dept(master: DataFrame) -> DataFrame:
     """30-day readmission rate (percent, 2 places) and labelled rows per department,
     highest unrounded rate first."""
-    agg = _non_null(master, "department").groupBy("department").agg(
-        F.avg("readmit_30day").alias("_rate"), F.count("readmit_30day").alias("n_claims"))
+    agg = _readmission(master)
     return (agg.orderBy(F.col("_rate").desc_nulls_last(), F.col("department"))
                .select("department", _r(F.col("_rate") * 100, 2).alias("readmit_rate"),
                        "n_claims"))
 
 
-def _payer_or_dept_money(df: DataFrame, key: str, collected_name: str) -> DataFrame:
-    return _non_null(df, key).groupBy(key).agg(
-        _r(money_sum("charge_amount"), 2).alias("total_charged"),
-        _r(money_sum("reimbursed_amt"), 2).alias(collected_name),
-        _r(money_sum("revenue_gap"), 2).alias("total_gap"),
-        _r(F.avg("collection_rate"), 2).alias("avg_collection"),
-        _rows().alias("n_claims"),
-        _r(F.avg("claim_denied"), 2).alias("denial_rate"),
-        F.avg("length_of_stay").alias("_avg_los"),
-        F.avg("payment_delay_days").alias("_avg_delay"),
-    )
+def _readmission(master: DataFrame) -> DataFrame:
+    return _totals(master, "department").select(
+        "department", _mean("readmit_30day").alias("_rate"), F.col("n_readmit_30day").alias("n_claims"))
+
+
+def _payer_or_dept_money(master: DataFrame, key: str, collected_name: str) -> DataFrame:
+    return _totals(master, key).select(
+        key, _money("charge_amount").alias("total_charged"),
+        _money("reimbursed_amt").alias(collected_name), _money("revenue_gap").alias("total_gap"),
+        _r(_mean("collection_rate"), 2).alias("avg_collection"), F.col("n_rows").alias("n_claims"),
+        _r(_mean("claim_denied"), 2).alias("denial_rate"), _mean("length_of_stay").alias("_avg_los"),
+        _mean("payment_delay_days").alias("_avg_delay"))
 
 
 def payer_revenue_summary(master: DataFrame) -> DataFrame:
@@ -82,19 +137,28 @@ def payer_revenue_summary(master: DataFrame) -> DataFrame:
 
 def risk_factor_readmit(master: DataFrame) -> DataFrame:
     """Readmission percentage without and with each risk flag, and the relative lift."""
-    lift = flag_lift(master, RISK_FLAGS, "readmit_30day")
-    return lift.select("factor", _r("a", 2).alias("without"), _r("b", 2).alias("with"),
-                       _r("lift", 1).alias("lift_pct"))
+    rates = reduce(DataFrame.unionByName, (_totals(master, flag).select(
+        F.lit(flag).alias("factor"), F.col(flag).alias("flag"), (_mean("readmit_30day") * 100).alias("pct"))
+        for flag in RISK_FLAGS))
+    named = rates.sparkSession.range(1).select(F.explode(F.lit(RISK_FLAGS)).alias("factor"))
 
+    def rate(flag: int) -> Column:
+        return F.coalesce(F.max(F.when(F.col("flag") == str(flag), F.col("pct"))), F.lit(0.0))
+    both = named.join(rates, "factor", "left").groupBy("factor").agg(rate(0).alias("a"), rate(1).alias("b"))
+    return both.select("factor", _r("a", 2).alias("without"), _r("b", 2).alias("with"),
+                       _r(lift_pct(F.col("a"), F.col("b")), 1).alias("lift_pct"))
 
-def _monthly_money(master: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
-    cents = {
-        "_charge_c": F.sum(F.rint(F.col("charge_amount") * 100).cast("long")),
-        "_reimb_c": F.sum(F.rint(F.col("reimbursed_amt") * 100).cast("long")),
-        "_gap_c": F.sum(F.rint(F.col("revenue_gap") * 100).cast("long")),
-    }
-    return resample_monthly(master, "admission_date", cents,
-                            {"_charge_c": 0, "_reimb_c": 0, "_gap_c": 0}, by)
+
+def _filled_months(rows: DataFrame, date_col: str, sums: dict[str, Column],
+                   by: tuple[str, ...] = ()) -> DataFrame:
+    return resample_monthly(rows, date_col, sums, dict.fromkeys(sums, 0), by)
+
+
+def _monthly_money(master: DataFrame) -> DataFrame:
+    months = _totals(master, MONTH).withColumn(MONTH, F.col(MONTH).cast("date"))
+    return _filled_months(months, MONTH, {
+        "_charge_c": F.sum("charge_amount"), "_reimb_c": F.sum("reimbursed_amt"),
+        "_gap_c": F.sum("revenue_gap")})
 
 
 def monthly_revenue(master: DataFrame) -> DataFrame:
@@ -109,24 +173,25 @@ def monthly_revenue(master: DataFrame) -> DataFrame:
 
 def kpi_snapshot(master: DataFrame) -> DataFrame:
     """One row of headline figures."""
-    return master.agg(
-        _rows().alias("total_claims"),
-        F.count_distinct("patient_id").alias("unique_patients"),
-        _r(money_sum("charge_amount"), 2).alias("total_revenue_charged"),
-        _r(money_sum("reimbursed_amt"), 2).alias("total_revenue_collected"),
-        _r(money_sum("revenue_gap"), 2).alias("total_revenue_gap"),
-        _r(F.avg("collection_rate") * 100, 2).alias("collection_rate_pct"),
-        _r(F.avg("readmit_30day") * 100, 2).alias("readmit_rate_pct"),
-        _r(F.avg("claim_denied") * 100, 2).alias("denial_rate_pct"),
-        _r(F.avg("length_of_stay"), 2).alias("avg_length_of_stay"),
-        _r(money_mean("charge_amount"), 2).alias("avg_charge_per_claim"),
-    )
+    # A summary of no rows has no row either, but the report does.
+    one = _totals(master, EVERYTHING).agg(*[
+        F.sum(c).alias(c) for c in ["n_rows", *MONEY, *NUMBERS, *[f"n_{c}" for c in MONEY + NUMBERS]]])
+    patients = _totals(master, "patient_id").agg(_rows().alias("n")).select("n").scalar()
+    return one.select(
+        F.coalesce("n_rows", F.lit(0)).alias("total_claims"), patients.alias("unique_patients"),
+        _money("charge_amount").alias("total_revenue_charged"),
+        _money("reimbursed_amt").alias("total_revenue_collected"),
+        _money("revenue_gap").alias("total_revenue_gap"),
+        _r(_mean("collection_rate") * 100, 2).alias("collection_rate_pct"),
+        _r(_mean("readmit_30day") * 100, 2).alias("readmit_rate_pct"),
+        _r(_mean("claim_denied") * 100, 2).alias("denial_rate_pct"),
+        _r(_mean("length_of_stay"), 2).alias("avg_length_of_stay"),
+        _r(_mean("charge_amount"), 2).alias("avg_charge_per_claim"))
 
 
 def top_departments_by_readmit(master: DataFrame, k: int = 3) -> DataFrame:
     """The k departments with the highest unrounded readmission rate; those without one last."""
-    agg = _non_null(master, "department").groupBy("department").agg(
-        F.avg("readmit_30day").alias("_rate"), F.count("readmit_30day").alias("n_claims"))
+    agg = _readmission(master)
     best = top_k(agg, "_rate", k, True, ["department"])
     return best.select(F.col("rank").cast("int"), "department",
                        _r(F.col("_rate") * 100, 2).alias("readmit_rate"), "n_claims")
@@ -179,8 +244,8 @@ def payer_leakage(master: DataFrame) -> DataFrame:
 
 
 def _denial_by(master: DataFrame, key: str) -> DataFrame:
-    agg = _non_null(master, key).groupBy(key).agg(
-        F.sum("claim_denied").alias("n_denied"), F.count("claim_denied").alias("n_claims"))
+    agg = _totals(master, key).select(key, F.col("claim_denied").alias("n_denied"),
+                                      F.col("n_claim_denied").alias("n_claims"))
     rate = safe_ratio("n_denied", "n_claims")
     return (agg.select(key, rate.alias("denial_rate"), "n_denied", "n_claims",
                        _r(rate * 100, 2).alias("denial_rate_pct"))
@@ -206,12 +271,11 @@ def top_departments_by_denial(master: DataFrame, k: int = 3) -> DataFrame:
 def quarterly_trend(master: DataFrame) -> DataFrame:
     """Revenue per observed quarter; growth against the row four quarters earlier (a
     positional lag: a missing quarter shifts it)."""
-    agg = (_non_null(master, "admission_date")
-           .groupBy(quarter_label("admission_date").alias("quarter")).agg(
-               _r(money_sum("charge_amount"), 2).alias("total_charged"),
-               _r(money_sum("reimbursed_amt"), 2).alias("total_collected"),
-               _r(money_sum("revenue_gap"), 2).alias("total_gap"),
-               _rows().alias("n_claims")))
+    months = _totals(master, MONTH).groupBy(quarter_label(F.col(MONTH).cast("date")).alias("quarter")).agg(
+        *[F.sum(c).alias(c) for c in (*MONEY, "n_rows")])
+    agg = months.select("quarter", _money("charge_amount").alias("total_charged"),
+                        _money("reimbursed_amt").alias("total_collected"),
+                        _money("revenue_gap").alias("total_gap"), F.col("n_rows").alias("n_claims"))
     return (agg.withColumn("yoy_growth_pct",
                            _r(growth_pct("total_collected", ["quarter"], 4), 2))
                .orderBy("quarter"))
@@ -219,30 +283,26 @@ def quarterly_trend(master: DataFrame) -> DataFrame:
 
 def revenue_by_cpt(master: DataFrame) -> DataFrame:
     """Revenue, collections, volume, mean charge and denial rate per procedure code."""
-    agg = _non_null(master, "cpt_code").groupBy("cpt_code").agg(
-        _r(money_sum("charge_amount"), 2).alias("total_revenue"),
-        _r(money_sum("reimbursed_amt"), 2).alias("total_collected"),
-        _rows().alias("n_procedures"),
-        _r(money_mean("charge_amount"), 2).alias("avg_charge"),
-        _r(F.avg("claim_denied"), 2).alias("denial_rate"))
+    agg = _totals(master, "cpt_code").select(
+        "cpt_code", _money("charge_amount").alias("total_revenue"),
+        _money("reimbursed_amt").alias("total_collected"), F.col("n_rows").alias("n_procedures"),
+        _r(_mean("charge_amount"), 2).alias("avg_charge"), _r(_mean("claim_denied"), 2).alias("denial_rate"))
     return (agg.withColumn("denial_rate_pct", _r(F.col("denial_rate") * 100, 1))
                .orderBy(F.col("total_revenue").desc(), "cpt_code"))
 
 
 def revenue_kpis(master: DataFrame) -> DataFrame:
     """One row of revenue headline figures; collection is a ratio of sums."""
-    charged_c = F.sum(F.rint(F.col("charge_amount") * 100).cast("long"))
-    collected_c = F.sum(F.rint(F.col("reimbursed_amt") * 100).cast("long"))
-    return master.agg(
-        _r(money_sum("charge_amount"), 2).alias("total_charged"),
-        _r(money_sum("reimbursed_amt"), 2).alias("total_collected"),
-        _r(money_sum("revenue_gap"), 2).alias("total_gap"),
-        _r(safe_ratio(collected_c, charged_c) * 100, 2).alias("overall_collection_pct"),
-        _r(F.avg("claim_denied") * 100, 2).alias("overall_denial_rate"),
-        _r(F.avg("payment_delay_days"), 1).alias("avg_payment_delay_days"),
-        _r(money_sum("write_off_amount"), 2).alias("total_write_offs"),
-        _r(money_mean("reimbursed_amt"), 2).alias("avg_revenue_per_claim"),
-    )
+    one = _totals(master, EVERYTHING).agg(*[
+        F.sum(c).alias(c) for c in [*MONEY, *NUMBERS, *[f"n_{c}" for c in MONEY + NUMBERS]]])
+    return one.select(
+        _money("charge_amount").alias("total_charged"), _money("reimbursed_amt").alias("total_collected"),
+        _money("revenue_gap").alias("total_gap"),
+        _r(safe_ratio("reimbursed_amt", "charge_amount") * 100, 2).alias("overall_collection_pct"),
+        _r(_mean("claim_denied") * 100, 2).alias("overall_denial_rate"),
+        _r(_mean("payment_delay_days"), 1).alias("avg_payment_delay_days"),
+        _money("write_off_amount").alias("total_write_offs"),
+        _r(_mean("reimbursed_amt"), 2).alias("avg_revenue_per_claim"))
 
 
 # ---------------------------------------------------------------- further breakdowns
@@ -250,8 +310,9 @@ def revenue_kpis(master: DataFrame) -> DataFrame:
 def monthly_trend_by_payer(master: DataFrame) -> DataFrame:
     """Per payer monthly sums over the shared month span, with rolling mean and growth."""
     src = _non_null(master, "admission_date", "payer_type")
-    m = _monthly_money(src.select("payer_type", "admission_date", "charge_amount",
-                                  "reimbursed_amt", "revenue_gap"), ("payer_type",))
+    m = _filled_months(src, "admission_date", {
+        "_charge_c": F.sum(F.rint(F.col("charge_amount") * 100).cast("long")),
+        "_reimb_c": F.sum(F.rint(F.col("reimbursed_amt") * 100).cast("long"))}, ("payer_type",))
     m = m.withColumn("_x", F.col("_reimb_c") / 100.0)
     return (m.select(
         "payer_type", month_label("month_start").alias("month"),
@@ -419,6 +480,9 @@ def approx_median_payment_delay_by_payer(master: DataFrame,
                       F.col("_q")[1].alias("p90"))
 
 
+EDA_GROUPINGS = ["department", "payer_type", *RISK_FLAGS, MONTH, "patient_id", EVERYTHING]
+REVENUE_GROUPINGS = [MONTH, "department", "payer_type", "cpt_code", EVERYTHING]
+
 EDA_REPORTS = {
     "readmit_by_dept": readmit_by_dept,
     "revenue_by_payer": payer_revenue_summary,
