@@ -3,8 +3,8 @@
 A sort-merge join sends every row of a key to one task. When a key is hot (in claims, the
 placeholder patient for unidentified admissions carries about a tenth of all rows, and any
 key may carry far more), that task becomes the whole job. These joins find the hot keys
-with an exact, map-side-combined count (one small job whose result, at most ``max_hot``
-keys, is read back), join the hot rows against a broadcast of the few matching dimension
+with a sketch (one scan of the key column, whose result, about ``max_hot`` keys at most, is
+read back), join the hot rows against a broadcast of the few matching dimension
 rows, and join only the remaining rows through the shuffle. Without hot keys the join is a
 plain one.
 
@@ -27,12 +27,15 @@ DEFAULT_MAX_HOT = 256
 
 
 def hot_keys(df: DataFrame, key: str, max_hot: int = DEFAULT_MAX_HOT) -> DataFrame:
-    """Non-null keys holding more than 1/max_hot of the rows (so at most max_hot keys)."""
-    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_key_rows"))
-    total = counts.select(F.sum("_key_rows")).scalar()
-    return (counts.filter(F.col(key).isNotNull()
-                          & (F.col("_key_rows") * F.lit(int(max_hot)) > total))
-                  .select(key))
+    """Non-null keys holding more than 1/max_hot of the rows (so about max_hot keys at most).
+
+    They come from a sketch of frequent values, which every task fills from its own rows in
+    bounded memory; no row is shuffled. It may add a key just below the limit, but misses none.
+    """
+    top = F.expr(f"approx_top_k(`{key}`, {int(max_hot)}, {16 * int(max_hot)})")
+    found = df.agg(F.count(F.lit(1)).alias("_rows"), top.alias("_top")).select("_rows", F.inline("_top"))
+    return found.filter(F.col("item").isNotNull() & (F.col("count") * int(max_hot) > F.col("_rows"))
+                        ).select(F.col("item").alias(key))
 
 
 def hot_key_values(df: DataFrame, key: str, max_hot: int = DEFAULT_MAX_HOT) -> list:
@@ -92,19 +95,20 @@ def attach_detail(fact: DataFrame, detail: DataFrame, key: str,
     """Left join to detail rows without deduplication: a fact row with k detail rows gives
     k rows, one with none gives a single row with null detail columns.
 
-    ``fact`` must be unique per key. The detail side is the one that can be hot, so it is
-    the side that gets split; facts without detail are added through an anti join against
-    the distinct detail keys, which collapse before the shuffle.
+    ``fact`` must be unique per key, and is read once unless a detail key is hot. The few facts of
+    hot keys are broadcast to their details, so these stay where they are.
     """
-    matched = _split_join(detail, fact, key, "inner", max_hot, split_hot, hot)
-    detail_keys = detail.select(key).distinct()
-    unmatched = fact.join(detail_keys, key, "left_anti")
-    detail_cols = [c for c in detail.columns if c != key]
-    detail_types = dict(detail.dtypes)
-    unmatched = unmatched.withColumns(
-        {c: F.lit(None).cast(detail_types[c]) for c in detail_cols})
-    ordered = fact.columns + detail_cols
-    return matched.select(*ordered).unionByName(unmatched.select(*ordered))
+    if split_hot and hot is None:
+        hot = hot_key_values(detail, key, max_hot)
+    ordered = fact.columns + [c for c in detail.columns if c != key]
+    if not (split_hot and hot):
+        return fact.join(detail, key, "left").select(*ordered)
+    is_hot = F.coalesce(F.col(key).isin(hot), F.lit(False))
+    cold = fact.filter(~is_hot).join(detail.filter(~is_hot), key, "left")
+    few, many = fact.filter(is_hot), detail.filter(is_hot)
+    alone = few.join(many.select(key).distinct(), key, "left_anti")
+    return cold.select(*ordered).unionByName(many.join(F.broadcast(few), key).select(*ordered)).unionByName(
+        alone, allowMissingColumns=True)
 
 
 def append_rows(a: DataFrame, b: DataFrame) -> DataFrame:

@@ -273,7 +273,7 @@ class Cleaning:
     @cached_property
     def hot_patients(self) -> list:
         """Patient ids carrying a large share of claims (at most a few hundred values)."""
-        return hot_key_values(self.claims_dedup, "patient_id") if self._materialize else []
+        return hot_key_values(self.claims_raw, "patient_id") if self._materialize else []
 
     @cached_property
     def hot_claims(self) -> list:
@@ -318,11 +318,13 @@ class Cleaning:
     # -- audit views
 
     def orphan_claims(self) -> DataFrame:
-        return find_orphans(self.claims_dedup, self.patients, "patient_id").select(
+        return find_orphans(self.claims_dedup, self.patients, "patient_id", split_hot=True,
+                            hot=self.hot_patients).select(
             "claim_id", "patient_id", "load_seq")
 
     def orphan_billing(self) -> DataFrame:
-        return find_orphans(self.billing_raw, self.claims, "claim_id").select(
+        return find_orphans(self.billing_raw, self.claims, "claim_id", split_hot=True,
+                            hot=self.hot_claims).select(
             "load_seq", "claim_id", "billing_status")
 
     def quality_log(self) -> DataFrame:
@@ -382,7 +384,7 @@ def quality_log(run: Cleaning) -> DataFrame:
                               > round_half_even(clip("charge_amount", hi=p99), 2),
                               F.lit(False))).alias("reimb_over"),
     ))
-    b_orphans = _one_row(find_orphans(run.billing_raw, run.claims, "claim_id").agg(
+    b_orphans = _one_row(run.orphan_billing().agg(
         _rows().alias("n")))
 
     rows = [

@@ -64,7 +64,8 @@ def summary(master: DataFrame, groupings: Sequence[str]) -> DataFrame:
     """For each grouping (a column, ``MONTH`` of admission or ``EVERYTHING``), one row per value:
     ``grouping, value, n_rows`` and the sum and count of every measure, money in whole cents.
 
-    All groupings come from one scan. Rows of several summaries can be added up.
+    All groupings come from one scan. Rows of several summaries can be added up. Measures that
+    master lacks are left out.
     """
     def value(grouping: str) -> Column:
         if grouping == EVERYTHING:
@@ -76,8 +77,8 @@ def summary(master: DataFrame, groupings: Sequence[str]) -> DataFrame:
     else:
         keyed = master.select("*", F.inline(F.array(*[
             F.struct(F.lit(g).alias("grouping"), value(g).alias("value")) for g in groupings])))
-    totals = {c: F.sum(F.rint(F.col(c) * 100).cast("long")) for c in MONEY}
-    totals |= {c: F.sum(c) for c in NUMBERS}
+    totals = {c: F.sum(F.rint(F.col(c) * 100).cast("long")) for c in MONEY if c in master.columns}
+    totals |= {c: F.sum(c) for c in NUMBERS if c in master.columns}
     return keyed.groupBy("grouping", "value").agg(
         _rows().alias("n_rows"), *[total.alias(c) for c, total in totals.items()],
         *[F.count(c).alias(f"n_{c}") for c in totals])
