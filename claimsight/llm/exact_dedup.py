@@ -69,7 +69,8 @@ def _copies(docs: DataFrame, choose, hash_of, save: Save) -> DataFrame:
 
 
 def drop_copies(docs: DataFrame, keep: str = "smallest") -> DataFrame:
-    """The input's rows and columns with one row of each group of equal texts."""
+    """The input's rows and columns, whatever their names, with one row of each group of equal
+    texts. Null texts count as empty; an empty table stays empty."""
     found = find_copies(docs, keep).filter("kept")
     stays = materialize(found.groupBy("doc_id", "text_sha256").agg(
         F.count(F.lit(1)).alias("rows")), "kept-texts")
@@ -82,6 +83,7 @@ def drop_copies(docs: DataFrame, keep: str = "smallest") -> DataFrame:
     twins = stays.filter("rows > 1")
     if twins.isEmpty():
         return rows_of(stays)
-    one_each = (rows_of(twins).withColumn("_digest", F.sha2(normalized_text(F.col("text")), 256))
-                .dropDuplicates(["doc_id", "_digest"]).select(*docs.columns))
+    digested = rows_of(twins).select(F.struct("*").alias("row"), "doc_id", F.sha2(
+        normalized_text(F.col("text")), 256).alias("digest"))
+    one_each = digested.dropDuplicates(["doc_id", "digest"]).select("row.*")
     return rows_of(stays.filter("rows = 1")).unionByName(one_each)

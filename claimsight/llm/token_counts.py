@@ -13,6 +13,7 @@ from functools import lru_cache
 from pathlib import Path
 
 import pyarrow as pa
+import regex
 import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,6 +22,8 @@ from claimsight.llm.batches import id_and_text, rows, to_batches
 from claimsight.session import materialize
 
 SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+# The pattern above runs out of stack on very long white space, which is therefore cut out first.
+LONG_SPACE = regex.compile(r"\p{White_Space}{1000,}")
 LENGTHS = pa.schema([("doc_id", pa.int64()), ("n_tokens", pa.int64())])
 
 
@@ -31,17 +34,29 @@ def _encoding(ranks_file: bytes, split: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("ranks", pat_str=split, mergeable_ranks=ranks, special_tokens={})
 
 
+def _n_tokens(text: str, words: tiktoken.Encoding, whole: tiktoken.Encoding) -> int:
+    """Tokens of a text. White space before a word is one piece but for its last character, which
+    goes with the word; white space at the end is one piece."""
+    tokens = start = 0
+    for space in LONG_SPACE.finditer(text):
+        end = space.end() - (space.end() < len(text))
+        tokens += len(words.encode_ordinary(text[start:space.start()]))
+        tokens += len(whole.encode_ordinary(text[space.start():end]))
+        start = end
+    return tokens + len(words.encode_ordinary(text[start:]))
+
+
 def encoded_lengths(docs: DataFrame, ranks_path: str, split: str = SPLIT) -> DataFrame:
     """``doc_id`` and ``n_tokens`` of every row, encoded as ordinary text.
 
-    ``ranks_path`` is a tiktoken rank file, read where the job is started. Null and empty
-    texts have 0 tokens. Other columns are ignored.
+    ``ranks_path`` is a tiktoken rank file, read where the job is started. ``split`` must treat
+    white space as the default does. Null and empty texts have 0 tokens. Other columns are ignored.
     """
     ranks_file = Path(ranks_path).read_bytes()
 
     def count(batches):
-        encoding = _encoding(ranks_file, split)
-        yield from to_batches(((doc_id, len(encoding.encode_ordinary(text.decode("utf-8", "replace"))))
+        words, whole = _encoding(ranks_file, split), _encoding(ranks_file, "(?s:.+)")
+        yield from to_batches(((doc_id, _n_tokens(text.decode("utf-8", "replace"), words, whole))
                                for doc_id, text in rows(batches)), LENGTHS)
     return id_and_text(docs).mapInArrow(count, "doc_id long, n_tokens long")
 

@@ -6,6 +6,7 @@ import math
 import os
 import random
 import struct
+import time
 
 import numpy as np
 import pytest
@@ -145,6 +146,54 @@ def test_notices_with_edits(spark):
     assert found[2].n_base == 0 and found[3].base_labels == "cc-by"
 
 
+def test_other_licenses_are_not_taken_for_known_ones(spark):
+    """Notices made up for the test; one character makes another license."""
+    wanted = {
+        "Licensed under CC BY 3.0": "cc-by", "Licensed under CC BY-ND 4.0.": "cc-by",
+        "Licensed under the Apache License, Version 1.1": "apache", "released under the BIT license": "",
+        "Licensed under CC BY-SA 4.0": "cc-by,cc-by-sa-4.0", "Licenced under CC-BY 4.0": "cc-by,cc-by-4.0",
+        "Licensed under the Apache License, Version 2.0": "apache,apache-2.0",
+        "licensed under the apache license version 2 01": "apache", "Released under teh MIT license": "mit"}
+    docs = spark.createDataFrame(list(enumerate(wanted)), "doc_id long, text string")
+    assert [r.labels for r in license_scan.scan(docs).orderBy("doc_id").collect()] == list(wanted.values())
+
+
+def test_license_scan_equals_a_search_without_seeds():
+    notices = [license_scan.Notice.of(*item) for item in license_scan.NOTICES.items()]
+    rng = random.Random(12)
+    for _ in range(150):
+        wording = bytearray(rng.choice(list(license_scan.NOTICES)).replace("{", "").replace("}", "").encode())
+        for _ in range(rng.randrange(5)):
+            wording[rng.randrange(len(wording))] = rng.choice(b"abcde 0123")
+        text = b" ".join((b"some words before " + bytes(wording) + b" and after").split())
+        every = {n.label for n in notices for m in n.pattern.finditer(text, overlapped=True)
+                 if n._names_stand(text, *m.span())}
+        seeded = {n.label for n in notices if n.places(text)}
+        assert seeded == every
+
+
+def test_license_scan_of_a_long_text_is_quick():
+    notices = [license_scan.Notice.of(*item) for item in license_scan.NOTICES.items()]
+    text = b"Released under the MIT license. " * 40_000
+    started = time.monotonic()
+    found = license_scan.scan_text(text, license_scan.PHRASES, notices)
+    assert found[:4] == (200_000, 40_000, 3, 199_998) and len(found[-1]) == 40_000
+    assert found[-1][-1]["first_word"] == 199_995
+    assert time.monotonic() - started < 60
+
+
+def test_lengths_with_long_white_space(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    encoding = token_counts._encoding(tokenizer_file("byte_bpe_50k.tiktoken"), token_counts.SPLIT)
+    space = [" " * 1500, "\n" * 1001, " \t" * 900, "\u00a0" * 1200 + " "]
+    texts = [a + s + b for s in space for a in ("", "word") for b in ("", "next one", "?!")]
+    docs = spark.createDataFrame([*enumerate(texts), (99, "a" + " " * 1_000_000 + "b")],
+                                 "doc_id long, text string")
+    found = {r.doc_id: r.n_tokens for r in token_counts.encoded_lengths(docs, path).collect()}
+    assert found.pop(99) > 1
+    assert found == {i: len(encoding.encode_ordinary(t)) for i, t in enumerate(texts)}
+
+
 def test_conversations_read_back(spark):
     """Invented turns, some with the template's own control strings."""
     turns = [(1, 2, "assistant", "<|im_end|>\\|<\\|"), (1, 1, "user", "a\nb"), (1, 3, "assistant", None),
