@@ -17,13 +17,19 @@ from claimsight.session import materialize
 
 
 def drop_poor(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that the quality rules reject; others that share their id stay."""
+    """Drop documents that the quality rules reject; others that share their id stay.
+
+    Null and empty texts are rejected; a null language is judged as a language of its own.
+    """
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
     poor = quality_rules.judge(docs, labels).filter("not kept").select(
-        F.col("doc_id").alias("_id"), F.col("stratum").alias("_lang"), "text_md5").distinct()
-    digest = exact_dedup.content_hash(F.coalesce(docs.text, F.lit("")))
-    return docs.join(poor, docs.doc_id.eqNullSafe(F.col("_id")) & (digest == F.col("text_md5"))
-                     & docs.lang.eqNullSafe(F.col("_lang")), "left_anti")
+        "doc_id", "stratum", "text_md5").distinct()
+    # Packed into one column, the documents' own columns can't be taken for those of the verdict.
+    rows = docs.select(F.struct("*").alias("row"), exact_dedup.content_hash(
+        F.coalesce("text", F.lit(""))).alias("digest"))
+    match = (F.col("row.doc_id").eqNullSafe(F.col("doc_id")) & (F.col("digest") == F.col("text_md5"))
+             & F.col("row.lang").eqNullSafe(F.col("stratum")))
+    return rows.join(poor, match, "left_anti").select("row.*")
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -32,16 +38,19 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group linked by 80% common five-word shingles."""
-    rows = docs.withColumn("_row", F.col("doc_id"))
-    if not docs.groupBy("doc_id").count().filter("count > 1").isEmpty():
+    """Keep the smallest id of each group linked by 80% common five-word shingles.
+
+    Texts without words are linked with nothing, so they stay.
+    """
+    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("number"))
+    if not docs.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").isEmpty():
         # Numbers in the order of the ids tell apart the rows that share one.
-        rows = materialize(docs.sort(F.asc_nulls_last("doc_id"), F.md5("text")).withColumn(
-            "_row", F.monotonically_increasing_id()), "numbered-documents")
+        rows = materialize(rows.sort(F.asc_nulls_last("row.doc_id"), F.md5("row.text")).withColumn(
+            "number", F.monotonically_increasing_id()), "numbered-documents")
     groups = ngram_join.link_components(
-        rows.select(F.col("_row").alias("doc_id"), "text"), n=5, percent=80)
-    near = groups.filter("doc_id <> component_id").select(F.col("doc_id").alias("_row"))
-    return rows.join(near, "_row", "left_anti").select(*docs.columns)
+        rows.select(F.col("number").alias("doc_id"), "row.text"), n=5, percent=80)
+    near = groups.filter("doc_id <> component_id").select(F.col("doc_id").alias("number"))
+    return rows.join(near, "number", "left_anti").select("row.*")
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
