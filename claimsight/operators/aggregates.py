@@ -77,10 +77,6 @@ def count_distinct(df: DataFrame, col: str) -> DataFrame:
     return df.agg(F.count_distinct(col).alias(f"n_distinct_{col}"))
 
 
-def distinct_keys(df: DataFrame, col: str) -> DataFrame:
-    return df.select(col).distinct()
-
-
 def count_violations(df: DataFrame, checks: Mapping[str, Column]) -> DataFrame:
     """Rows matching each named predicate, in one scan: columns named after the checks."""
     return df.agg(*[F.count_if(F.coalesce(p, F.lit(False))).alias(name)

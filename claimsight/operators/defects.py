@@ -14,8 +14,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimsight.functions.dates import date_text, strict_date
+from claimsight.functions.dates import date_text, shift_days, strict_date
 from claimsight.functions.hashing import hash_bucket, seeded_hash, seeded_uniform
+from claimsight.operators.joins import append_rows
 from claimsight.operators.ranking import rank_by_hash
 
 _BITS = 12                              # hashes are counted in groups of 4,096
@@ -60,8 +61,7 @@ def inject_duplicates(df: DataFrame, n: int, key: str, seed: int = 42,
                       flag: str = "is_copy") -> DataFrame:
     """Every row once (flag false) plus an exact copy of n distinct rows (flag true)."""
     copies = df.filter(chosen(df, key, n, seed, "duplicates"))
-    return (df.withColumn(flag, F.lit(False))
-              .unionByName(copies.withColumn(flag, F.lit(True))))
+    return append_rows(df.withColumn(flag, F.lit(False)), copies.withColumn(flag, F.lit(True)))
 
 
 def inject_outliers(df: DataFrame, col: str, n: int, multiplier: float, key: str,
@@ -95,7 +95,7 @@ def inject_date_inversions(df: DataFrame, start: str, end: str, n: int, key: str
     1 to ``max_days`` days (as text)."""
     hit = chosen(df, key, n, seed, "inversions", strict_date(start).isNotNull())
     days = (F.pmod(seeded_hash(seed, "inversion-days", key), F.lit(max_days)) + 1).cast("int")
-    moved = date_text(F.date_sub(strict_date(start), days))
+    moved = date_text(shift_days(strict_date(start), -days))
     return df.withColumns({
         end: F.when(hit, moved).otherwise(F.col(end)),
         flag: hit,

@@ -26,6 +26,11 @@ from pyspark.sql import functions as F
 DEFAULT_MAX_HOT = 256
 
 
+def distinct_keys(df: DataFrame, key: str) -> DataFrame:
+    """The distinct values of a key."""
+    return df.select(key).distinct()
+
+
 def hot_keys(df: DataFrame, key: str, max_hot: int = DEFAULT_MAX_HOT) -> DataFrame:
     """Non-null keys holding more than 1/max_hot of the rows (so about max_hot keys at most).
 
@@ -68,7 +73,7 @@ def keep_referenced(child: DataFrame, parent: DataFrame, key: str,
                     max_hot: int = DEFAULT_MAX_HOT, split_hot: bool = False,
                     hot: list | None = None) -> DataFrame:
     """Child rows whose key exists in the parent (semi join). Null keys never match."""
-    parent_keys = parent.select(key).distinct()
+    parent_keys = distinct_keys(parent, key)
     return _split_join(child, parent_keys, key, "left_semi", max_hot, split_hot, hot)
 
 
@@ -77,7 +82,7 @@ def find_orphans(child: DataFrame, parent: DataFrame, key: str,
                  hot: list | None = None) -> DataFrame:
     """Child rows whose key is missing from the parent (anti join); the complement of
     :func:`keep_referenced`. A null key is always an orphan."""
-    parent_keys = parent.select(key).distinct()
+    parent_keys = distinct_keys(parent, key)
     return _split_join(child, parent_keys, key, "left_anti", max_hot, split_hot, hot)
 
 

@@ -31,9 +31,9 @@ from pyspark.sql import functions as F
 from claimsight.functions.dates import strict_date
 from claimsight.functions.numeric import round_half_even
 from claimsight.operators.cleaning import (
-    bin_values, calendar_parts, cap_to_column, clip, duration_days, flag_any, gap_and_ratio,
-    keep_first, normalize_category, null_outside_range, outside_range, swap_inverted,
-    zscore_flag)
+    bin_values, calendar_parts, cap_to_column, clip, duration_days, fill_constant,
+    filter_cohort, flag_any, gap_and_ratio, keep_first, normalize_category, null_outside_range,
+    outside_range, project, swap_inverted, zscore_flag)
 from claimsight.operators.joins import (attach_detail, enrich, find_orphans, hot_key_values,
                                         keep_referenced)
 from claimsight.operators.ranking import exact_quantile
@@ -168,8 +168,7 @@ def clean_claims_from_kept(kept: DataFrame) -> DataFrame:
         "charge_amount", round_half_even(clip("charge_amount", hi=p99), 2))
     capped = capped.withColumn("reimbursed_amt",
                                cap_to_column("reimbursed_amt", "charge_amount"))
-    capped = capped.withColumn("icd10_primary",
-                               F.coalesce(F.col("icd10_primary"), F.lit(MISSING_DIAGNOSIS)))
+    capped = fill_constant(capped, {"icd10_primary": MISSING_DIAGNOSIS})
     capped = gap_and_ratio(capped, "charge_amount", "reimbursed_amt")
     capped = calendar_parts(capped, "admission_date", "admission")
     return capped.select(*CLAIMS_CLEAN_COLUMNS)
@@ -472,10 +471,8 @@ def unparseable_dates(patients_raw: DataFrame, claims_raw: DataFrame) -> DataFra
 
 def high_risk_cohort(patients_clean: DataFrame) -> DataFrame:
     """Clean patients with diabetes or hypertension."""
-    cond = (F.coalesce(F.col("has_diabetes") == 1, F.lit(False))
-            | F.coalesce(F.col("has_hypertension") == 1, F.lit(False)))
-    return patients_clean.filter(cond).select(
-        "patient_id", "mrn", "age", "has_diabetes", "has_hypertension", "load_seq")
+    return project(filter_cohort(patients_clean, ["has_diabetes", "has_hypertension"]), [
+        "patient_id", "mrn", "age", "has_diabetes", "has_hypertension", "load_seq"])
 
 
 __all__ = [

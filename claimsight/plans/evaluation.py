@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimsight.functions.numeric import round_half_even
-from claimsight.operators.ranking import prefix_by_value
+from claimsight.operators.ranking import every_nth, prefix_by_value
 from claimsight.session import materialize
 
 
@@ -129,7 +129,7 @@ def roc_curve(df: DataFrame, score: str, label: str, stride: int = 10,
         curve = curve.filter("P > 0 and N > 0")
     fpr = F.when(F.col("N") > 0, F.col("fp") / F.col("N").cast("double"))
     tpr = F.when(F.col("P") > 0, F.col("tp") / F.col("P").cast("double"))
-    return (curve.filter(F.col("position") % F.lit(int(stride)) == 0)
+    return (every_nth(curve, "position", stride)
                  .select(*groups, F.col("position").cast("int"), fpr.alias("fpr"), tpr.alias("tpr")))
 
 

@@ -21,6 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimsight.functions.hashing import seeded_hash
+from claimsight.operators.aggregates import value_counts
+from claimsight.operators.cleaning import drop_missing
 from claimsight.operators.encoding import category_levels, one_hot
 from claimsight.operators.ranking import column_quantiles, rank_by_hash
 
@@ -73,14 +75,13 @@ class Encoder:
 
 def build_features(master: DataFrame) -> FeatureTable:
     """Feature vectors and labels for every master row with a label."""
-    labelled = master.filter(F.col(LABEL).isNotNull())
+    labelled = drop_missing(master, [LABEL])
     return Encoder.learn(labelled).apply(labelled)
 
 
 def class_counts(rows: DataFrame, label: str = "label") -> dict[int, int]:
     """Rows per class (bounded: one entry per label value)."""
-    return {r[label]: r["n"] for r in rows.groupBy(label).agg(
-        F.count(F.lit(1)).alias("n")).collect()}
+    return {r[label]: r["count"] for r in value_counts(rows, label).collect()}
 
 
 def holdout_allocation(counts: dict[int, int], test_share: float = 0.2) -> dict[int, int]:

@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimsight.functions.numeric import round_half_even
-from claimsight.operators.cleaning import keep_first
+from claimsight.operators.cleaning import drop_missing, keep_first
 from claimsight.plans import evaluation as ev
 from claimsight.plans.features import (LABEL, Encoder, FeatureTable, balance_weights, build_features,
                                        class_counts, standardization_stats, standardize,
@@ -296,7 +296,7 @@ def backtest(master: DataFrame, parallelism: int = 5,
     training claims alone.
     """
     fitters = fitters or FITTERS
-    dated = master.filter(F.col(LABEL).isNotNull() & F.col("admission_date").isNotNull())
+    dated = drop_missing(master, [LABEL, "admission_date"])
     claims = materialize(keep_first(dated, ["claim_id"], ["billing_row_id"]), "backtest-claims")
     counts = {(r["admission_year"], r[LABEL]): r["n"] for r in claims.groupBy(
         "admission_year", LABEL).agg(F.count(F.lit(1)).alias("n")).collect()}

@@ -29,8 +29,9 @@ from pyspark.sql import functions as F
 
 from claimsight.functions.dates import month_label, quarter_label
 from claimsight.functions.numeric import lift_pct, money_sum, round_half_even, safe_ratio
+from claimsight.functions.text import strip_upper
 from claimsight.operators.aggregates import flag_lift
-from claimsight.operators.ranking import exact_quantile, top_k
+from claimsight.operators.ranking import exact_quantile, sort_by, top_k
 from claimsight.operators.timeseries import growth_pct, resample_monthly, rolling_mean
 
 RISK_FLAGS = ["has_diabetes", "has_hypertension", "is_smoker", "is_high_risk"]
@@ -229,7 +230,7 @@ def revenue_by_dept(master: DataFrame) -> DataFrame:
         "n_claims", "denial_rate", _r(_r("_avg_los", 2), 1).alias("avg_los"),
         _r(F.col("avg_collection") * 100, 1).alias("avg_collection_pct"),
         _r(F.col("denial_rate") * 100, 1).alias("denial_rate_pct"))
-        .orderBy(F.col("total_charged").desc(), "department"))
+        .transform(sort_by, "total_charged", True, ["department"]))
 
 
 def payer_leakage(master: DataFrame) -> DataFrame:
@@ -241,7 +242,7 @@ def payer_leakage(master: DataFrame) -> DataFrame:
         _r(F.col("avg_collection") * 100, 1).alias("avg_collection_pct"),
         _r(F.col("denial_rate") * 100, 1).alias("denial_rate_pct"),
         _r(safe_ratio("total_gap", "total_charged") * 100, 1).alias("leakage_pct"))
-        .orderBy(F.col("total_gap").desc(), "payer_type"))
+        .transform(sort_by, "total_gap", True, ["payer_type"]))
 
 
 def _denial_by(master: DataFrame, key: str) -> DataFrame:
@@ -289,7 +290,7 @@ def revenue_by_cpt(master: DataFrame) -> DataFrame:
         _money("reimbursed_amt").alias("total_collected"), F.col("n_rows").alias("n_procedures"),
         _r(_mean("charge_amount"), 2).alias("avg_charge"), _r(_mean("claim_denied"), 2).alias("denial_rate"))
     return (agg.withColumn("denial_rate_pct", _r(F.col("denial_rate") * 100, 1))
-               .orderBy(F.col("total_revenue").desc(), "cpt_code"))
+               .transform(sort_by, "total_revenue", True, ["cpt_code"]))
 
 
 def revenue_kpis(master: DataFrame) -> DataFrame:
@@ -510,7 +511,7 @@ REVENUE_REPORTS = {
 def denial_by_diagnosis(master: DataFrame) -> DataFrame:
     """Denials per primary diagnosis: labelled and denied claims, denial percentage, and the
     charges tied up in denied claims, largest denied charges first."""
-    src = _non_null(master, "icd10_primary")
+    src = _non_null(master, "icd10_primary").withColumn("icd10_primary", strip_upper("icd10_primary"))
     denied = F.col("claim_denied") == 1
     agg = src.groupBy("icd10_primary").agg(
         F.count("claim_denied").alias("n_claims"),

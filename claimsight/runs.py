@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from claimsight.operators import defects
 from claimsight.plans import cleaning as C
-from claimsight.plans import dashboard, data_checks, evaluation, features, jobs, models, reports, stress
+from claimsight.plans import (dashboard, data_checks, evaluation, features, jobs, models,
+                              receivables, reports, stress)
 from claimsight.sources.schemas import RAW_SCHEMAS
 from claimsight.sources.tables import raw_files, read_raw, write_records, write_table
 from claimsight.streaming import landing
@@ -469,6 +470,17 @@ def dashboard_chart_series(spark: SparkSession, root: str) -> DataFrame:
     return dashboard.chart_series(_master(spark, root), _models(spark, root).comparison)
 
 
+# ---------------------------------------------------------------- money still to be had
+
+def receivables_aging(spark: SparkSession, root: str) -> DataFrame:
+    run = C.cleaning_for(spark, root)
+    return receivables.receivables_aging(run.claims, run.billing)
+
+
+def underpaid_claims(spark: SparkSession, root: str) -> DataFrame:
+    return receivables.underpaid_claims(C.cleaning_for(spark, root).claims)
+
+
 # ---------------------------------------------------------------- added breakdowns
 
 def denial_by_diagnosis(spark: SparkSession, root: str) -> DataFrame:
