@@ -24,7 +24,7 @@ def drop_poor(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
     poor = quality_rules.judge(docs, labels).filter("not kept").select(
         "doc_id", "stratum", "text_md5").distinct()
-    # Packed into one column, the documents' own columns can't be taken for those of the verdict.
+    # Packed into one column, the documents' own columns can't be taken for those of the judged rows.
     rows = docs.select(F.struct("*").alias("row"), exact_dedup.content_hash(
         F.coalesce("text", F.lit(""))).alias("digest"))
     match = (F.col("row.doc_id").eqNullSafe(F.col("doc_id")) & (F.col("digest") == F.col("text_md5"))
