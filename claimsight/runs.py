@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 
 from claimsight.operators import defects
 from claimsight.plans import cleaning as C
-from claimsight.plans import (dashboard, data_checks, evaluation, features, jobs, models,
-                              receivables, reports, stress)
+from claimsight.plans import (dashboard, data_checks, episodes, evaluation, features, forecast, jobs,
+                              models, receivables, reports, research_export, risk_adjustment, stress)
 from claimsight.sources.schemas import RAW_SCHEMAS
-from claimsight.sources.tables import raw_files, read_raw, write_records, write_table
+from claimsight.sources.tables import raw_files, read_parquet, read_raw, write_records, write_table
 from claimsight.streaming import landing
 
 SEED = 42
@@ -481,6 +481,32 @@ def underpaid_claims(spark: SparkSession, root: str) -> DataFrame:
     return receivables.underpaid_claims(C.cleaning_for(spark, root).claims)
 
 
+def final_charges_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return forecast.final_charges_forecast(C.cleaning_for(spark, root).claims)
+
+
+# ---------------------------------------------------------------- care and research
+
+def care_episodes(spark: SparkSession, root: str) -> DataFrame:
+    return episodes.care_episodes(C.cleaning_for(spark, root).claims)
+
+
+def risk_adjusted_readmissions(spark: SparkSession, root: str) -> DataFrame:
+    run = C.cleaning_for(spark, root)
+    return risk_adjustment.risk_adjusted_readmissions(run.claims, run.patients, run.hot_patients)
+
+
+def deidentified_export(spark: SparkSession, root: str, secret: str = "example-secret",
+                        out_root: str | None = None) -> DataFrame:
+    """Write the research export of the clean claims and return it. Real exports need a secret of
+    their own: whoever knows it can find the token of any id."""
+    run = C.cleaning_for(spark, root)
+    path = f"{out_root or jobs.default_output_dir(spark, root, 'research')}/claims"
+    export = research_export.deidentified_claims(run.claims, run.patients, secret, run.hot_patients)
+    write_table(export, path)
+    return read_parquet(spark, path)
+
+
 # ---------------------------------------------------------------- added breakdowns
 
 def denial_by_diagnosis(spark: SparkSession, root: str) -> DataFrame:
