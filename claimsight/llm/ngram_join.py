@@ -13,7 +13,10 @@ front. The search is exact:
   to the front, which joins large groups of near copies without pairing their members.
 * Then all candidates from different groups are compared: they share the demanded number
   of prefix shingles, at positions that leave enough room for the overlap, and a 256-bit
-  parity sketch doesn't rule them out. Candidates are verified on their full sets.
+  parity sketch doesn't rule them out.
+* Long sets that share a template have many such candidates, and 256 bits say little about
+  them. So each set also has a sketch that grows with it. Only what passes that one too is
+  verified on the full sets.
 """
 
 from __future__ import annotations
@@ -37,7 +40,8 @@ PARITY_WORDS = 4
 
 SIGNATURE = pa.schema([
     ("doc_id", pa.int64()), ("size", pa.int64()), ("key_high", pa.int64()), ("key_low", pa.int64()),
-    ("demand", pa.int64()), ("parity", pa.list_(pa.int64())), ("prefix", pa.list_(pa.int64()))])
+    ("demand", pa.int64()), ("parity", pa.list_(pa.int64())), ("prefix", pa.list_(pa.int64())),
+    ("sketch", pa.binary())])
 
 LINK = pa.schema([("x", pa.int64()), ("y", pa.int64())])
 
@@ -91,12 +95,30 @@ def least_overlap(a, b, percent: int):
     return -(-percent * (a + b) // (100 + percent))
 
 
+def parity_sketch(shingles: np.ndarray) -> bytes:
+    """For each of 2 to 4 bits per shingle, whether an odd number of shingles falls on it."""
+    bits = 1 << max(6, (2 * len(shingles) - 1).bit_length())
+    counts = np.bincount((mix(shingles) & np.uint64(bits - 1)).astype(np.int64), minlength=bits)
+    return np.packbits((counts & 1).astype(np.uint8)).tobytes()
+
+
+def least_difference(a: bytes, b: bytes) -> int:
+    """How many shingles at least stand in only one of two sets, by their sketches.
+
+    Each such shingle changes one bit. The longer sketch is folded to the shorter's length.
+    """
+    x, y = sorted((np.frombuffer(a, np.uint8), np.frombuffer(b, np.uint8)), key=len)
+    while len(y) > len(x):
+        y = y[:len(y) // 2] ^ y[len(y) // 2:]
+    return int.from_bytes((x ^ y).tobytes()).bit_count()
+
+
 def signature(doc_id: int | None, shingles: np.ndarray, counts: np.ndarray, usual: float,
               percent: int) -> tuple:
-    """The set's size and 128-bit key, its demand, parity sketch and prefix."""
+    """The set's size and 128-bit key, its demand, short parity sketch, prefix and full sketch."""
     size = len(shingles)
     if not size:
-        return doc_id, 0, 0, 0, 0, [0] * PARITY_WORDS, []
+        return doc_id, 0, 0, 0, 0, [0] * PARITY_WORDS, [], b""
     common = counts[(shingles & np.uint64(BUCKETS - 1)).astype(np.int64)]
     order = np.argsort((np.minimum(common, (1 << 24) - 1).astype(np.uint64) << np.uint64(40))
                        | (shingles >> np.uint64(24)), kind="stable")
@@ -111,19 +133,32 @@ def signature(doc_id: int | None, shingles: np.ndarray, counts: np.ndarray, usua
     parity = np.packbits(bits.astype(np.uint8)).view(np.int64)
     keys = np.array([shingles.sum(), scrambled.sum()], np.uint64).view(np.int64)
     return (doc_id, size, int(keys[0]), int(keys[1]), int(demands[best]), parity,
-            shingles[order[:lengths[best]]].view(np.int64))
+            shingles[order[:lengths[best]]].view(np.int64), parity_sketch(shingles))
 
 
 def _overlap(a: str, b: str, percent: int) -> Column:
     return F.expr(f"({percent} * ({a} + {b}) + {99 + percent}) div {100 + percent}")
 
 
-def _verified(pairs: DataFrame, docs: DataFrame, n: int, percent: int, save: Save) -> DataFrame:
+def _not_ruled_out(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """The pairs of ids in ``x`` and ``y`` whose sketches leave room for the overlap they need."""
+    of = lambda side: nodes.select(F.col("node").alias(side), *_ordered(["size", "sketch"], side))
+
+    def task(batches):
+        yield from to_batches(
+            ((x, y) for x, y, size, other, a, b in rows(batches)
+             if least_difference(a, b) <= size + other - 2 * least_overlap(size, other, percent)), LINK)
+    return pairs.join(of("x"), "x").join(of("y"), "y").select(
+        "x", "y", "x_size", "y_size", "x_sketch", "y_sketch").mapInArrow(task, "x long, y long")
+
+
+def _verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, n: int, percent: int,
+              save: Save) -> DataFrame:
     """The pairs of ids in ``x`` and ``y`` whose full sets link.
 
     Texts travel to their partners, not sets: a set takes several times its text's bytes.
     """
-    pairs = save(pairs.select("x", "y").distinct(), "candidates")
+    pairs = save(_not_ruled_out(pairs.select("x", "y").distinct(), nodes, percent), "candidates")
     ids = save(pairs.select(F.explode(F.array("x", "y")).alias("doc_id")).distinct(), "ids")
     texts = save(docs.join(ids, "doc_id", "left_semi"), "candidate-texts")
     of = lambda side: texts.select(F.col("doc_id").alias(side), F.col("text").alias(f"{side}_text"))
@@ -166,6 +201,22 @@ def _blocks(nodes: DataFrame, percent: int, save: Save) -> tuple[DataFrame, Data
     return larger.drop("least_partner"), smaller
 
 
+def _between_groups(x: DataFrame, y: DataFrame, block: list[str]) -> DataFrame:
+    """The rows of ``x`` and ``y`` of the same block and of different groups, side by side.
+
+    Members of a block's largest group only meet the others. So a large group of near copies isn't
+    paired with itself where a few outsiders share its shingles.
+    """
+    largest = y.groupBy(*block, "y_group").count().groupBy(*block).agg(
+        F.max_by("y_group", "count").alias("largest"))
+    x, y = x.join(largest, block), y.join(largest, block)
+    inside = lambda group: F.col(group) == F.col("largest")
+    meets = F.when(inside("x_group"), F.array(F.lit(False))).otherwise(F.array(F.lit(False), F.lit(True)))
+    return x.withColumn("inside", F.explode(meets)).drop("largest").join(
+        y.withColumn("inside", inside("y_group")).drop("largest"), [*block, "inside"]).filter(
+        "x_group <> y_group")
+
+
 def _may_link(percent: int) -> Column:
     """Whether sizes and parity sketches leave room for the overlap that x and y need.
 
@@ -201,12 +252,12 @@ def _components(texts: DataFrame, n: int, percent: int, save: Save) -> DataFrame
     signatures = save(_shingles(
         texts, n, lambda i, s: signature(i, s, counts, usual, percent),
         "doc_id long, size long, key_high long, key_low long, demand long, "
-        "parity array<long>, prefix array<long>", SIGNATURE), "signatures")
+        "parity array<long>, prefix array<long>, sketch binary", SIGNATURE), "signatures")
     linkable = signatures.filter("size > 0 and doc_id is not null")
     key = ["key_high", "key_low"]
     nodes = save(linkable.groupBy(*key).agg(
         F.min("doc_id").alias("node"), *(F.first(c).alias(c) for c in
-                                         ("size", "demand", "parity", "prefix"))), "sets")
+                                         ("size", "demand", "parity", "prefix", "sketch"))), "sets")
 
     larger, smaller = _blocks(nodes, percent, save)
     block = ["shingle", "class"]
@@ -214,7 +265,7 @@ def _components(texts: DataFrame, n: int, percent: int, save: Save) -> DataFrame
     near = larger.join(front, block).filter("node <> y").select(F.col("node").alias("x"), "y").distinct()
     sketch = lambda side: nodes.select(F.col("node").alias(side), *_ordered(["size", "parity"], side))
     near = near.join(sketch("x"), "x").join(sketch("y"), "y").filter(_may_link(percent))
-    links = _verified(near, texts, n, percent, save)
+    links = _verified(near, nodes, texts, n, percent, save)
     links = save(links, "near-links")
     groups = connected_components(links, save)
 
@@ -225,18 +276,17 @@ def _components(texts: DataFrame, n: int, percent: int, save: Save) -> DataFrame
         *block).agg(F.min("group").alias("a"), F.max("group").alias("b")).filter("a <> b").select(*block)
     fields = ["node", "size", "demand", "position", "parity", "group"]
     x = larger.join(mixed, block, "left_semi").select(*block, *_ordered(fields, "x"))
-    y = smaller.select(*block, *_ordered(fields, "y"))
+    y = save(smaller.join(mixed, block, "left_semi").select(*block, *_ordered(fields, "y")), "mixed")
     overlap, demand = _overlap("x_size", "y_size", percent), F.least("x_demand", "y_demand")
-    candidates = x.join(y, block).filter(
-        (F.col("x_group") != F.col("y_group"))
-        & ((F.col("x_size") > F.col("y_size"))
-           | ((F.col("x_size") == F.col("y_size")) & (F.col("x_node") > F.col("y_node"))))
+    candidates = _between_groups(x, y, block).filter(
+        ((F.col("x_size") > F.col("y_size"))
+         | ((F.col("x_size") == F.col("y_size")) & (F.col("x_node") > F.col("y_node"))))
         & (F.col("x_position") <= F.col("x_size") - overlap + demand - 1)
         & (F.col("y_position") <= F.col("y_size") - overlap + demand - 1)
         & _may_link(percent))
     enough = candidates.groupBy(F.col("x_node").alias("x"), F.col("y_node").alias("y")).agg(
         F.count(F.lit(1)).alias("shared"), F.max(demand).alias("demand")).filter("shared >= demand")
-    further = _verified(enough, texts, n, percent, save)
+    further = _verified(enough, nodes, texts, n, percent, save)
     components = connected_components(links.unionByName(further), save)
 
     found = linkable.select("doc_id", "size", *key).join(nodes.select(*key, "node"), key).join(

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from claimsight.llm import exact_dedup, ngram_join, repeats
+from claimsight.llm.batches import id_and_text
 from claimsight.llm.components import connected_components
 from claimsight.llm.scratch import scratch_tables
 
@@ -71,6 +72,36 @@ def test_linked_groups(spark, seed, n, percent):
         texts, n, percent)
 
 
+def test_template_pages_below_the_limit_are_hardly_compared(spark):
+    rng = random.Random(5)
+    template = [f"t{i}" for i in range(2000)]
+    pages = {}
+    for page in range(60):
+        words = list(template)
+        for at in rng.sample(range(2000), 29):  # two pages then share some 80% of their shingles
+            words[at] = f"own{page}-{at}"
+        pages[page] = " ".join(words)
+    compared = []
+    with scratch_tables(spark) as save:
+        def counting(df, name):
+            saved = save(df, name)
+            compared.extend([saved.count()] if name == "candidates" else [])
+            return saved
+        found = ngram_join._components(id_and_text(table(spark, pages)), 4, 85, counting).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == brute_components(pages, 4, 85)
+    assert sum(compared) < len(pages)  # of 1,770 pairs
+
+
+@pytest.mark.parametrize("sizes", [(0, 3), (40, 40), (700, 1100), (5000, 4300)])
+def test_sketches_never_overstate_the_difference(sizes):
+    rng = np.random.default_rng(7)
+    common = rng.integers(0, 1 << 63, min(sizes), dtype=np.uint64)
+    for shared in (0, len(common) // 2, len(common)):
+        a, b = (np.r_[common[:shared], rng.integers(0, 1 << 63, size - shared, dtype=np.uint64)] for size in sizes)
+        least = ngram_join.least_difference(ngram_join.parity_sketch(a), ngram_join.parity_sketch(b))
+        assert least <= sum(sizes) - 2 * shared
+
+
 def test_components_of_a_long_chain(spark):
     chain = spark.range(1, 60).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
     with scratch_tables(spark) as save:
