@@ -8,7 +8,9 @@ to what was planted.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimsight.functions.dates import date_text, strict_date
@@ -39,23 +41,16 @@ def plant_defects(raw: DataFrame, n_inversions: int = 15, n_outliers: int = 30,
     first in landing order.
     """
     key = "load_seq"
-    used = defects.choose_rows(raw, key, n_inversions, seed, "roundtrip-inversions",
-                               strict_date("admission_date").isNotNull()).select(key)
-    inv = defects.inject_date_inversions(
-        raw.join(F.broadcast(used), key, "left_semi"), "admission_date", "discharge_date",
-        n_inversions, key, seed).drop("inverted")
-    rest = raw.join(F.broadcast(used), key, "left_anti")
-    out_keys = defects.choose_rows(rest, key, n_outliers, seed, "roundtrip-outliers",
-                                   F.col("charge_amount").isNotNull()).select(key)
-    outl = rest.join(F.broadcast(out_keys), key, "left_semi").withColumn(
-        "charge_amount", F.col("charge_amount") * F.lit(float(multiplier)))
-    rest2 = rest.join(F.broadcast(out_keys), key, "left_anti")
-    planted = inv.unionByName(outl).unionByName(rest2)
-    copy_keys = defects.choose_rows(rest2, key, n_copies, seed, "roundtrip-copies")
+    inverted = defects.inject_date_inversions(raw, "admission_date", "discharge_date", n_inversions,
+                                              key, seed)
+    raised = defects.inject_outliers(inverted.filter(~F.col("inverted")), "charge_amount", n_outliers,
+                                     multiplier, key, seed)
+    copied = defects.inject_duplicates(raised.filter(~F.col("outlier")), n_copies, key, seed)
     top = raw.agg(F.max(key).alias("m")).select("m").scalar()
-    copies = (rest2.join(F.broadcast(copy_keys.select(key, "_pick")), key)
-                   .withColumn(key, top + F.col("_pick")).drop("_pick"))
-    return planted.unionByName(copies.select(*planted.columns))
+    # Only the few copies are numbered.
+    copies = copied.filter("is_copy").withColumn(key, top + F.row_number().over(Window.orderBy(key)))
+    parts = (inverted.filter("inverted"), raised.filter("outlier"), copied.filter(~F.col("is_copy")), copies)
+    return reduce(DataFrame.unionByName, (part.select(*raw.columns) for part in parts))
 
 
 def defect_roundtrip(claims_clean: DataFrame, patients_clean: DataFrame,

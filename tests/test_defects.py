@@ -11,6 +11,8 @@ from claimsight.operators import defects
 from claimsight.operators.defects import (inject_date_inversions, inject_duplicates,
                                           inject_nulls, inject_outliers, inject_sentinels,
                                           sample_weighted, shuffle_rows)
+from claimsight.plans.stress import defect_roundtrip
+from claimsight.sources.schemas import CLAIMS_RAW
 
 
 def _table(spark, n=3000):
@@ -90,3 +92,18 @@ def test_any_number_of_rows_is_chosen_in_the_order_of_their_hashes(spark, monkey
     for n in (0, 1, 700, 2999, 3000, 9000):
         got = {r.load_seq for r in df.filter(defects.chosen(df, "load_seq", n, 42, "t")).collect()}
         assert got == set(ordered[:n])
+
+
+def test_cleaning_finds_exactly_the_planted_defects(spark):
+    """The clean claims are made up for the test."""
+    day = F.date_add(F.lit("2021-01-01").cast("date"), (F.col("id") % 500).cast("int"))
+    made = {"load_seq": F.col("id"), "claim_id": F.format_string("C%d", "id"),
+            "patient_id": F.format_string("P%d", F.col("id") % 50), "charge_amount": F.col("id") + 10.0,
+            "admission_date": day, "discharge_date": F.date_add(day, 3)}
+    claims = spark.range(300).select(*[made.get(f.name, F.lit(None).cast(f.dataType)).alias(f.name)
+                                       for f in CLAIMS_RAW])
+    patients = claims.select("patient_id").distinct()
+    found = {r.check: r for r in defect_roundtrip(claims, patients).collect()}
+    assert {check: (r.injected, r.detected) for check, r in found.items()} == {
+        "duplicate_claim_id": (80, 80), "no_matching_patient": (0, 0), "discharge_before_admission": (15, 15)}
+    assert {r.clean_rows for r in found.values()} == {300}
