@@ -15,11 +15,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimsight.functions.dates import date_text, shift_days, strict_date
-from claimsight.functions.hashing import hash_bucket, seeded_hash, seeded_uniform
+from claimsight.functions.hashing import seeded_hash, seeded_uniform
 from claimsight.operators.joins import append_rows
-from claimsight.operators.ranking import rank_by_hash
+from claimsight.operators.ranking import around_rank, rank_by_hash
 
-_BITS = 12                              # hashes are counted in groups of 4,096
 _FEW = 10_000                           # so many rows are sorted to find the last one
 
 
@@ -31,17 +30,9 @@ def chosen(df: DataFrame, key: str, n: int, seed: int, salt: str,
     """
     wanted = F.lit(True) if eligible is None else F.coalesce(eligible, F.lit(False))
     hashed = df.filter(wanted).select(key, seeded_hash(seed, salt, key).alias("_h"))
-    left, bits, size = int(n), 0, None
-    while bits + _BITS <= 64 and (size is None or size > _FEW):
-        bits += _BITS
-        counts = sorted(tuple(r) for r in hashed.groupBy(hash_bucket("_h", bits)).count().collect())
-        for bucket, size in counts:
-            if size >= left:
-                break
-            left -= size
-        else:
-            return wanted
-        hashed = hashed.filter(hash_bucket("_h", bits) == bucket)
+    hashed, left = around_rank(hashed, "_h", n, _FEW)
+    if hashed is None:
+        return wanted
     last = hashed.orderBy("_h", key).limit(left).orderBy(F.desc("_h"), F.desc(key)).first()
     if last is None:
         return F.lit(False)

@@ -49,6 +49,24 @@ def test_split_sizes_and_layout_independence(spark):
         assert per.get(c, 0) in (math.floor(share), math.ceil(share))
 
 
+def test_split_leaves_the_vectors_where_they_are_and_counts_copies(spark):
+    rows = _rows(spark, 40)
+    copies = rows.unionByName(rows).unionByName(rows)
+    split = stratified_split(copies)
+    assert split.filter("is_test").count() == 24 and split.count() == 120
+    plan = split._jdf.queryExecution().optimizedPlan().toString()
+    assert "RepartitionByExpression" not in plan and "Join" not in plan and "_part" not in plan
+
+
+def test_large_tables_are_fitted_one_model_after_another():
+    assert [models.fits_at_once(n, 5) for n in (0, 180_000, 1_800_000, 18_000_000)] == [5, 5, 2, 1]
+
+
+def test_fits_have_the_memory_for_themselves(spark):
+    run = models.ModelRun(_planted_master(spark, 300))
+    assert not run.table.rows.is_cached and not run.split.is_cached
+
+
 def test_folds_are_balanced_within_class(spark):
     folds = stratified_folds(_rows(spark), 5)
     for r in folds.groupBy("label").agg(F.collect_list("fold").alias("f")).collect():
