@@ -41,3 +41,25 @@ def test_master_rows_equal_claims_times_billing_rows(spark, sf001):
     assert run.master.count() == expected
     cap = charge_cap(run.claims_kept).first()
     assert run.claims.filter(F.col("charge_amount") > cap["p99"] + 0.005).count() == 0
+
+
+def test_master_is_built_without_shuffling_claims_again(spark, sf0001):
+    run = Cleaning(*_raw(spark, sf0001))
+    _ = run.claims, run.billing
+    run._stage = lambda df, output=None: df
+    plan = run.master._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning" not in plan
+
+
+def test_claims_with_very_many_rows_are_cleaned_like_others(spark, sf0001):
+    patients, claims, billing = _raw(spark, sf0001)
+    often = claims.orderBy("load_seq").first()["claim_id"]
+    copies = spark.range(300).select((-F.col("id") - 1).alias("load_seq"))
+    billing = billing.unionByName(billing.limit(1).drop("load_seq").withColumn(
+        "claim_id", F.lit(often)).crossJoin(copies))
+    claims = claims.unionByName(claims.filter(F.col("claim_id") == often).drop("load_seq").crossJoin(copies))
+    split, plain = (Cleaning(patients, claims, billing, materialize_stages=m) for m in (True, False))
+    assert often in split.hot_claims
+    for table in ("claims", "billing", "master"):
+        a, b = getattr(split, table), getattr(plain, table)
+        assert a.count() == b.count() and a.exceptAll(b).isEmpty(), table
