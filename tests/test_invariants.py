@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from claimsight.operators import joins
 from claimsight.plans.cleaning import Cleaning, charge_cap
 from claimsight.sources.tables import read_raw
 
@@ -51,6 +52,17 @@ def test_master_is_built_without_shuffling_claims_again(spark, sf0001):
     assert "hashpartitioning" not in plan
 
 
+def test_claims_are_sorted_in_partitions_that_follow_their_number(spark, sf0001, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_SORT", 50)
+    run = Cleaning(*_raw(spark, sf0001))
+    parts = -(-run.claims_raw.count() // 50)
+    assert parts > 30 and run.claims_dedup.rdd.getNumPartitions() == parts
+    _ = run.patients
+    run._stage = lambda df, output=None: df
+    plan = run.matched._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin [patient_id" in plan and "SortMergeJoin [patient_id" not in plan
+
+
 def test_claims_with_very_many_rows_are_cleaned_like_others(spark, sf0001):
     patients, claims, billing = _raw(spark, sf0001)
     often = claims.orderBy("load_seq").first()["claim_id"]
