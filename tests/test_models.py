@@ -62,6 +62,16 @@ def test_large_tables_are_fitted_one_model_after_another():
     assert [models.fits_at_once(n, 5) for n in (0, 180_000, 1_800_000, 18_000_000)] == [5, 5, 2, 1]
 
 
+def test_tree_fits_deal_large_tables_out_the_same_way_each_time(spark, monkeypatch):
+    rows = _rows(spark, 400)
+    assert models._dealt_out(rows) is rows
+    monkeypatch.setattr(models, "ROWS_PER_TASK", 5)
+    dealt = [models._dealt_out(r) for r in (rows, rows.repartition(7))]
+    assert dealt[0].rdd.getNumPartitions() == 80
+    first, second = (d.rdd.glom().collect() for d in dealt)
+    assert first == second and sum(map(len, first)) == 400
+
+
 def test_fits_have_the_memory_for_themselves(spark):
     run = models.ModelRun(_planted_master(spark, 300))
     assert not run.table.rows.is_cached and not run.split.is_cached
