@@ -14,3 +14,4 @@ def test_checkpoint_dir_and_materialize(spark):
                                     for f in out.inputFiles())
     assert sorted(out.collect()) == sorted(df.collect())
     assert "Scan parquet" in out._jdf.queryExecution().executedPlan().toString()
+    assert all(f.endswith(".zstd.parquet") for f in out.inputFiles())
