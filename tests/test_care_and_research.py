@@ -13,7 +13,7 @@ from claimsight import runs
 from claimsight.plans.cleaning import cleaning_for
 from claimsight.plans.episodes import care_episodes
 from claimsight.plans.forecast import final_charges_forecast
-from claimsight.plans.research_export import CLAIM_COLUMNS, PATIENT_COLUMNS, token_maker
+from claimsight.plans.research_export import CLAIM_COLUMNS, PATIENT_COLUMNS, deidentified_claims, token_maker
 from claimsight.plans.risk_adjustment import HEALTH, risk_adjusted_readmissions
 
 STAY = ("patient_id string, admission_date date, discharge_date date, department string, "
@@ -106,3 +106,11 @@ def test_secret_stays_out_of_the_plan(spark):
     tokens = ids.select(token_maker("made-up-secret")("id").alias("t"))
     assert "made-up-secret" not in tokens._jdf.queryExecution().toString()
     assert [r.t is None for r in tokens.collect()] == [False, True]
+
+
+def test_export_moves_ids_instead_of_tokens(spark, sf0001):
+    claims = cleaning_for(spark, sf0001).claims_with_patients()
+    plan = deidentified_claims(claims, "made up for this test")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join") == 1                       # with the sizes of the groups only
+    assert plan.index("claim_token") < plan.index("RepartitionByExpression")
+    assert "claim_token" not in plan[plan.index("RepartitionByExpression"):]
