@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from claimsight import runs
 from claimsight.operators.aggregates import global_stats
+from claimsight.plans.cleaning import Cleaning, cleaning_for
 from claimsight.plans.jobs import clean_extracts
 from claimsight.sources.tables import RAW_SCHEMAS, read_raw, write_csv
 
@@ -114,3 +115,25 @@ def test_global_stats_hold_exact_quantiles(spark):
     assert got["quantile"] == pytest.approx(np.quantile(values, 0.9))
     empty = global_stats(df.filter("x is null"), "x").first()
     assert (empty["count"], empty["median"], empty["quantile"]) == (0, None, None)
+
+
+def test_compressed_extracts_are_read_too(spark, sf0001, scratch_dir):
+    table = read_raw(spark, sf0001, "billing")
+    write_csv(table, os.path.join(scratch_dir, "billing.csv"), "gzip")
+    assert glob.glob(f"{scratch_dir}/billing.csv/*.csv.gz")
+    back = read_raw(spark, scratch_dir, "billing")
+    assert back.exceptAll(table).isEmpty() and table.exceptAll(back).isEmpty()
+
+
+def test_claim_summary_needs_no_join_and_counts_all_bills(spark, sf0001):
+    run = cleaning_for(spark, sf0001)
+    assert "Join" not in run.claim_summary()._jdf.queryExecution().optimizedPlan().toString()
+    # Copies of a billing row, made up for the test: too many for one array.
+    row = run.billing_raw.filter(F.col("claim_id") == run.billing.first()["claim_id"]).limit(1)
+    many = Cleaning(run.patients_raw, run.claims_raw, run.billing_raw.unionByName(
+        row.crossJoin(spark.range(500)).drop("id")))
+    assert many.hot_claims == [row.first()["claim_id"]]
+    want = dict(many.billing.groupBy("claim_id").count().collect())
+    got = dict(many.claim_summary().select("claim_id", "n_billing_rows").collect())
+    assert got == {claim: want.get(claim, 0) for claim in got} and max(got.values()) > 500
+    assert len(got) == many.claims.count()
